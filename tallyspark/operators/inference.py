@@ -162,3 +162,19 @@ def chi_square_equal_shares(totals: DataFrame, by: Sequence[str] = (), category:
     agg = agg.withColumn("p", F.when(ok, chi_square_upper_p(F.col("statistic"), F.col("_k") - 1)))
     return agg.withColumn("reject", F.col("p") < alpha).select(
         *by, "observed", "expected", "statistic", "p", "reject")
+
+
+def mean_tests(series: DataFrame, by: Sequence[str] = (), value: str = "total", mu0: float = MU0,
+               critical: float = Z_CRITICAL, alpha: float = ALPHA) -> DataFrame:
+    """t-test and z-test of every series from one set of moments.
+
+    Columns: by..., n, mean, sd, t, t_p, t_reject, z_p, z_reject.
+    """
+    m = _moment_tests(series, by, value, mu0)
+    defined = F.col("statistic").isNotNull()
+    return (m.withColumn("t", F.col("statistic"))
+            .withColumn("t_p", F.when(defined, t_two_sided_p(F.col("t"), F.col("n") - 1)))
+            .withColumn("t_reject", F.col("t_p") < alpha)
+            .withColumn("z_p", F.when(defined, normal_two_sided_p(F.col("t"))))
+            .withColumn("z_reject", F.abs(F.col("t")) > critical)
+            .select(*by, "n", "mean", "sd", "t", "t_p", "t_reject", "z_p", "z_reject"))
