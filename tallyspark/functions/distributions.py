@@ -12,14 +12,13 @@ Sources: Abramowitz and Stegun, Handbook of Mathematical Functions, 26.2.11
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from tallyspark.functions.kernels import normal_quantiles
+
 _SERIES_TERMS = 120
 _FRACTION_TERMS = 300
 _SWITCH = 3.0
@@ -122,8 +121,6 @@ def chi_square_upper_p(x: Column, df: Column) -> Column:
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))
 
 
-@pandas_udf(DoubleType())
-def normal_quantile(p: pd.Series) -> pd.Series:
+def normal_quantile(p: Column) -> Column:
     """Phi^-1(p), applied to small tables of plotting positions only."""
-    dist = NormalDist()
-    return p.map(lambda v: dist.inv_cdf(v) if v is not None and 0.0 < v < 1.0 else float("nan"))
+    return pandas_udf(normal_quantiles, DoubleType())(p)

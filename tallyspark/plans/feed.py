@@ -248,3 +248,162 @@ def grid_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = cells.join(figures, ["district_id", "year"], "left")
     return (joined.where(F.col("feed_value").isNull() | (F.col("feed_value") != F.col("grid_value")))
             .select("district_id", "year", "grid_value", "feed_value"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return (see plans.grid).
+
+FEED_CTE = r"""
+WITH valid AS (
+  SELECT * FROM accident_reports
+  WHERE year BETWEEN 2003 AND 2015 AND district_id IN (SELECT district_id FROM district_registry)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id, year
+                               ORDER BY revision DESC, reported_at DESC, report_id DESC) AS rn
+  FROM valid
+),
+distinct_reports AS (
+  SELECT district_id, year, count(DISTINCT report_id) AS reports FROM valid GROUP BY district_id, year
+),
+current_counts AS (
+  SELECT r.district_id, r.year,
+         CASE WHEN regexp_full_match(r.count_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN COALESCE(TRY_CAST(round_even(TRY_CAST(regexp_replace(r.count_text, '^\s+|\s+$', '', 'g')
+                                                           AS DOUBLE), 0) AS BIGINT), 0)
+              ELSE 0 END AS value,
+         r.revision, r.reported_at, r.report_id, d.reports
+  FROM ranked r JOIN distinct_reports d USING (district_id, year) WHERE r.rn = 1
+),
+report_panel AS (
+  SELECT g.district_id, g.state, g.district, y.year, COALESCE(c.value, 0) AS value
+  FROM district_registry g CROSS JOIN (SELECT range AS year FROM range(2003, 2016)) y
+  LEFT JOIN current_counts c ON c.district_id = g.district_id AND c.year = y.year
+),
+district_sums AS (
+  SELECT district_id, state, district, CAST(SUM(value) AS BIGINT) AS total
+  FROM report_panel GROUP BY district_id, state, district
+),
+state_years AS (
+  SELECT state, CAST(year AS INTEGER) AS year, CAST(SUM(value) AS BIGINT) AS total
+  FROM report_panel GROUP BY state, year
+)
+"""
+
+REPORT_CURRENT_COUNTS_SQL = FEED_CTE + """
+SELECT district_id, year, value, revision, reported_at, report_id, reports FROM current_counts
+"""
+REVISION_MERGE_SQL = FEED_CTE + """
+SELECT district_id, year, value, revision, reported_at, report_id FROM current_counts
+"""
+FEED_QUARANTINE_SQL = """
+SELECT DISTINCT report_id, district_id, year,
+       CASE WHEN district_id IS NULL THEN 'null_district'
+            WHEN district_id NOT IN (SELECT district_id FROM district_registry) THEN 'unknown_district'
+            ELSE 'bad_year' END AS reason
+FROM accident_reports
+WHERE district_id IS NULL OR district_id NOT IN (SELECT district_id FROM district_registry)
+   OR year NOT BETWEEN 2003 AND 2015
+"""
+DUPLICATE_REPORT_AUDIT_SQL = """
+SELECT source, count(*) AS rows, count(DISTINCT report_id) AS reports,
+       count(*) - count(DISTINCT report_id) AS redelivered
+FROM accident_reports GROUP BY source
+"""
+REPORT_LATENESS_SQL = FEED_CTE + """
+, firsts AS (SELECT DISTINCT report_id, source, year, reported_at FROM valid WHERE revision = 1)
+SELECT source, year, count(*) AS first_reports,
+       count(*) FILTER (WHERE reported_at < make_timestamp(year + 1, 1, 1, 0, 0, 0)) AS provisional,
+       count(*) FILTER (WHERE reported_at >= make_timestamp(year + 2, 1, 1, 0, 0, 0)) AS late
+FROM firsts GROUP BY source, year
+"""
+LATE_RESTATEMENTS_SQL = FEED_CTE + r"""
+, firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id, year
+                               ORDER BY revision ASC, reported_at ASC, report_id ASC) AS fn
+  FROM valid
+),
+revs AS (SELECT district_id, year, count(DISTINCT revision) AS revisions FROM valid GROUP BY district_id, year)
+SELECT c.district_id, c.year,
+       CASE WHEN regexp_full_match(f.count_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+            THEN COALESCE(TRY_CAST(round_even(TRY_CAST(regexp_replace(f.count_text, '^\s+|\s+$', '', 'g')
+                                                         AS DOUBLE), 0) AS BIGINT), 0)
+            ELSE 0 END AS first_value,
+       c.value AS current_value,
+       c.value - (CASE WHEN regexp_full_match(f.count_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+            THEN COALESCE(TRY_CAST(round_even(TRY_CAST(regexp_replace(f.count_text, '^\s+|\s+$', '', 'g')
+                                                         AS DOUBLE), 0) AS BIGINT), 0)
+            ELSE 0 END) AS change,
+       r.revisions,
+       CAST(floor(epoch_us(c.reported_at - f.reported_at) / 86400000000.0) AS BIGINT) AS days
+FROM current_counts c
+JOIN firsts f ON f.district_id = c.district_id AND f.year = c.year AND f.fn = 1
+JOIN revs r ON r.district_id = c.district_id AND r.year = c.year
+WHERE r.revisions >= 2
+"""
+REPORT_PANEL_SQL = FEED_CTE + """
+SELECT district_id, state, district, CAST(year AS INTEGER) AS year, value FROM report_panel
+"""
+DISTRICT_YEAR_CHANGE_SQL = FEED_CTE + """
+SELECT district_id, CAST(year AS INTEGER) AS year, value,
+       CASE WHEN prev = 0 THEN NULL ELSE (value - prev) / CAST(prev AS DOUBLE) * 100 END AS pct,
+       CASE WHEN prev = 0 THEN NULL ELSE (value - prev) / CAST(prev AS DOUBLE) * 100 >= 0 END AS rise
+FROM (SELECT district_id, year, value, lag(value) OVER (PARTITION BY district_id ORDER BY year) AS prev
+      FROM report_panel)
+WHERE prev IS NOT NULL
+"""
+DISTRICT_FORECASTS_SQL = FEED_CTE + """
+, fits AS (SELECT district_id, regr_slope(value, year) AS slope, regr_intercept(value, year) AS intercept
+           FROM report_panel WHERE year <= 2012 GROUP BY district_id)
+SELECT district_id, CAST(y.year AS INTEGER) AS year,
+       CAST(trunc(round(CASE WHEN intercept + slope * y.year < 0 THEN 0
+                             ELSE intercept + slope * y.year END, 6)) AS BIGINT) AS linear
+FROM fits CROSS JOIN (SELECT range AS year FROM range(2016, 2026)) y
+"""
+FEED_DISTRICT_OUTLIERS_SQL = FEED_CTE + """
+, f AS (SELECT quantile_cont(total, 0.75) + 1.5 * (quantile_cont(total, 0.75) - quantile_cont(total, 0.25))
+               AS upper FROM district_sums)
+SELECT district_id, state, district, total, (SELECT upper FROM f) AS upper
+FROM district_sums WHERE total > (SELECT upper FROM f)
+"""
+REGION_YEAR_ROLLUP_SQL = FEED_CTE + """
+SELECT 'nation' AS level, 'all' AS name, year, CAST(SUM(total) AS BIGINT) AS total FROM state_years GROUP BY year
+UNION ALL
+SELECT 'region' AS level, r.region AS name, y.year,
+       CAST(COALESCE(SUM(s.total), 0) AS BIGINT) AS total
+FROM (SELECT DISTINCT region FROM state_regions) rg
+CROSS JOIN (SELECT CAST(range AS INTEGER) AS year FROM range(2003, 2016)) y
+JOIN state_regions r ON r.region = rg.region
+LEFT JOIN state_years s ON s.state = r.state AND s.year = y.year
+GROUP BY r.region, y.year
+UNION ALL
+SELECT 'state' AS level, state AS name, year, total FROM state_years
+"""
+GRID_REGISTRY_MATCH_SQL = r"""
+WITH names AS (
+  SELECT district_id, state, unnest(list_distinct(list_concat([district], COALESCE(aliases, [])))) AS name
+  FROM district_registry
+),
+keys AS (
+  SELECT DISTINCT district_id,
+         lower(regexp_replace(trim(regexp_replace(state, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS sk,
+         lower(regexp_replace(trim(regexp_replace(name, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS nk
+  FROM names
+),
+grid AS (
+  SELECT row_number() OVER () AS rid, state, district,
+         lower(regexp_replace(trim(regexp_replace(state, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS sk,
+         lower(regexp_replace(trim(regexp_replace(district, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS nk
+  FROM accident_grid
+),
+hits AS (
+  SELECT g.rid, count(DISTINCT k.district_id) AS n, min(k.district_id) AS id
+  FROM grid g JOIN keys k ON g.sk = k.sk AND g.nk = k.nk GROUP BY g.rid
+)
+SELECT g.state, g.district,
+       CASE WHEN g.sk IS NULL OR g.sk = '' THEN NULL WHEN h.n = 1 THEN h.id END AS district_id,
+       CASE WHEN g.sk IS NULL OR g.sk = '' THEN 'no_state' WHEN h.n = 1 THEN 'matched'
+            WHEN h.n > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status
+FROM grid g LEFT JOIN hits h ON h.rid = g.rid
+"""
+STATE_SERIES_SQL = FEED_CTE + "SELECT state, year, total FROM state_years"

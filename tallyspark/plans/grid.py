@@ -266,3 +266,206 @@ def short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     top = top_districts(spark, data_dir)
     return top.select("rank", short_label(F.col("district"), F.col("state")).alias("label"),
                       short_name(F.col("district")).alias("short_name"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their own names.  The tests compare each job
+# with its statement.
+
+# The grid as long cells (grid row id, state as stored, district, year, text)
+# and as the cleaned panel (number rule; empty state -> null).
+GRID_PANEL_CTE = r"""
+WITH grid_rows AS (SELECT row_number() OVER () AS entity_id, * FROM accident_grid),
+grid_cells AS (
+  SELECT entity_id, state AS raw_state, district, CAST(substr(col, 2) AS INTEGER) AS year, cell
+  FROM grid_rows UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS('^y[0-9]{4}$')))
+),
+panel AS (
+  SELECT entity_id, NULLIF(raw_state, '') AS state, district, year,
+         CASE WHEN regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN COALESCE(TRY_CAST(round_even(TRY_CAST(regexp_replace(cell, '^\s+|\s+$', '', 'g')
+                                                           AS DOUBLE), 0) AS BIGINT), 0)
+              ELSE 0 END AS value
+  FROM grid_cells
+),
+row_totals AS (
+  SELECT entity_id, state, district, CAST(SUM(value) AS BIGINT) AS total
+  FROM panel GROUP BY entity_id, state, district
+),
+state_sums AS (
+  SELECT state, CAST(SUM(value) AS BIGINT) AS total FROM panel WHERE state IS NOT NULL GROUP BY state
+),
+snapshot AS (
+  SELECT state, CAST(SUM(value) AS BIGINT) AS value FROM panel
+  WHERE state IS NOT NULL AND year = (SELECT max(year) FROM panel) GROUP BY state
+),
+year_sums AS (SELECT year, CAST(SUM(value) AS BIGINT) AS total FROM panel GROUP BY year),
+fences AS (
+  SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+  FROM (SELECT quantile_cont(total, 0.25) AS q1, quantile_cont(total, 0.75) AS q3 FROM row_totals)
+)
+"""
+
+GRID_PANEL_SQL = GRID_PANEL_CTE + "SELECT entity_id, state, district, year, value FROM panel"
+YEAR_TOTALS_SQL = GRID_PANEL_CTE + "SELECT year, total FROM year_sums"
+STATE_TOTALS_SQL = GRID_PANEL_CTE + "SELECT state, total FROM state_sums"
+STATE_SNAPSHOT_SQL = GRID_PANEL_CTE + "SELECT state, value FROM snapshot"
+DISTRICT_TOTALS_SQL = GRID_PANEL_CTE + "SELECT state, district, total FROM row_totals"
+COVERAGE_COUNTS_SQL = """
+SELECT count(DISTINCT state) AS states, count(DISTINCT district) AS districts FROM accident_grid
+"""
+PEAK_YEAR_SQL = GRID_PANEL_CTE + """
+SELECT year AS peak_year, total AS peak FROM year_sums ORDER BY total DESC, year ASC LIMIT 1
+"""
+KPI_SUMMARY_SQL = GRID_PANEL_CTE + """
+SELECT (SELECT CAST(SUM(total) AS BIGINT) FROM year_sums) AS total,
+       p.year AS peak_year, p.total AS peak_value,
+       (SELECT count(DISTINCT state) FROM accident_grid) AS states,
+       (SELECT count(DISTINCT district) FROM accident_grid) AS districts,
+       CAST(trunc((SELECT SUM(total) FROM year_sums) / (SELECT count(*) FROM year_sums)) AS BIGINT)
+         AS avg_annual
+FROM (SELECT year, total FROM year_sums ORDER BY total DESC, year ASC LIMIT 1) p
+"""
+SERIES_MOMENTS_SQL = GRID_PANEL_CTE + """
+SELECT count(*) AS n, avg(total) AS mean, stddev_samp(total) AS sd,
+       stddev_samp(total) / sqrt(count(*)) AS se
+FROM year_sums
+"""
+REGION_TOTALS_SQL = GRID_PANEL_CTE + """
+SELECT r.region, CAST(COALESCE(SUM(s.total), 0) AS BIGINT) AS total
+FROM state_regions r LEFT JOIN state_sums s ON r.state = s.state GROUP BY r.region
+"""
+STATE_SLICE_SQL = GRID_PANEL_CTE + """
+SELECT state, district, year, value FROM panel WHERE state = 'Tarvessa'
+"""
+YEAR_CHANGE_SQL = GRID_PANEL_CTE + """
+SELECT year, total,
+       CASE WHEN prev = 0 THEN NULL ELSE (total - prev) / CAST(prev AS DOUBLE) * 100 END AS pct,
+       CASE WHEN prev = 0 THEN NULL ELSE (total - prev) / CAST(prev AS DOUBLE) * 100 >= 0 END AS rise
+FROM (SELECT year, total, lag(total) OVER (ORDER BY year) AS prev FROM year_sums)
+WHERE prev IS NOT NULL
+"""
+IQR_FENCES_SQL = GRID_PANEL_CTE + "SELECT q1, q3, iqr, lower, upper FROM fences"
+DISTRICT_OUTLIERS_SQL = GRID_PANEL_CTE + """
+SELECT state, district, total, total > (SELECT upper FROM fences) AS outlier,
+       (SELECT count(*) FROM row_totals WHERE total > (SELECT upper FROM fences)) AS outliers
+FROM row_totals
+"""
+TOP_OUTLIERS_SQL = GRID_PANEL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, district ASC, state ASC NULLS LAST) AS INTEGER) AS rank,
+       district, state, total
+FROM row_totals WHERE total > (SELECT upper FROM fences)
+ORDER BY total DESC, district ASC, state ASC NULLS LAST LIMIT 5
+"""
+TOP_STATES_SQL = GRID_PANEL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, state ASC) AS INTEGER) AS rank, state, total,
+       CAST(trunc(total / (SELECT count(DISTINCT year) FROM panel)) AS BIGINT) AS avg
+FROM state_sums ORDER BY total DESC, state ASC LIMIT 10
+"""
+TOP_DISTRICTS_SQL = GRID_PANEL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, district ASC, state ASC NULLS LAST) AS INTEGER) AS rank,
+       district, state, total
+FROM row_totals ORDER BY total DESC, district ASC, state ASC NULLS LAST LIMIT 15
+"""
+TOP_STATE_ROWS_SQL = GRID_PANEL_CTE + """
+SELECT state, district, year, value FROM panel
+WHERE state IN (SELECT state FROM state_sums ORDER BY total DESC, state ASC LIMIT 5)
+"""
+TOP_STATE_TRENDS_SQL = GRID_PANEL_CTE + """
+SELECT state, year, CAST(SUM(value) AS BIGINT) AS total FROM panel
+WHERE state IN (SELECT state FROM state_sums ORDER BY total DESC, state ASC LIMIT 5)
+GROUP BY state, year
+"""
+STATE_RANKING_SQL = GRID_PANEL_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY value DESC, state ASC) AS INTEGER) AS rank, state,
+       value AS accidents,
+       CASE WHEN max(value) OVER () = 0 THEN NULL
+            ELSE round_even(value / CAST(max(value) OVER () AS DOUBLE) * 100, 1) END AS pct
+FROM snapshot
+"""
+LEADERBOARD_SQL = f"SELECT * FROM ({STATE_RANKING_SQL}) WHERE rank <= 15"
+STATE_SHARE_WITH_OTHERS_SQL = GRID_PANEL_CTE + """
+, ranked AS (SELECT state, value, row_number() OVER (ORDER BY value DESC, state ASC) AS rk FROM snapshot),
+rows AS (
+  SELECT state AS label, value FROM ranked WHERE rk <= 8
+  UNION ALL
+  SELECT 'Others' AS label, CAST(COALESCE(SUM(value), 0) AS BIGINT) AS value FROM ranked WHERE rk > 8
+)
+SELECT label, value,
+       CASE WHEN (SELECT SUM(value) FROM snapshot) = 0 THEN NULL
+            ELSE value / CAST((SELECT SUM(value) FROM snapshot) AS DOUBLE) * 100 END AS pct
+FROM rows
+"""
+DISTRICT_RANK_IN_STATE_SQL = GRID_PANEL_CTE + """
+SELECT state, rank, district, total FROM (
+  SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY total DESC, district ASC) AS INTEGER)
+           AS rank, district, total
+  FROM row_totals WHERE state IS NOT NULL)
+WHERE rank <= 15
+"""
+STATE_YEAR_RANKING_SQL = GRID_PANEL_CTE + """
+, per_year AS (SELECT year, state, CAST(SUM(value) AS BIGINT) AS value FROM panel
+               WHERE state IS NOT NULL GROUP BY year, state)
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY value DESC, state ASC) AS INTEGER) AS rank,
+       state, value,
+       CASE WHEN max(value) OVER (PARTITION BY year) = 0 THEN NULL
+            ELSE round_even(value / CAST(max(value) OVER (PARTITION BY year) AS DOUBLE) * 100, 1) END AS pct
+FROM per_year
+"""
+SHORT_LABELS_SQL = f"""
+SELECT rank, district || chr(10) || '(' || substr(COALESCE(state, ''), 1, 8) || ')' AS label,
+       substr(district, 1, 14) AS short_name
+FROM ({TOP_DISTRICTS_SQL})
+"""
+GRID_CELL_QUARANTINE_SQL = GRID_PANEL_CTE + r"""
+SELECT raw_state AS state, district, year, cell AS raw FROM grid_cells
+WHERE cell IS NOT NULL AND regexp_replace(cell, '^\s+|\s+$', '', 'g') <> ''
+  AND NOT regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+"""
+CELL_CLEAN_AUDIT_SQL = GRID_PANEL_CTE + r"""
+, kinds AS (
+  SELECT year, cell,
+         CASE WHEN cell IS NULL OR regexp_replace(cell, '^\s+|\s+$', '', 'g') = '' THEN 'blank'
+              WHEN regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN 'parsed'
+              ELSE 'junk' END AS kind
+  FROM grid_cells
+)
+SELECT year, count(*) AS cells, count(*) FILTER (WHERE kind = 'parsed') AS parsed,
+       count(*) FILTER (WHERE kind = 'blank') AS blank, count(*) FILTER (WHERE kind = 'junk') AS junk,
+       count(*) FILTER (WHERE kind = 'parsed'
+                        AND TRY_CAST(round_even(TRY_CAST(regexp_replace(cell, '^\s+|\s+$', '', 'g')
+                                                         AS DOUBLE), 0) AS BIGINT) < 0) AS negative
+FROM kinds GROUP BY year
+"""
+YEAR_CORRELATION_SQL = GRID_PANEL_CTE + """
+SELECT a.year AS year_a, b.year AS year_b,
+       CASE WHEN stddev_samp(a.value) = 0 OR stddev_samp(b.value) = 0 THEN NULL
+            WHEN a.year = b.year THEN 1.0
+            ELSE corr(a.value, b.value) END AS r
+FROM panel a JOIN panel b ON a.entity_id = b.entity_id
+GROUP BY a.year, b.year
+"""
+YEARLY_OUTLIERS_SQL = GRID_PANEL_CTE + """
+, f AS (SELECT year, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM panel GROUP BY year)
+SELECT f.year, f.q1, f.q3, f.q3 + 1.5 * (f.q3 - f.q1) AS upper,
+       count(*) FILTER (WHERE p.value > f.q3 + 1.5 * (f.q3 - f.q1)) AS outliers
+FROM f JOIN panel p ON p.year = f.year GROUP BY f.year, f.q1, f.q3
+"""
+STATE_BOX_STATS_SQL = GRID_PANEL_CTE + """
+, top AS (SELECT state FROM state_sums ORDER BY total DESC, state ASC LIMIT 8),
+rows AS (SELECT state, total FROM row_totals WHERE state IN (SELECT state FROM top)),
+q AS (SELECT state, count(*) AS n, quantile_cont(total, 0.25) AS q1, quantile_cont(total, 0.5) AS median,
+             quantile_cont(total, 0.75) AS q3 FROM rows GROUP BY state),
+w AS (SELECT q.state, q.n, q.q1, q.median, q.q3,
+             least(CAST(min(r.total) FILTER (WHERE r.total >= q.q1 - 1.5 * (q.q3 - q.q1)) AS DOUBLE), q.q1)
+               AS lower_whisker,
+             greatest(CAST(max(r.total) FILTER (WHERE r.total <= q.q3 + 1.5 * (q.q3 - q.q1)) AS DOUBLE), q.q3)
+               AS upper_whisker
+      FROM q JOIN rows r ON r.state = q.state GROUP BY q.state, q.n, q.q1, q.median, q.q3)
+SELECT w.state, w.n, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker,
+       COALESCE(list_sort(list(r.total) FILTER (WHERE r.total < w.lower_whisker OR r.total > w.upper_whisker)),
+                []) AS fliers
+FROM w JOIN rows r ON r.state = w.state
+GROUP BY w.state, w.n, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker
+"""

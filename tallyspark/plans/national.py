@@ -128,3 +128,26 @@ def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.coalesce(F.col("p_value").cast("string"), F.lit("n/a")),
                                  claim, verdict)
     return rows.select("test", "statistic", "p_value", "reject", conclusion.alias("conclusion"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the jobs above return (see plans.grid).
+
+HOLDOUT_SPLIT_SQL = grid_jobs.GRID_PANEL_CTE + """
+SELECT year, total,
+       CASE WHEN row_number() OVER (ORDER BY year DESC) <= 3 THEN 'test' ELSE 'train' END AS split
+FROM year_sums
+"""
+LINEAR_FIT_SQL = grid_jobs.GRID_PANEL_CTE + """
+, train AS (SELECT year, total FROM year_sums
+            WHERE year NOT IN (SELECT year FROM year_sums ORDER BY year DESC LIMIT 3))
+SELECT count(*) AS n,
+       CASE WHEN var_pop(year) > 0 THEN regr_slope(total, year) END AS slope,
+       CASE WHEN var_pop(year) > 0 THEN regr_intercept(total, year) END AS intercept
+FROM train
+"""
+CUBIC_TERMS_SQL = grid_jobs.GRID_PANEL_CTE + """
+SELECT year, total, 1.0::DOUBLE AS x0, year::DOUBLE AS x1, year::DOUBLE * year AS x2,
+       year::DOUBLE * year * year AS x3
+FROM year_sums
+"""

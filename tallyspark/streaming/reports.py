@@ -23,13 +23,11 @@ Design:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tallyspark.functions.kernels import fold_current_report
 from tallyspark.functions.numbers import parse_count
 from tallyspark.operators.feed import FIRST_YEAR, LAST_YEAR, KEYS
 from tallyspark.session import fresh_location
@@ -50,33 +48,6 @@ def _from_micros(col: str) -> F.Column:
     return F.expr(f"timestampadd(MICROSECOND, {col}, {EPOCH})")
 
 
-def _update_current(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one key's new reports into its state; emit the row if it changed."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        revision, reported_us, report_id, value, ids = state.get
-        best = (int(revision), int(reported_us), int(report_id), int(value))
-        seen = set(int(i) for i in ids)
-    else:
-        best, seen = None, set()
-    old_best, old_count = best, len(seen)
-    rows = rows.sort_values(["revision", "reported_us", "report_id"])
-    top = rows.iloc[-1]
-    candidate = (int(top["revision"]), int(top["reported_us"]), int(top["report_id"]), int(top["value"]))
-    if best is None or candidate[:3] > best[:3]:
-        best = candidate
-    seen.update(int(i) for i in rows["report_id"].unique())
-    if best == old_best and len(seen) == old_count:
-        return
-    state.update((best[0], best[1], best[2], best[3], sorted(seen)))
-    old_value = old_best[3] if old_best is not None else 0
-    yield pd.DataFrame({
-        "district_id": [int(key[0])], "year": [int(key[1])], "value": [best[3]],
-        "revision": [best[0]], "reported_us": [best[1]], "report_id": [best[2]],
-        "reports": [len(seen)], "delta_value": [best[3] - old_value],
-        "delta_districts": [0 if old_best is not None else 1]})
-
-
 def current_count_changes(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
                           last_year: int = LAST_YEAR) -> DataFrame:
     """Per micro-batch: the new current row of every (district_id, year) it changed."""
@@ -86,7 +57,7 @@ def current_count_changes(stream: DataFrame, registry: DataFrame, first_year: in
              .select("district_id", "year", "revision", _to_micros("reported_at").alias("reported_us"),
                      "report_id", parse_count(F.col("count_text")).alias("value")))
     return valid.groupBy(*KEYS).applyInPandasWithState(
-        _update_current, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        fold_current_report, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
