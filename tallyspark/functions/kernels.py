@@ -1,10 +1,8 @@
-"""The only Python that runs inside tasks: two small pandas kernels.
+"""The only Python that runs inside tasks: one small pandas kernel.
 
-* ``normal_quantiles`` turns plotting positions into normal scores for the
-  Shapiro-Wilk weight table (one row per series length and rank, never per
-  data row).
-* ``fold_current_report`` is the per-key state update of the streaming
-  current-count job (a handful of reports per district and year).
+``normal_quantiles`` turns plotting positions into normal scores for the
+Shapiro-Wilk weight table (one row per series length and rank, never per
+data row).
 
 This module is shipped to the executors by value, so they need no copy of
 the package installed.
@@ -13,7 +11,6 @@ the package installed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from statistics import NormalDist
 
 import pandas as pd
@@ -26,37 +23,4 @@ def normal_quantiles(p: pd.Series) -> pd.Series:
     return p.map(lambda v: dist.inv_cdf(v) if v is not None and 0.0 < v < 1.0 else float("nan"))
 
 
-def fold_current_report(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold one key's new reports into its state; emit the row if it changed.
-
-    State: (revision, reported_us, report_id, value, report ids seen).  The
-    best report ranks by (revision, reported_us, report_id).  The emitted row
-    carries the change in value and whether the key is new, so totals can be
-    kept from deltas.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        revision, reported_us, report_id, value, ids = state.get
-        best = (int(revision), int(reported_us), int(report_id), int(value))
-        seen = set(int(i) for i in ids)
-    else:
-        best, seen = None, set()
-    old_best, old_count = best, len(seen)
-    rows = rows.sort_values(["revision", "reported_us", "report_id"])
-    top = rows.iloc[-1]
-    candidate = (int(top["revision"]), int(top["reported_us"]), int(top["report_id"]), int(top["value"]))
-    if best is None or candidate[:3] > best[:3]:
-        best = candidate
-    seen.update(int(i) for i in rows["report_id"].unique())
-    if best == old_best and len(seen) == old_count:
-        return
-    state.update((best[0], best[1], best[2], best[3], sorted(seen)))
-    old_value = old_best[3] if old_best is not None else 0
-    yield pd.DataFrame({
-        "district_id": [int(key[0])], "year": [int(key[1])], "value": [best[3]],
-        "revision": [best[0]], "reported_us": [best[1]], "report_id": [best[2]],
-        "reports": [len(seen)], "delta_value": [best[3] - old_value],
-        "delta_districts": [0 if old_best is not None else 1]})
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,61 +3,89 @@
 Design:
 
 * Valid rows (registered district, year in span) are keyed by
-  (district_id, year).  A stateful operator keeps, per key, the best report
-  so far and the set of report_ids seen (a handful per key: the revisions and
-  their copies).  For every key a micro-batch changes it emits the new row
-  plus the change in value, so totals can be maintained from deltas.
+  (district_id, year) and tagged with the time of their micro-batch
+  (``current_timestamp()``, which a streaming query fixes per batch and
+  restores from its offset log when a batch is replayed).
+* One built-in streaming aggregation keeps, per key, the set of distinct
+  (report, batch time) pairs seen: a handful per key (the revisions and the
+  copies of each).  It runs entirely in the JVM; its state is one small row
+  per key, spread over the shuffle partitions.
+* For every key a micro-batch touches, the current report is the best of
+  the set (highest revision, then latest arrival, then highest report_id),
+  and the previous current report is the best of the pairs seen in earlier
+  batches.  Their difference is the change of the key's value, so national
+  totals are kept from deltas: a batch costs work in proportion to the keys
+  it touches, not to the table.
 * Sinks are written with ``foreachBatch`` into folders named by the batch
   id, overwriting on replay, so a micro-batch re-run after a failure never
   double counts.  Offsets and operator state live in the checkpoint folder;
   a restarted query resumes where it stopped.
 * The current-count table is a change log: the latest batch's row per key
-  wins.  The year-totals table is rewritten whole (complete mode) after each
-  batch; it has one row per year, whatever the size of the feed.
+  wins.  The year-totals table is rewritten whole after each batch from the
+  summed deltas; it has one row per year, whatever the size of the feed.
 * Invalid rows stream to a quarantine table (append, exactly once through the
   file sink's log), one row per report_id.
 * Nothing waits for a watermark: restatements years late still replace their
   figure, and arrivals are counted in their calendar month whatever order
-  they come in.
+  they come in.  State is kept per key without expiry, so on a cluster the
+  RocksDB state store (``spark.sql.streaming.stateStore.providerClass``)
+  keeps it off the JVM heap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyspark.functions.kernels import fold_current_report
 from tallyspark.functions.numbers import parse_count
 from tallyspark.operators.feed import FIRST_YEAR, LAST_YEAR, KEYS
 from tallyspark.session import fresh_location
 from tallyspark.sources.feed import read_registry, stream_reports
 
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-CHANGE_SCHEMA = ("district_id long, year int, value long, revision int, reported_us long, "
-                 "report_id long, reports long, delta_value long, delta_districts long")
-STATE_SCHEMA = "revision int, reported_us long, report_id long, value long, ids array<long>"
+def _trigger(available_now: bool) -> dict:
+    return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
 
 
-def _to_micros(ts: str) -> F.Column:
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, {ts})")
+def valid_stream_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
+                      last_year: int = LAST_YEAR) -> DataFrame:
+    """Rows about a registered district and a year in the span, with the parsed value."""
+    ids = registry.select("district_id")
+    return (stream.where(F.col("year").between(first_year, last_year))
+            .join(ids, "district_id", "left_semi")
+            .withColumn("value", parse_count(F.col("count_text"))))
 
 
-def _from_micros(col: str) -> F.Column:
-    return F.expr(f"timestampadd(MICROSECOND, {col}, {EPOCH})")
+def _rank(report: F.Column) -> F.Column:
+    """A report's place among the figures of its district-year, with its value last."""
+    return F.struct(report["revision"].alias("revision"), report["reported_at"].alias("reported_at"),
+                    report["report_id"].alias("report_id"), report["value"].alias("value"))
 
 
-def current_count_changes(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
+def current_count_updates(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
                           last_year: int = LAST_YEAR) -> DataFrame:
-    """Per micro-batch: the new current row of every (district_id, year) it changed."""
-    ids = registry.select("district_id")
-    valid = (stream.where(F.col("year").between(first_year, last_year))
-             .join(ids, "district_id", "left_semi")
-             .select("district_id", "year", "revision", _to_micros("reported_at").alias("reported_us"),
-                     "report_id", parse_count(F.col("count_text")).alias("value")))
-    return valid.groupBy(*KEYS).applyInPandasWithState(
-        fold_current_report, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Streaming aggregation: every (district_id, year) a micro-batch touched, with its change.
+
+    Columns: district_id, year, value, revision, reported_at, report_id,
+    reports (distinct reports seen), delta_value (change of the current
+    value in this batch) and delta_districts (1 when the key is new).
+    """
+    valid = (valid_stream_rows(stream, registry, first_year, last_year)
+             .withColumn("seen_at", F.current_timestamp()))
+    seen = F.struct("revision", "reported_at", "report_id", "value", "seen_at")
+    agg = valid.groupBy(*KEYS).agg(F.collect_set(seen).alias("_seen"))
+    latest = F.array_max(F.transform("_seen", lambda r: r["seen_at"]))
+    current = F.array_max(F.transform("_seen", _rank))
+    before = F.array_max(F.transform(F.filter("_seen", lambda r: r["seen_at"] < latest), _rank))
+    return (agg.select(*KEYS, current.alias("_cur"), before.alias("_old"),
+                       F.size(F.array_distinct(F.transform("_seen", lambda r: r["report_id"])))
+                       .cast("long").alias("reports"))
+            .select(*KEYS, F.col("_cur.value").alias("value"), F.col("_cur.revision").alias("revision"),
+                    F.col("_cur.reported_at").alias("reported_at"),
+                    F.col("_cur.report_id").alias("report_id"), "reports",
+                    (F.col("_cur.value") - F.coalesce(F.col("_old.value"), F.lit(0))).alias("delta_value"),
+                    F.when(F.col("_old").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+                    .alias("delta_districts")))
 
 
 def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
@@ -74,7 +102,7 @@ def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST
 
 
 class _ChangeSink:
-    """foreachBatch sink: change log per batch, and the complete year totals."""
+    """foreachBatch sink: the changed rows of a batch, then the complete year totals."""
 
     def __init__(self, out: str):
         self.out = out
@@ -86,7 +114,7 @@ class _ChangeSink:
          .write.mode("overwrite").parquet(f"{self.out}/changes/batch={batch_id}"))
         (changes.groupBy("year").agg(F.sum("delta_value").alias("delta_value"),
                                      F.sum("delta_districts").alias("delta_districts"))
-         .write.mode("overwrite").parquet(f"{self.out}/year_deltas/batch={batch_id}"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/year_deltas/batch={batch_id}"))
         deltas = spark.read.parquet(f"{self.out}/year_deltas").where(F.col("batch") <= batch_id)
         totals = deltas.groupBy("year").agg(F.sum("delta_value").cast("long").alias("total"),
                                             F.sum("delta_districts").cast("long").alias("districts"))
@@ -102,8 +130,8 @@ def start_current_counts(spark: SparkSession, reports_path: str, registry_path:
     """
     stream = stream_reports(spark, reports_path, max_files_per_trigger)
     registry = read_registry(spark, registry_path)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    counts = (current_count_changes(stream, registry).writeStream.outputMode("update")
+    trigger = _trigger(available_now)
+    counts = (current_count_updates(stream, registry).writeStream.outputMode("update")
               .foreachBatch(_ChangeSink(out))
               .option("checkpointLocation", f"{out}/_checkpoints/current")
               .trigger(**trigger).start())
@@ -118,9 +146,9 @@ def read_current_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current-count table: the latest change of every key."""
     changes = spark.read.parquet(f"{out}/changes")
     latest = changes.groupBy(*KEYS).agg(F.max_by(F.struct(
-        "value", "revision", "reported_us", "report_id", "reports"), "batch").alias("_c"))
+        "value", "revision", "reported_at", "report_id", "reports"), "batch").alias("_c"))
     return latest.select(*KEYS, F.col("_c.value").alias("value"), F.col("_c.revision").alias("revision"),
-                         _from_micros("_c.reported_us").alias("reported_at"),
+                         F.col("_c.reported_at").cast("timestamp_ntz").alias("reported_at"),
                          F.col("_c.report_id").alias("report_id"), F.col("_c.reports").alias("reports"))
 
 
