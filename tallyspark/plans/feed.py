@@ -407,3 +407,43 @@ SELECT g.state, g.district,
 FROM grid g LEFT JOIN hits h ON h.rid = g.rid
 """
 STATE_SERIES_SQL = FEED_CTE + "SELECT state, year, total FROM state_years"
+GRID_FEED_RECONCILIATION_SQL = FEED_CTE + r""",
+grid_rows AS (SELECT row_number() OVER () AS rid, * FROM accident_grid),
+registry_names AS (
+  SELECT district_id, state, unnest(list_distinct(list_concat([district], COALESCE(aliases, [])))) AS name
+  FROM district_registry
+),
+registry_keys AS (
+  SELECT DISTINCT district_id,
+         lower(regexp_replace(trim(regexp_replace(state, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS sk,
+         lower(regexp_replace(trim(regexp_replace(name, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS nk
+  FROM registry_names
+),
+grid_keys AS (
+  SELECT rid,
+         lower(regexp_replace(trim(regexp_replace(state, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS sk,
+         lower(regexp_replace(trim(regexp_replace(district, '\s+', ' ', 'g')), '^\s+|\s+$', '', 'g')) AS nk
+  FROM grid_rows
+),
+hits AS (
+  SELECT g.rid, count(DISTINCT k.district_id) AS n, min(k.district_id) AS id
+  FROM grid_keys g JOIN registry_keys k ON g.sk = k.sk AND g.nk = k.nk
+  WHERE g.sk IS NOT NULL AND g.sk <> '' GROUP BY g.rid
+),
+matched AS (SELECT h.id AS matched_id, g.* FROM grid_rows g JOIN hits h ON h.rid = g.rid WHERE h.n = 1),
+matched_cells AS (
+  SELECT rid, matched_id AS district_id, CAST(substr(col, 2) AS INTEGER) AS year, cell
+  FROM matched UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS('^y[0-9]{4}$')))
+),
+grid_values AS (
+  SELECT rid, district_id, year,
+         CASE WHEN regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN COALESCE(TRY_CAST(round_even(TRY_CAST(regexp_replace(cell, '^\s+|\s+$', '', 'g')
+                                                           AS DOUBLE), 0) AS BIGINT), 0)
+              ELSE 0 END AS grid_value
+  FROM matched_cells
+)
+SELECT v.district_id, v.year, v.grid_value, c.value AS feed_value
+FROM grid_values v LEFT JOIN current_counts c ON c.district_id = v.district_id AND c.year = v.year
+WHERE c.value IS NULL OR c.value <> v.grid_value
+"""

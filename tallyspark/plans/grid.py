@@ -346,6 +346,9 @@ SELECT year, total,
 FROM (SELECT year, total, lag(total) OVER (ORDER BY year) AS prev FROM year_sums)
 WHERE prev IS NOT NULL
 """
+STATE_YEAR_PIVOT_SQL = GRID_PANEL_CTE + "SELECT state, " + ", ".join(
+    f'CAST(COALESCE(SUM(value) FILTER (WHERE year = {y}), 0) AS BIGINT) AS "{y}"'
+    for y in range(2003, 2016)) + " FROM panel WHERE state IS NOT NULL GROUP BY state"
 IQR_FENCES_SQL = GRID_PANEL_CTE + "SELECT q1, q3, iqr, lower, upper FROM fences"
 DISTRICT_OUTLIERS_SQL = GRID_PANEL_CTE + """
 SELECT state, district, total, total > (SELECT upper FROM fences) AS outlier,
