@@ -55,8 +55,8 @@ def normal_cdf(z: Column) -> Column:
 
 
 def normal_two_sided_p(z: Column) -> Column:
-    """2 (1 - Phi(|z|))."""
-    return F.least(F.lit(1.0), 2.0 * _upper_tail_nonneg(F.abs(z)))
+    """2 (1 - Phi(|z|)); null for a null z."""
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), 2.0 * _upper_tail_nonneg(F.abs(z))))
 
 
 def normal_upper_p(z: Column) -> Column:

@@ -134,7 +134,8 @@ def shapiro_wilk(series: DataFrame, by: Sequence[str] = (), value: str = "total"
          .when(F.col("n") == 3, exact3)
          .when(F.col("n") <= 11, F.when(w1 >= gamma, F.lit(0.0)).otherwise(small))
          .otherwise(large))
-    return (stats.withColumn("p", F.least(F.lit(1.0), p))
+    # least() skips nulls, so keep an undefined p null explicitly.
+    return (stats.withColumn("p", F.when(p.isNotNull(), F.least(F.lit(1.0), p)))
             .withColumn("reject", F.col("p") < alpha)
             .select(*by, F.col("n").cast("long").alias("n"), "w", "p", "reject"))
 
