@@ -85,7 +85,8 @@ def year_correlations(grid: Grid) -> DataFrame:
     Each wide row emits its (a, b) cell pairs for a <= b through a generator,
     and one grouped aggregation computes covariance and standard deviations
     per pair, pre-aggregated in every task; there is no self-join on a row
-    key.  The other triangle is mirrored.  A year whose values are all equal
+    key, and the table is scanned once.  Each of the resulting pair rows then
+    yields itself and its mirror image.  A year whose values are all equal
     has a null r.
     """
     pairs = [F.struct(F.lit(ya).alias("year_a"), F.lit(yb).alias("year_b"),
@@ -103,9 +104,10 @@ def year_correlations(grid: Grid) -> DataFrame:
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
                                        F.try_divide(F.col("cv"), F.col("sa") * F.col("sb")))))
     upper = stats.select("year_a", "year_b", F.when(defined, r).alias("r"))
-    lower = upper.where(F.col("year_a") != F.col("year_b")).select(
-        F.col("year_b").alias("year_a"), F.col("year_a").alias("year_b"), "r")
-    return upper.unionByName(lower)
+    both = F.array(F.struct(F.col("year_a"), F.col("year_b"), F.col("r")),
+                   F.struct(F.col("year_b").alias("year_a"), F.col("year_a").alias("year_b"), F.col("r")))
+    mirrored = F.when(F.col("year_a") == F.col("year_b"), F.slice(both, 1, 1)).otherwise(both)
+    return upper.select(F.inline(mirrored))
 
 
 def period_fences(panel: DataFrame, period: str = "year", value: str = "value",

@@ -47,12 +47,14 @@ def report_current_counts(spark: SparkSession, data_dir: str, out: str | None =
     """Current count per district and year, written as a table; invalid rows quarantined.
 
     Redelivered copies collapse in the grouping; the table is written
-    partitioned by year and clustered by district, with the quarantine next to it.
+    partitioned by year and sorted by district within each file, with the
+    quarantine next to it.  Every task of the aggregation writes its own
+    files, so no single task receives a whole year.
     """
     out = out or fresh_location(spark, "current_counts")
     rep, reg = reports(spark, data_dir), registry(spark, data_dir)
     counts = feed.current_counts(feed.valid_reports(rep, reg))
-    (counts.repartition("year").sortWithinPartitions("district_id")
+    (counts.sortWithinPartitions("year", "district_id")
      .write.mode("errorifexists").partitionBy("year").parquet(f"{out}/current"))
     feed.quarantine(rep, reg).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/current").select(

@@ -147,9 +147,15 @@ def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_slice(spark: SparkSession, data_dir: str, state: str = SLICE_STATE) -> DataFrame:
-    """Panel rows of one state, matched exactly; the filter reaches the Parquet scan."""
-    grid = clean_grid(spark, data_dir)
-    only = Grid(grid.frame.where(F.col("state") == state), grid.years)
+    """Panel rows of one state, matched exactly.
+
+    The raw grid is filtered before cleaning, so the equality reaches the
+    Parquet scan as a pushed filter (a named state is never the empty one).
+    """
+    if not state:
+        raise ValueError("a state name is required")
+    raw = raw_grid(spark, data_dir)
+    only = panel.clean_grid(Grid(raw.frame.where(F.col("state") == state), raw.years))
     return panel.stack_years(only, ["state", "district"])
 
 

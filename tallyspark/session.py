@@ -13,10 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Streaming state kept in RocksDB on local disk of each executor (checkpointed
+# to the shared folder), so per-key state of a long-running feed stays off the
+# JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "tallyspark",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution and skew-join splitting on, the web UI off
+    and streaming state in RocksDB."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -26,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
