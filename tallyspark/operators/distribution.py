@@ -50,10 +50,12 @@ def flag_upper_outliers(totals: DataFrame, fences: DataFrame, value: str = "tota
 
 def box_stats(totals: DataFrame, group: str = "state", value: str = "total",
               k: float = TUKEY_K) -> DataFrame:
-    """Quartiles, whiskers and fliers of ``value`` within every group.
+    """Quartiles, whiskers and fliers of ``value`` within every group, in two passes.
 
     A whisker is the most extreme value within k IQR of the box, never inside
-    the box; values beyond the whiskers are fliers, listed ascending.
+    the box.  A value lies beyond its whisker exactly when it lies beyond the
+    group's fence, so whiskers and fliers (ascending) come from one grouped
+    pass over the rows joined to the per-group quartiles.
     """
     stats = (totals.groupBy(group)
              .agg(F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
@@ -63,20 +65,16 @@ def box_stats(totals: DataFrame, group: str = "state", value: str = "total",
              .withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1")))
              .withColumn("_hi", F.col("q3") + k * (F.col("q3") - F.col("q1"))))
     x = F.col(value)
-    whiskers = (totals.join(stats, group)
-                .groupBy(group, "n", "q1", "median", "q3")
-                .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("_lw"),
-                     F.max(F.when(x <= F.col("_hi"), x)).alias("_uw"))
-                .withColumn("lower_whisker", F.least(F.col("_lw").cast("double"), F.col("q1")))
-                .withColumn("upper_whisker", F.greatest(F.col("_uw").cast("double"), F.col("q3"))))
-    fliers = (totals.join(whiskers.select(group, "lower_whisker", "upper_whisker"), group)
-              .groupBy(group)
-              .agg(F.sort_array(F.collect_list(
-                  F.when((x < F.col("lower_whisker")) | (x > F.col("upper_whisker")), x.cast("long"))))
-                  .alias("fliers")))
-    return (whiskers.join(fliers, group)
+    beyond = (x < F.col("_lo")) | (x > F.col("_hi"))
+    return (totals.join(stats, group)
+            .groupBy(group, "n", "q1", "median", "q3")
+            .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("_lw"),
+                 F.max(F.when(x <= F.col("_hi"), x)).alias("_uw"),
+                 F.sort_array(F.collect_list(F.when(beyond, x.cast("long")))).alias("fliers"))
             .select(group, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
-                    "lower_whisker", "upper_whisker", "fliers"))
+                    F.least(F.col("_lw").cast("double"), F.col("q1")).alias("lower_whisker"),
+                    F.greatest(F.col("_uw").cast("double"), F.col("q3")).alias("upper_whisker"),
+                    "fliers"))
 
 
 def year_correlations(grid: Grid) -> DataFrame:
@@ -111,9 +109,13 @@ def year_correlations(grid: Grid) -> DataFrame:
 
 
 def period_fences(panel: DataFrame, period: str = "year", value: str = "value",
-                  k: float = TUKEY_K) -> DataFrame:
-    """Tukey fences and the number of values above the upper fence, per period."""
-    fences = quantile_fences(panel, value, [period], k)
+                  k: float = TUKEY_K, fences: DataFrame | None = None) -> DataFrame:
+    """Tukey fences and the number of values above the upper fence, per period.
+
+    ``fences`` may be given precomputed (``quantile_fences`` per period).
+    """
+    if fences is None:
+        fences = quantile_fences(panel, value, [period], k)
     counted = (panel.join(fences.select(period, "upper"), period)
                .groupBy(period).agg(F.count_if(F.col(value) > F.col("upper")).alias("outliers")))
     return (fences.join(counted, period, "left")

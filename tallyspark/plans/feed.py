@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import distribution, evaluation, feed, inference, panel, summaries, trend
 from tallyspark.operators.matching import match_to_registry
 from tallyspark.plans import grid as grid_jobs
-from tallyspark.session import fresh_location
+from tallyspark.session import fresh_location, materialize
 from tallyspark.sources.feed import read_registry, read_reports, read_state_regions, table_path
 
 REPORTS = "accident_reports"
@@ -116,8 +116,11 @@ def report_panel(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registry state's 13 yearly sums, zeros included: (state, year, total)."""
-    return summaries.period_totals(panel_frame(spark, data_dir), ["state"])
+    """Each registry state's 13 yearly sums, zeros included: (state, year, total).
+
+    Computed once per job: the models, scores and tests read it several times.
+    """
+    return materialize(summaries.period_totals(panel_frame(spark, data_dir), ["state"]))
 
 
 def district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +185,7 @@ def district_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_district_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = district_totals(spark, data_dir)
-    upper = distribution.quantile_fences(totals).select("upper").scalar()
+    upper = materialize(distribution.quantile_fences(totals)).select("upper").scalar()
     return (totals.where(F.col("total") > upper)
             .select("district_id", "state", "district", "total", upper.alias("upper")))
 

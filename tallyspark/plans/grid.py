@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.display import short_label, short_name
-from tallyspark.functions.numbers import cell_kind, is_blank, is_number, number_value
+from tallyspark.functions.numbers import cell_kind, is_blank, is_number, number_value, parse_count
 from tallyspark.operators import distribution, panel, ranking, summaries
 from tallyspark.operators.panel import Grid
-from tallyspark.session import fresh_location
+from tallyspark.session import fresh_location, materialize
 from tallyspark.sources.feed import read_state_regions, table_path
 from tallyspark.sources.grid import read_grid
 
@@ -123,18 +123,25 @@ def peak_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grand total, peak year and value, state and district counts, yearly average."""
-    grid = clean_grid(spark, data_dir)
-    n_years = len(grid.years)
-    yt = panel.wide_year_sums(grid)
-    cov = summaries.coverage_counts(raw_grid(spark, data_dir).frame)
-    return yt.agg(
+    """Grand total, peak year and value, state and district counts, yearly average.
+
+    One aggregation over the raw grid yields every year's sum of cleaned
+    values and both distinct counts (names as stored), so the grid is
+    scanned once.
+    """
+    raw = raw_grid(spark, data_dir)
+    n_years = len(raw.years)
+    one = raw.frame.agg(*[F.sum(parse_count(F.col(c))).alias(c) for c, _ in raw.years],
+                        F.count_distinct("state").alias("states"),
+                        F.count_distinct("district").alias("districts"))
+    years = one.select("states", "districts", F.inline(F.array(*[
+        F.struct(F.lit(y).alias("year"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("total"))
+        for c, y in raw.years])))
+    return years.groupBy("states", "districts").agg(
         F.sum("total").cast("long").alias("total"),
         F.max_by(F.col("year"), F.struct(F.col("total"), -F.col("year"))).alias("peak_year"),
         F.max("total").alias("peak_value"),
-    ).select("total", "peak_year", "peak_value",
-             cov.select("states").scalar().alias("states"),
-             cov.select("districts").scalar().alias("districts"),
+    ).select("total", "peak_year", "peak_value", "states", "districts",
              F.expr(f"total div {n_years}").alias("avg_annual"))
 
 
@@ -177,8 +184,10 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grid row with its all-year total, whether it is above the upper
+    fence, and the number of such rows.  The fences are computed once."""
     totals = district_totals(spark, data_dir)
-    fences = distribution.quantile_fences(totals)
+    fences = materialize(distribution.quantile_fences(totals))
     return distribution.flag_upper_outliers(totals, fences).select(
         "state", "district", "total", "outlier", "outliers")
 
@@ -198,9 +207,14 @@ def _top_states(grid: Grid, k: int) -> DataFrame:
 
 
 def state_box_stats(spark: SparkSession, data_dir: str, k: int = BOX_STATES) -> DataFrame:
-    """Box-plot figures of row totals for the k largest states."""
+    """Box-plot figures of row totals for the k largest states.
+
+    The k names are computed once and broadcast (k rows) to the two passes
+    over the rows: quartiles, then whiskers and fliers.
+    """
     grid = clean_grid(spark, data_dir)
-    rows = panel.row_totals(grid).join(F.broadcast(_top_states(grid, k)), "state", "left_semi")
+    top = materialize(_top_states(grid, k))
+    rows = panel.row_totals(grid).join(F.broadcast(top), "state", "left_semi")
     return distribution.box_stats(rows)
 
 
@@ -209,8 +223,10 @@ def year_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: quartiles, upper fence and the number of rows above it (fences computed once)."""
     long = panel.grid_panel(clean_grid(spark, data_dir), with_id=False)
-    return distribution.period_fences(long)
+    fences = materialize(distribution.quantile_fences(long, "value", ["year"]))
+    return distribution.period_fences(long, fences=fences)
 
 
 # --------------------------------------------------------------- rankings
@@ -251,7 +267,9 @@ def leaderboard(spark: SparkSession, data_dir: str, k: int = LEADERBOARD) -> Dat
 
 
 def state_share_with_others(spark: SparkSession, data_dir: str, k: int = SHARE_STATES) -> DataFrame:
-    return ranking.share_with_others(state_snapshot(spark, data_dir), k).select("label", "value", "pct")
+    """Shares of the latest year: the snapshot (a row per state) is computed once."""
+    snapshot = materialize(state_snapshot(spark, data_dir))
+    return ranking.share_with_others(snapshot, k).select("label", "value", "pct")
 
 
 def district_rank_in_state(spark: SparkSession, data_dir: str, k: int = RANK_IN_STATE) -> DataFrame:

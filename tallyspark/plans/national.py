@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tallyspark.functions.display import score_band
 from tallyspark.operators import evaluation, inference, summaries, trend
 from tallyspark.plans import grid as grid_jobs
+from tallyspark.session import materialize
 
 LINE_AND_CUBIC = ("linear", "polynomial")
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_jobs.year_totals(spark, data_dir)
+    """The national yearly series, computed once per job (a row per year)."""
+    return materialize(grid_jobs.year_totals(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

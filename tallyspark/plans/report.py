@@ -14,7 +14,7 @@ from tallyspark.operators.panel import Grid
 from tallyspark.plans import feed as feed_jobs
 from tallyspark.plans import grid as grid_jobs
 from tallyspark.plans import national
-from tallyspark.session import fresh_location
+from tallyspark.session import fresh_location, materialize
 
 
 class GridViews:
@@ -121,7 +121,7 @@ def formatted_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     or millions, changes as signed percentages, state totals with digit
     grouping, p-values to 6 decimals with tiny ones as a bound.
     """
-    years = grid_jobs.year_totals(spark, data_dir)
+    years = materialize(grid_jobs.year_totals(spark, data_dir))
     totals = years.select(F.lit("year_total").alias("measure"), F.col("year").cast("string").alias("key"),
                           F.col("total").cast("double").alias("value"), compact(F.col("total")).alias("text"))
     change = summaries.period_change(years).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Streaming state kept in RocksDB on local disk of each executor (checkpointed
@@ -61,3 +61,16 @@ def storage_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the storage root for one run of a job."""
     return f"{storage_root(spark)}/tallyspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a small shared intermediate once and cut its lineage.
+
+    For tables bounded by the number of states, years, models or fences that
+    feed several branches of one plan: without this, every branch recomputes
+    the table from the inputs, and a plan using the national series five times
+    scans the published grid five times.  The checkpoint is written to the
+    shared checkpoint folder, so it also survives the loss of executors.
+    """
+    storage_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
