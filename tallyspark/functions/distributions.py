@@ -6,18 +6,17 @@ They stay inside the JVM and run once per tested series, not per data row.
 
 Sources: Abramowitz and Stegun, Handbook of Mathematical Functions, 26.2.11
 (series for the normal integral), 26.2.14 (continued fraction for its tail),
-26.7.3-26.7.4 (Student t) and 26.4.4-26.4.5 (chi-square).
+26.7.3-26.7.4 (Student t) and 26.4.4-26.4.5 (chi-square); Wichura (1988),
+Algorithm AS 241, for the normal quantile function.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
-
-from tallyspark.functions.kernels import normal_quantiles
 
 _SERIES_TERMS = 120
 _FRACTION_TERMS = 300
@@ -121,6 +120,46 @@ def chi_square_upper_p(x: Column, df: Column) -> Column:
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))
 
 
+# Wichura (1988), Algorithm AS 241 (PPND16): coefficients of the rational
+# approximations of the normal quantile, constant term first.  Central region
+# |p - 0.5| <= 0.425, in r = 0.180625 - (p - 0.5)^2:
+AS241_A = (3.387132872796366608, 133.14166789178437745, 1971.5909503065514427,
+           13731.693765509461125, 45921.953931549871457, 67265.770927008700853,
+           33430.575583588128105, 2509.0809287301226727)
+AS241_B = (1.0, 42.313330701600911252, 687.1870074920579083, 5394.1960214247511077,
+           21213.794301586595867, 39307.89580009271061, 28729.085735721942674,
+           5226.495278852545925)
+# Intermediate tail, in r = sqrt(-ln(min(p, 1 - p))) - 1.6 while that root is <= 5:
+AS241_C = (1.42343711074968357734, 4.6303378461565452959, 5.7694972214606914055,
+           3.64784832476320460504, 1.27045825245236838258, 0.24178072517745061177,
+           0.0227238449892691845833, 7.7454501427834140764e-4)
+AS241_D = (1.0, 2.05319162663775882187, 1.6763848301838038494, 0.68976733498510000455,
+           0.14810397642748007459, 0.0151986665636164571966, 5.475938084995344946e-4,
+           1.05075007164441684324e-9)
+# Far tail, in r = sqrt(-ln(min(p, 1 - p))) - 5:
+AS241_E = (6.6579046435011037772, 5.4637849111641143699, 1.7848265399172913358,
+           0.29656057182850489123, 0.026532189526576123093, 0.0012426609473880784386,
+           2.71155556874348757815e-5, 2.01033439929228813265e-7)
+AS241_F = (1.0, 0.59983220655588793769, 0.13692988092273580531, 0.0148753612908506148525,
+           7.868691311456132591e-4, 1.8463183175100546818e-5, 1.4215117583164458887e-7,
+           2.04426310338993978564e-15)
+
+
+def _horner(coefs: Sequence[float], x: Column) -> Column:
+    out = F.lit(coefs[-1])
+    for c in reversed(coefs[:-1]):
+        out = out * x + c
+    return out
+
+
 def normal_quantile(p: Column) -> Column:
-    """Phi^-1(p), applied to small tables of plotting positions only."""
-    return pandas_udf(normal_quantiles, DoubleType())(p)
+    """Phi^-1(p) for 0 < p < 1 (null elsewhere), to about 1e-16 relative error."""
+    q = p - 0.5
+    central_r = 0.180625 - q * q
+    central = q * _horner(AS241_A, central_r) / _horner(AS241_B, central_r)
+    root = F.sqrt(-F.log(F.least(p, 1.0 - p)))
+    tail = F.when(root <= 5.0, _horner(AS241_C, root - 1.6) / _horner(AS241_D, root - 1.6)) \
+        .otherwise(_horner(AS241_E, root - 5.0) / _horner(AS241_F, root - 5.0))
+    signed_tail = F.when(q < 0, -tail).otherwise(tail)
+    inside = (p > 0.0) & (p < 1.0)
+    return F.when(inside & (F.abs(q) <= 0.425), central).when(inside, signed_tail)

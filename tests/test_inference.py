@@ -106,3 +106,16 @@ def test_mean_tests_equal_separate_tests(spark):
         g = grouped[key]
         assert (g["t"], g["t_p"], g["t_reject"]) == (t["statistic"], t["p"], t["reject"])
         assert (g["z_p"], g["z_reject"]) == (z["p"], z["reject"])
+
+
+def test_normal_quantile_matches_standard_library(spark):
+    from statistics import NormalDist
+
+    from tallyspark.functions.distributions import normal_quantile
+    ps = [1e-300, 1e-20, 1e-5, 0.001, 0.02425, 0.075, 0.25, 0.5, 0.6, 0.925, 0.999999, 1 - 1e-12]
+    frame = spark.createDataFrame([(p,) for p in ps] + [(0.0,), (1.0,), (None,)], "p double")
+    for r in frame.select("p", normal_quantile(F.col("p")).alias("z")).collect():
+        if r["p"] is None or r["p"] in (0.0, 1.0):
+            assert r["z"] is None
+        else:
+            assert r["z"] == pytest.approx(NormalDist().inv_cdf(r["p"]), rel=1e-14, abs=1e-15)
