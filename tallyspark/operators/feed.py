@@ -112,6 +112,23 @@ def restatements(valid: DataFrame) -> DataFrame:
                     F.floor(micros / 86400000000.0).cast("long").alias("days")))
 
 
+def restatement_lags(valid: DataFrame) -> DataFrame:
+    """Restated district-years: the channel of the current figure and the days since the first.
+
+    A district-year is restated when it has at least two distinct revisions.
+    ``days`` is the whole number of days from the first figure's arrival to
+    the current figure's, negative when the restatement carries an earlier
+    time.  One grouped aggregation; copies of a report cannot change it.
+    """
+    ranked = F.struct(F.col("revision"), F.col("reported_at"), F.col("report_id"), F.col("source"))
+    agg = valid.groupBy(*KEYS).agg(F.min(ranked).alias("_first"), F.max(ranked).alias("_cur"),
+                                   F.count_distinct("revision").alias("revisions"))
+    micros = F.expr("timestampdiff(MICROSECOND, _first.reported_at, _cur.reported_at)")
+    return (agg.where(F.col("revisions") >= 2)
+            .select(*KEYS, F.col("_cur.source").alias("source"),
+                    F.floor(micros / 86400000000.0).cast("long").alias("days")))
+
+
 def first_report_timeliness(valid: DataFrame) -> DataFrame:
     """Per source and year: first figures, how many provisional and how many late.
 

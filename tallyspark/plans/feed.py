@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators import distribution, evaluation, feed, inference, panel, summaries, trend
@@ -21,6 +21,8 @@ from tallyspark.sources.feed import read_registry, read_reports, read_state_regi
 REPORTS = "accident_reports"
 REGISTRY = "district_registry"
 REGIONS = "state_regions"
+# Registry states missing from the region map are pooled under this name.
+UNMAPPED = "Unmapped"
 # The target table of the merge job holds the reports that arrived before this instant.
 MERGE_CUTOFF = dt.datetime(2012, 1, 1)
 
@@ -220,6 +222,45 @@ def region_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return nation.unionByName(region).unionByName(state)
 
 
+def region_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's share of the national total in every year, from the feed's dense panel.
+
+    Registry states missing from the region map are pooled as 'Unmapped', so
+    the shares of a year add up to 100.  Every region of the map appears in
+    every year, with 0 when its states have no figures.  The map has a row per
+    state, so it is broadcast; the state series is computed once.
+    """
+    series = state_series(spark, data_dir)
+    mapping = read_state_regions(spark, table_path(data_dir, REGIONS))
+    mapped = series.join(F.broadcast(mapping), "state", "left").select(
+        "year", F.coalesce(F.col("region"), F.lit(UNMAPPED)).alias("region"), "total")
+    sums = mapped.groupBy("year", "region").agg(F.sum("total").alias("total"))
+    names = mapping.select("region").unionByName(mapped.select("region")).distinct()
+    cells = names.select("region", F.explode(F.sequence(F.lit(feed.FIRST_YEAR),
+                                                        F.lit(feed.LAST_YEAR))).alias("year"))
+    filled = (cells.join(sums, ["region", "year"], "left")
+              .select("year", "region", F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total")))
+    national = F.sum("total").over(Window.partitionBy("year"))
+    pct = F.try_multiply(F.try_divide(F.col("total").cast("double"), national.cast("double")),
+                         F.lit(100.0))
+    return filled.withColumn("pct", pct)
+
+
+def restatement_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long restatements take, per channel of the restating report.
+
+    For every restated district-year, the days from its first figure to its
+    current one; per channel: how many, exact quartiles and median of the
+    days (interpolated), and the longest.
+    """
+    lags = feed.restatement_lags(valid(spark, data_dir))
+    qs = F.percentile(F.col("days"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (lags.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("restated"), qs.alias("_q"), F.max("days").alias("max_days"))
+            .select("source", "restated", F.col("_q")[0].alias("q1_days"),
+                    F.col("_q")[1].alias("median_days"), F.col("_q")[2].alias("q3_days"), "max_days"))
+
+
 def region_chi_square_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = region_year_rollup(spark, data_dir).where(F.col("level") == "region")
     tests = inference.chi_square_equal_shares(regions, ["year"], "name", "total")
@@ -452,3 +493,38 @@ SELECT v.district_id, v.year, v.grid_value, c.value AS feed_value
 FROM grid_values v LEFT JOIN current_counts c ON c.district_id = v.district_id AND c.year = v.year
 WHERE c.value IS NULL OR c.value <> v.grid_value
 """
+REGION_SHARE_BY_YEAR_SQL = FEED_CTE + """,
+mapped AS (
+  SELECT s.year, COALESCE(r.region, 'Unmapped') AS region, s.total
+  FROM state_years s LEFT JOIN state_regions r ON r.state = s.state
+),
+names AS (SELECT region FROM state_regions UNION SELECT region FROM mapped),
+cells AS (SELECT n.region, CAST(y.range AS INTEGER) AS year FROM names n, range(2003, 2016) y),
+sums AS (
+  SELECT c.year, c.region, CAST(COALESCE(SUM(m.total), 0) AS BIGINT) AS total
+  FROM cells c LEFT JOIN mapped m ON m.region = c.region AND m.year = c.year
+  GROUP BY c.year, c.region
+)
+SELECT year, region, total,
+       CASE WHEN SUM(total) OVER (PARTITION BY year) = 0 THEN NULL
+            ELSE total / CAST(SUM(total) OVER (PARTITION BY year) AS DOUBLE) * 100 END AS pct
+FROM sums
+"""
+RESTATEMENT_LAG_BY_SOURCE_SQL = FEED_CTE + """,
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id, year
+                               ORDER BY revision ASC, reported_at ASC, report_id ASC) AS fn
+  FROM valid
+),
+revs AS (SELECT district_id, year, count(DISTINCT revision) AS revisions FROM valid GROUP BY district_id, year),
+lags AS (
+  SELECT c.source, CAST(floor(epoch_us(c.reported_at - f.reported_at) / 86400000000.0) AS BIGINT) AS days
+  FROM ranked c
+  JOIN firsts f ON f.district_id = c.district_id AND f.year = c.year AND f.fn = 1
+  JOIN revs r ON r.district_id = c.district_id AND r.year = c.year
+  WHERE c.rn = 1 AND r.revisions >= 2
+)
+SELECT source, count(*) AS restated, quantile_cont(days, 0.25) AS q1_days,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q3_days, max(days) AS max_days
+FROM lags GROUP BY source
+"""
