@@ -164,3 +164,39 @@ def registry_panel(registry: DataFrame, counts: DataFrame, first_year: int = FIR
     return (dense.join(counts.select(*KEYS, "value"), KEYS, "left")
             .select("district_id", "state", "district", "year",
                     F.coalesce(F.col("value"), F.lit(0).cast("long")).alias("value")))
+
+
+def existing_years(registry: DataFrame, first_year: int = FIRST_YEAR,
+                   last_year: int = LAST_YEAR) -> DataFrame:
+    """(district_id, state, district, year) for every year a registry district existed.
+
+    A district exists from its created_year (from the first year when null or
+    earlier) to the last year; one formed after the span has no rows.
+    """
+    start = F.greatest(F.coalesce(F.col("created_year"), F.lit(first_year)), F.lit(first_year))
+    years = F.when(start <= last_year, F.sequence(start, F.lit(last_year))).otherwise(
+        F.array().cast("array<int>"))
+    return registry.select("district_id", "state", "district", F.explode(years).alias("year"))
+
+
+def source_coverage(district_years: DataFrame, grid_keys: DataFrame, feed_keys: DataFrame) -> DataFrame:
+    """Per state and year: districts, and how many have a grid figure only, a feed figure only, both or neither.
+
+    ``grid_keys`` and ``feed_keys`` hold the (district_id, year) pairs each
+    source has a figure for, repeats allowed; they are made distinct (map-side
+    first) and left-joined on the district-year key, then the flags are
+    summed per state and year with partial aggregation, so a state holding a
+    large share of the districts is combined in every task before the shuffle.
+    """
+    grid = grid_keys.select(*KEYS).distinct().withColumn("_grid", F.lit(True))
+    feed = feed_keys.select(*KEYS).distinct().withColumn("_feed", F.lit(True))
+    flags = (district_years.join(grid, KEYS, "left").join(feed, KEYS, "left")
+             .select("state", "year", F.coalesce(F.col("_grid"), F.lit(False)).alias("g"),
+                     F.coalesce(F.col("_feed"), F.lit(False)).alias("f")))
+    g, f = F.col("g"), F.col("f")
+    return flags.groupBy("state", "year").agg(
+        F.count(F.lit(1)).alias("districts"),
+        F.count_if(g & ~f).alias("grid_only"),
+        F.count_if(~g & f).alias("feed_only"),
+        F.count_if(g & f).alias("both"),
+        F.count_if(~g & ~f).alias("neither"))

@@ -9,11 +9,12 @@ from tallyspark.functions.names import normalise_name
 
 
 def registry_name_index(registry: DataFrame) -> DataFrame:
-    """(state_key, name_key) -> ids of the districts known by that name.
+    """(state_key, name_key) -> how many districts are known by that name, and the smallest id.
 
-    A district is known by its canonical name and every alias.  The id set
-    per name is as large as the number of districts sharing one normalised
-    name in one state, which is small.
+    A district is known by its canonical name and every alias.  Two counters
+    per name are all the matching needs (one id means a match, more mean
+    ambiguity), so no id list is gathered and a name shared by many districts
+    costs no more than any other; the aggregation combines map-side.
     """
     names = registry.select(
         "district_id", normalise_name(F.col("state")).alias("state_key"),
@@ -22,7 +23,7 @@ def registry_name_index(registry: DataFrame) -> DataFrame:
         .alias("_name"))
     return (names.select("district_id", "state_key", normalise_name(F.col("_name")).alias("name_key"))
             .groupBy("state_key", "name_key")
-            .agg(F.array_sort(F.collect_set("district_id")).alias("ids")))
+            .agg(F.count_distinct("district_id").alias("known"), F.min("district_id").alias("first_id")))
 
 
 def match_to_registry(rows: DataFrame, registry: DataFrame, state: str = "state",
@@ -40,11 +41,11 @@ def match_to_registry(rows: DataFrame, registry: DataFrame, state: str = "state"
     # Rows without a state cannot match; keeping them out of the join keeps
     # null keys from piling up in one join partition.
     stated = keyed.where(~no_state).join(index, ["state_key", "name_key"], "left")
-    size = F.coalesce(F.size("ids"), F.lit(0))
+    size = F.coalesce(F.col("known"), F.lit(0))
     stated = stated.withColumn(
         "status", F.when(size == 1, F.lit("matched")).when(size > 1, F.lit("ambiguous"))
         .otherwise(F.lit("unmatched"))).withColumn(
-        "district_id", F.when(size == 1, F.col("ids")[0]))
+        "district_id", F.when(size == 1, F.col("first_id")))
     stateless = (keyed.where(no_state).withColumn("status", F.lit("no_state"))
                  .withColumn("district_id", F.lit(None).cast("long")))
-    return stated.drop("ids").unionByName(stateless).drop("state_key", "name_key")
+    return stated.drop("known", "first_id").unionByName(stateless).drop("state_key", "name_key")

@@ -238,3 +238,43 @@ def forecast_table(predictions: DataFrame, by: Sequence[str] = (), period: str =
     """Forecasts side by side: a row per future period, a column per model."""
     return (forecasts(predictions, by, period)
             .groupBy(*by, period).pivot("model", list(models)).agg(F.first("forecast")))
+
+
+BREAK_K = 3.0
+BREAK_MIN_TRAIN = 3
+
+
+def trend_breaks(series: DataFrame, by: Sequence[str], train_end: int, period: str = "year",
+                 value: str = "value", k: float = BREAK_K, min_train: int = BREAK_MIN_TRAIN) -> DataFrame:
+    """Later periods of each series that leave the series' own straight-line trend.
+
+    The line is fitted per series on its periods up to ``train_end``.  Its scatter is the residual standard error
+    s = sqrt(SSE / (n - 2)).  A period after ``train_end`` breaks the trend
+    when its residual exceeds k * s in size and exceeds one half (the values
+    are whole counts, so a smaller departure is rounding noise, and a series
+    that lies exactly on its line is judged by whole departures alone).  Series with fewer
+    than ``min_train`` training periods are skipped.
+
+    Fit, scatter and residuals come from window aggregates over one partition
+    per series, so the table is shuffled once by the series key and no series
+    is gathered into a list.  Rows: the input columns, then predicted,
+    residual and threshold.
+    """
+    w = Window.partitionBy(*by)
+    x = F.col(period).cast("double")
+    y = F.col(value).cast("double")
+    train = F.col(period) <= train_end
+    tx, ty = F.when(train, x), F.when(train, y)
+    fitted = (series
+              .withColumn("_n", F.count(tx).over(w))
+              .withColumn("_slope", F.regr_slope(ty, tx).over(w))
+              .withColumn("_intercept", F.regr_intercept(ty, tx).over(w))
+              .withColumn("predicted", F.col("_intercept") + F.col("_slope") * x)
+              .withColumn("residual", y - F.col("predicted")))
+    sse = F.sum(F.when(train, F.col("residual") * F.col("residual"))).over(w)
+    scored = fitted.withColumn(
+        "threshold", F.lit(k) * F.sqrt(F.try_divide(sse, (F.col("_n") - F.lit(2)).cast("double"))))
+    size = F.abs(F.col("residual"))
+    return (scored.where((F.col(period) > train_end) & (F.col("_n") >= min_train)
+                         & (size > F.col("threshold")) & (size > 0.5))
+            .drop("_n", "_slope", "_intercept"))

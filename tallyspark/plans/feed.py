@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators import distribution, evaluation, feed, inference, panel, summaries, trend
+from tallyspark.functions.numbers import is_number
+from tallyspark.operators import distribution, evaluation, feed, inference, panel, ranking, summaries, trend
 from tallyspark.operators.matching import match_to_registry
 from tallyspark.plans import grid as grid_jobs
 from tallyspark.session import fresh_location, materialize
@@ -228,11 +229,13 @@ def region_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Registry states missing from the region map are pooled as 'Unmapped', so
     the shares of a year add up to 100.  Every region of the map appears in
     every year, with 0 when its states have no figures.  The map has a row per
-    state, so it is broadcast; the state series is computed once.
+    state; Spark broadcasts it when its measured size is under the broadcast
+    threshold and shuffles both sides otherwise.  The state series is
+    computed once.
     """
     series = state_series(spark, data_dir)
     mapping = read_state_regions(spark, table_path(data_dir, REGIONS))
-    mapped = series.join(F.broadcast(mapping), "state", "left").select(
+    mapped = series.join(mapping, "state", "left").select(
         "year", F.coalesce(F.col("region"), F.lit(UNMAPPED)).alias("region"), "total")
     sums = mapped.groupBy("year", "region").agg(F.sum("total").alias("total"))
     names = mapping.select("region").unionByName(mapped.select("region")).distinct()
@@ -296,6 +299,55 @@ def grid_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("district_id", "year", "grid_value", "feed_value"))
 
 
+def state_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry states ranked by how much their yearly total grew from the first year to the last.
+
+    Columns: rank, state, first_total, last_total, change (absolute) and
+    pct_change (relative to the first year, null when that total is 0).
+    Ties go to the state name.
+    """
+    grown = ranking.rank_growth(state_series(spark, data_dir), feed.FIRST_YEAR, feed.LAST_YEAR,
+                                "state", "year", "total")
+    return grown.select("rank", "state", "first_total", "last_total", "change", "pct_change")
+
+
+def district_trend_breaks(spark: SparkSession, data_dir: str, k: float = trend.BREAK_K,
+                          test_size: int = trend.TEST_SIZE) -> DataFrame:
+    """District-years of the last years that leave the district's own earlier straight-line trend.
+
+    Every registry district's series runs over the years it existed, 0 where
+    the feed has no figure.  A line is fitted on the years before the last
+    ``test_size``; a later year breaks the trend when it lies more than k
+    residual standard errors (and more than half an accident) off the line.
+    Districts with fewer than three earlier years are not judged.
+    """
+    reg = registry(spark, data_dir)
+    figures = current(spark, data_dir).select(*feed.KEYS, "value")
+    series = (feed.existing_years(reg).join(figures, feed.KEYS, "left")
+              .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("long"))))
+    breaks = trend.trend_breaks(series, ["district_id"], feed.LAST_YEAR - test_size, k=k)
+    return breaks.select("district_id", "state", "district", "year", "value", "predicted", "residual",
+                         "threshold")
+
+
+def feed_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, how many existing districts have a figure in the grid, the feed, both or neither.
+
+    A grid figure is a numeric cell of a grid row matched to exactly one
+    registry district; a feed figure is a valid report whose count is numeric.
+    Blank and junk cells or counts are no figure.  Years before a district
+    was formed are not counted.
+    """
+    reg = registry(spark, data_dir)
+    raw = grid_jobs.raw_grid(spark, data_dir)
+    matched = match_to_registry(raw.frame, reg).where(F.col("status") == "matched")
+    cells = panel.stack_years(panel.Grid(matched, raw.years), ["district_id"], "cell")
+    grid_keys = cells.where(is_number(F.col("cell")))
+    feed_keys = valid(spark, data_dir).where(is_number(F.col("count_text")))
+    return feed.source_coverage(feed.existing_years(reg), grid_keys, feed_keys).select(
+        "state", "year", "districts", "grid_only", "feed_only", "both", "neither")
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return (see plans.grid).
 
@@ -453,7 +505,8 @@ SELECT g.state, g.district,
 FROM grid g LEFT JOIN hits h ON h.rid = g.rid
 """
 STATE_SERIES_SQL = FEED_CTE + "SELECT state, year, total FROM state_years"
-GRID_FEED_RECONCILIATION_SQL = FEED_CTE + r""",
+# Grid rows matched to exactly one registry district, and their year cells.
+GRID_MATCH_CTE = r"""
 grid_rows AS (SELECT row_number() OVER () AS rid, * FROM accident_grid),
 registry_names AS (
   SELECT district_id, state, unnest(list_distinct(list_concat([district], COALESCE(aliases, [])))) AS name
@@ -480,7 +533,9 @@ matched AS (SELECT h.id AS matched_id, g.* FROM grid_rows g JOIN hits h ON h.rid
 matched_cells AS (
   SELECT rid, matched_id AS district_id, CAST(substr(col, 2) AS INTEGER) AS year, cell
   FROM matched UNPIVOT INCLUDE NULLS (cell FOR col IN (COLUMNS('^y[0-9]{4}$')))
-),
+)
+"""
+GRID_FEED_RECONCILIATION_SQL = FEED_CTE + ",\n" + GRID_MATCH_CTE + r""",
 grid_values AS (
   SELECT rid, district_id, year,
          CASE WHEN regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
@@ -528,3 +583,68 @@ SELECT source, count(*) AS restated, quantile_cont(days, 0.25) AS q1_days,
        quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.75) AS q3_days, max(days) AS max_days
 FROM lags GROUP BY source
 """
+EXISTING_YEARS_CTE = """
+existing AS (
+  SELECT g.district_id, g.state, g.district, CAST(y.range AS INTEGER) AS year
+  FROM district_registry g, range(2003, 2016) y
+  WHERE y.range >= COALESCE(g.created_year, 2003)
+)
+"""
+STATE_GROWTH_RANKING_SQL = FEED_CTE + """,
+ends AS (
+  SELECT state, CAST(COALESCE(SUM(total) FILTER (WHERE year = 2003), 0) AS BIGINT) AS first_total,
+         CAST(COALESCE(SUM(total) FILTER (WHERE year = 2015), 0) AS BIGINT) AS last_total
+  FROM state_years GROUP BY state
+)
+SELECT row_number() OVER (ORDER BY last_total - first_total DESC, state) AS rank, state,
+       first_total, last_total, last_total - first_total AS change,
+       CASE WHEN first_total = 0 THEN NULL
+            ELSE (last_total - first_total) / CAST(first_total AS DOUBLE) * 100 END AS pct_change
+FROM ends
+"""
+DISTRICT_TREND_BREAKS_SQL = FEED_CTE + "," + EXISTING_YEARS_CTE + """,
+dense AS (
+  SELECT e.*, COALESCE(c.value, 0) AS value FROM existing e
+  LEFT JOIN current_counts c ON c.district_id = e.district_id AND c.year = e.year
+),
+fits AS (
+  SELECT district_id, count(*) FILTER (WHERE year <= 2012) AS n,
+         regr_slope(value, year) FILTER (WHERE year <= 2012) AS slope,
+         regr_intercept(value, year) FILTER (WHERE year <= 2012) AS intercept
+  FROM dense GROUP BY district_id
+),
+resid AS (
+  SELECT d.*, f.n, f.intercept + f.slope * d.year AS predicted,
+         d.value - (f.intercept + f.slope * d.year) AS residual
+  FROM dense d JOIN fits f USING (district_id)
+),
+scatter AS (
+  SELECT district_id, SUM(residual * residual) FILTER (WHERE year <= 2012) AS sse
+  FROM resid GROUP BY district_id
+)
+SELECT r.district_id, r.state, r.district, r.year, r.value, r.predicted, r.residual,
+       3.0 * sqrt(s.sse / (r.n - 2)) AS threshold
+FROM resid r JOIN scatter s USING (district_id)
+WHERE r.year > 2012 AND r.n >= 3 AND abs(r.residual) > 3.0 * sqrt(s.sse / (r.n - 2))
+  AND abs(r.residual) > 0.5
+"""
+FEED_GRID_COVERAGE_SQL = FEED_CTE + ",\n" + GRID_MATCH_CTE + "," + EXISTING_YEARS_CTE + r""",
+number_cells AS (
+  SELECT DISTINCT district_id, year FROM matched_cells
+  WHERE regexp_full_match(cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+),
+feed_figures AS (
+  SELECT DISTINCT district_id, year FROM valid
+  WHERE regexp_full_match(count_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+),
+flags AS (
+  SELECT e.state, e.year, g.district_id IS NOT NULL AS g, f.district_id IS NOT NULL AS f
+  FROM existing e
+  LEFT JOIN number_cells g ON g.district_id = e.district_id AND g.year = e.year
+  LEFT JOIN feed_figures f ON f.district_id = e.district_id AND f.year = e.year
+)
+SELECT state, year, count(*) AS districts,
+       count(*) FILTER (WHERE g AND NOT f) AS grid_only, count(*) FILTER (WHERE f AND NOT g) AS feed_only,
+       count(*) FILTER (WHERE g AND f) AS both, count(*) FILTER (WHERE NOT g AND NOT f) AS neither
+FROM flags GROUP BY state, year
+"""

@@ -135,3 +135,24 @@ def test_stream_survives_restart_and_matches_batch(spark, small_dir, odd_dir, sc
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     expected = feed.quarantine(feed_jobs.reports(spark, data_dir), feed_jobs.registry(spark, data_dir))
     assert quarantined.count() == expected.count()
+
+
+def test_source_coverage_counts_existing_years_only(spark):
+    registry = spark.createDataFrame(
+        [(10, "A", "d10", None, [], T(2002, 1, 1)), (11, "A", "d11", 2004, None, T(2004, 1, 1)),
+         (12, "B", "d12", 2001, None, T(2001, 1, 1)), (13, "B", "d13", 2020, None, T(2019, 1, 1))],
+        REGISTRY_SCHEMA)
+    years = feed.existing_years(registry)
+    per = {r["district_id"]: r["n"] for r in years.groupBy("district_id").agg(F.count("*").alias("n")).collect()}
+    assert per == {10: 13, 11: 12, 12: 13}
+    # Repeated keys on either side count once; a key outside a district's years is ignored.
+    grid_keys = spark.createDataFrame([(10, 2005), (10, 2005), (11, 2003), (12, 2005)], ["district_id", "year"])
+    feed_keys = spark.createDataFrame([(10, 2005), (11, 2005), (11, 2005)], ["district_id", "year"])
+    got = {(r["state"], r["year"]): r.asDict() for r in
+           feed.source_coverage(years, grid_keys, feed_keys).collect()}
+    a, b = got[("A", 2005)], got[("B", 2005)]
+    assert (a["districts"], a["both"], a["grid_only"], a["feed_only"], a["neither"]) == (2, 1, 0, 1, 0)
+    assert (b["districts"], b["both"], b["grid_only"], b["feed_only"], b["neither"]) == (1, 0, 1, 0, 0)
+    assert got[("A", 2003)]["districts"] == 1 and got[("A", 2003)]["neither"] == 1
+    assert all(r["districts"] == r["both"] + r["grid_only"] + r["feed_only"] + r["neither"]
+               for r in got.values())

@@ -200,3 +200,16 @@ def test_identical_rows_stay_two_entities(spark):
     long = panel.grid_panel(clean)
     assert long.select("entity_id").distinct().count() == 2
     assert panel.row_totals(clean).count() == 2
+
+
+def test_rank_growth_ties_zero_start_and_missing_end(spark):
+    rows = [("A", 2003, 10), ("A", 2015, 30), ("B", 2003, 0), ("B", 2015, 20),
+            ("C", 2003, 40), ("C", 2015, 20), ("D", 2015, 5), ("E", 2003, 8), ("E", 2009, 99)]
+    frame = spark.createDataFrame(rows, ["state", "year", "total"])
+    got = {r["state"]: r for r in ranking.rank_growth(frame, 2003, 2015, "state", "year", "total").collect()}
+    assert [got[s]["rank"] for s in "ABDEC"] == [1, 2, 3, 4, 5]
+    assert got["A"]["pct_change"] == pytest.approx(200.0)
+    assert got["B"]["pct_change"] is None and got["B"]["change"] == 20
+    assert (got["D"]["first_total"], got["D"]["change"]) == (0, 5)
+    assert (got["E"]["last_total"], got["E"]["change"]) == (0, -8)
+    assert got["C"]["pct_change"] == pytest.approx(-50.0)

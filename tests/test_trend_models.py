@@ -127,3 +127,42 @@ def test_best_model_tie_goes_to_model_order(spark):
     assert [(r["model"], r["r2_test"]) for r in best] == [("polynomial", 0.5)]
     nulls = spark.createDataFrame([("linear", None), ("polynomial", -3.0)], "model string, r2_test double")
     assert evaluation.best_model(nulls).collect()[0]["model"] == "polynomial"
+
+
+def breaks_brute_force(series, train_end, k=trend.BREAK_K, min_train=trend.BREAK_MIN_TRAIN):
+    """The trend-break rule in NumPy: polyfit line, residual standard error with n - 2."""
+    out = {}
+    for key, points in series.items():
+        train = [(x, y) for x, y in points if x <= train_end]
+        if len(train) < min_train:
+            continue
+        xs, ys = np.array(train, dtype=float).T
+        slope, intercept = np.polyfit(xs, ys, 1)
+        s = np.sqrt(np.sum((ys - (intercept + slope * xs)) ** 2) / (len(train) - 2))
+        for x, y in points:
+            r = y - (intercept + slope * x)
+            if x > train_end and abs(r) > k * s and abs(r) > 0.5:
+                out[(key, x)] = r
+    return out
+
+
+def test_trend_breaks_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    series = {
+        "steady": [(y, 100 + 5 * (y - 2003) + int(rng.integers(-3, 4))) for y in YEARS],
+        "jump": [(y, 100 + 5 * (y - 2003) + int(rng.integers(-3, 4)) + (200 if y == 2014 else 0))
+                 for y in YEARS],
+        "exact": [(y, 10 * (y - 2003) + (1 if y == 2015 else 0)) for y in YEARS],
+        "flat": [(y, 7) for y in YEARS],
+        "short": [(y, 50 * (y - 2010)) for y in YEARS if y >= 2011],
+    }
+    rows = [(k, x, y) for k, pts in series.items() for x, y in pts]
+    got = trend.trend_breaks(spark.createDataFrame(rows, ["s", "year", "value"]), ["s"], 2012).collect()
+    want = breaks_brute_force(series, 2012)
+    assert {(r["s"], r["year"]) for r in got} == set(want)
+    for r in got:
+        assert r["residual"] == pytest.approx(want[(r["s"], r["year"])], rel=1e-9, abs=1e-6)
+    # The jump is caught, the exact line's one-accident departure too; the flat and
+    # the two-point series are never judged broken.
+    assert ("jump", 2014) in want and ("exact", 2015) in want
+    assert not any(k in ("flat", "short") for k, _ in want)
