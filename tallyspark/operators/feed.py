@@ -98,18 +98,32 @@ def merge_current(target: DataFrame, incoming_valid: DataFrame) -> DataFrame:
                          F.col("_r.report_id").alias("report_id"))
 
 
-def restatements(valid: DataFrame) -> DataFrame:
-    """District-years with at least two distinct revisions: first vs current figure."""
-    agg = valid.groupBy(*KEYS).agg(F.min(rank_struct(F.col("count_text"))).alias("_first"),
-                                   F.max(rank_struct(F.col("count_text"))).alias("_cur"),
+def figure_history(valid: DataFrame) -> DataFrame:
+    """First and current figure of every reported district-year, and its number of revisions.
+
+    The first report is the lowest by (revision, reported_at, report_id), the
+    current one the highest; ``first_source`` and ``current_source`` are
+    their channels.  One grouped aggregation, combined map-side; copies of a
+    report cannot change it.
+    """
+    ranked = F.struct(F.col("revision"), F.col("reported_at"), F.col("report_id"), F.col("count_text"),
+                      F.col("source"))
+    agg = valid.groupBy(*KEYS).agg(F.min(ranked).alias("_first"), F.max(ranked).alias("_cur"),
                                    F.count_distinct("revision").alias("revisions"))
     micros = F.expr("timestampdiff(MICROSECOND, _first.reported_at, _cur.reported_at)")
     first_v = parse_count(F.col("_first.count_text"))
     cur_v = parse_count(F.col("_cur.count_text"))
-    return (agg.where(F.col("revisions") >= 2)
-            .select(*KEYS, first_v.alias("first_value"), cur_v.alias("current_value"),
-                    (cur_v - first_v).alias("change"), "revisions",
-                    F.floor(micros / 86400000000.0).cast("long").alias("days")))
+    return agg.select(*KEYS, first_v.alias("first_value"), cur_v.alias("current_value"),
+                      (cur_v - first_v).alias("change"), "revisions",
+                      F.floor(micros / 86400000000.0).cast("long").alias("days"),
+                      F.col("_first.source").alias("first_source"),
+                      F.col("_cur.source").alias("current_source"))
+
+
+def restatements(valid: DataFrame) -> DataFrame:
+    """District-years with at least two distinct revisions: first vs current figure."""
+    return (figure_history(valid).where(F.col("revisions") >= 2)
+            .select(*KEYS, "first_value", "current_value", "change", "revisions", "days"))
 
 
 def restatement_lags(valid: DataFrame) -> DataFrame:

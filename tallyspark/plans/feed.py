@@ -348,6 +348,48 @@ def feed_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "state", "year", "districts", "grid_only", "feed_only", "both", "neither")
 
 
+def state_restatement_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registry state and year: how many reported district-years were restated, and by how much.
+
+    Columns: state, year, reported (district-years with a valid report),
+    restated (those with two or more distinct revisions), restated_pct (null
+    when nothing was reported), mean_change and mean_abs_change of the
+    restated figures (current minus first; null when none was restated).
+    """
+    history = feed.figure_history(valid(spark, data_dir))
+    states = registry(spark, data_dir).select("district_id", "state")
+    restated = F.col("revisions") >= 2
+    return (history.join(states, "district_id").groupBy("state", "year")
+            .agg(F.count(F.lit(1)).alias("reported"), F.count_if(restated).alias("restated"),
+                 F.avg(F.when(restated, F.col("change"))).alias("mean_change"),
+                 F.avg(F.when(restated, F.abs(F.col("change")))).alias("mean_abs_change"))
+            .select("state", "year", "reported", "restated",
+                    F.try_multiply(F.try_divide(F.col("restated").cast("double"),
+                                                F.col("reported").cast("double")),
+                                   F.lit(100.0)).alias("restated_pct"),
+                    "mean_change", "mean_abs_change"))
+
+
+def source_revision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel of the first figure: how often that figure stood, and how far restatements moved it.
+
+    Columns: source, first_figures (district-years whose first figure came
+    through the channel), unrestated (one revision only), unrestated_pct,
+    mean_abs_change (mean of |current - first| over the restated ones, null
+    when none was).
+    """
+    history = feed.figure_history(valid(spark, data_dir))
+    restated = F.col("revisions") >= 2
+    return (history.groupBy(F.col("first_source").alias("source"))
+            .agg(F.count(F.lit(1)).alias("first_figures"), F.count_if(~restated).alias("unrestated"),
+                 F.avg(F.when(restated, F.abs(F.col("change")))).alias("mean_abs_change"))
+            .select("source", "first_figures", "unrestated",
+                    F.try_multiply(F.try_divide(F.col("unrestated").cast("double"),
+                                                F.col("first_figures").cast("double")),
+                                   F.lit(100.0)).alias("unrestated_pct"),
+                    "mean_abs_change"))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return (see plans.grid).
 
@@ -648,3 +690,37 @@ SELECT state, year, count(*) AS districts,
        count(*) FILTER (WHERE g AND f) AS both, count(*) FILTER (WHERE NOT g AND NOT f) AS neither
 FROM flags GROUP BY state, year
 """
+HISTORY_CTE = r"""
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id, year
+                               ORDER BY revision ASC, reported_at ASC, report_id ASC) AS fn
+  FROM valid
+),
+history AS (
+  SELECT c.district_id, c.year, c.value AS current_value,
+         CASE WHEN regexp_full_match(f.count_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN COALESCE(TRY_CAST(round_even(TRY_CAST(regexp_replace(f.count_text, '^\s+|\s+$', '', 'g')
+                                                           AS DOUBLE), 0) AS BIGINT), 0)
+              ELSE 0 END AS first_value,
+         f.source AS first_source, r.revisions
+  FROM current_counts c
+  JOIN firsts f ON f.district_id = c.district_id AND f.year = c.year AND f.fn = 1
+  JOIN (SELECT district_id, year, count(DISTINCT revision) AS revisions FROM valid GROUP BY district_id, year) r
+    ON r.district_id = c.district_id AND r.year = c.year
+)
+"""
+STATE_RESTATEMENT_SHARE_SQL = FEED_CTE + "," + HISTORY_CTE + """
+SELECT g.state, h.year, count(*) AS reported, count(*) FILTER (WHERE h.revisions >= 2) AS restated,
+       count(*) FILTER (WHERE h.revisions >= 2) / CAST(count(*) AS DOUBLE) * 100 AS restated_pct,
+       avg(h.current_value - h.first_value) FILTER (WHERE h.revisions >= 2) AS mean_change,
+       avg(abs(h.current_value - h.first_value)) FILTER (WHERE h.revisions >= 2) AS mean_abs_change
+FROM history h JOIN district_registry g ON g.district_id = h.district_id
+GROUP BY g.state, h.year
+"""
+SOURCE_REVISION_ACCURACY_SQL = FEED_CTE + "," + HISTORY_CTE + """
+SELECT first_source AS source, count(*) AS first_figures,
+       count(*) FILTER (WHERE revisions = 1) AS unrestated,
+       count(*) FILTER (WHERE revisions = 1) / CAST(count(*) AS DOUBLE) * 100 AS unrestated_pct,
+       avg(abs(current_value - first_value)) FILTER (WHERE revisions >= 2) AS mean_abs_change
+FROM history GROUP BY first_source
+"""

@@ -156,3 +156,16 @@ def test_source_coverage_counts_existing_years_only(spark):
     assert got[("A", 2003)]["districts"] == 1 and got[("A", 2003)]["neither"] == 1
     assert all(r["districts"] == r["both"] + r["grid_only"] + r["feed_only"] + r["neither"]
                for r in got.values())
+
+
+def test_figure_history_first_and_current(spark):
+    valid = feed.valid_reports(report_rows(spark), registry_rows(spark))
+    got = {(r["district_id"], r["year"]): r for r in feed.figure_history(valid).collect()}
+    assert set(got) == {(10, 2005), (11, 2005), (11, 2006)}
+    a = got[(10, 2005)]
+    # The top revision is current even though it carries the earliest arrival time.
+    assert (a["first_value"], a["current_value"], a["change"], a["revisions"]) == (12, 15, 3, 3)
+    assert (a["first_source"], a["current_source"]) == ("state_portal", "court_registry")
+    assert a["days"] < 0
+    assert (got[(11, 2005)]["revisions"], got[(11, 2005)]["change"]) == (1, 0)
+    assert got[(11, 2006)]["change"] == -1
