@@ -390,6 +390,23 @@ def source_revision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                     "mean_abs_change"))
 
 
+def state_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registry state and year, how many current figures each channel delivered, and its share.
+
+    Columns: state, year, source, figures, pct (of the state-year's current
+    figures).  The share's window sees the few channel rows of one
+    state-year, after the aggregation.
+    """
+    history = feed.figure_history(valid(spark, data_dir))
+    states = registry(spark, data_dir).select("district_id", "state")
+    counts = (history.join(states, "district_id")
+              .groupBy("state", "year", F.col("current_source").alias("source"))
+              .agg(F.count(F.lit(1)).alias("figures")))
+    whole = F.sum("figures").over(Window.partitionBy("state", "year"))
+    return counts.withColumn("pct", F.try_multiply(
+        F.try_divide(F.col("figures").cast("double"), whole.cast("double")), F.lit(100.0)))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return (see plans.grid).
 
@@ -724,3 +741,13 @@ SELECT first_source AS source, count(*) AS first_figures,
        avg(abs(current_value - first_value)) FILTER (WHERE revisions >= 2) AS mean_abs_change
 FROM history GROUP BY first_source
 """
+STATE_SOURCE_MIX_SQL = FEED_CTE + """,
+counted AS (
+  SELECT g.state, r.year, r.source, count(*) AS figures
+  FROM ranked r JOIN district_registry g ON g.district_id = r.district_id
+  WHERE r.rn = 1 GROUP BY g.state, r.year, r.source
+)
+SELECT state, year, source, figures,
+       figures / CAST(SUM(figures) OVER (PARTITION BY state, year) AS DOUBLE) * 100 AS pct
+FROM counted
+"""
