@@ -18,6 +18,7 @@ import pytest
 
 from oracle import duck
 from tallyspark.plans import feed, grid, national, report
+from tallyspark.sources.documents import read_documents, write_documents
 
 
 @pytest.fixture(scope="module")
@@ -206,3 +207,17 @@ def test_display_tables(spark, small_dir):
     findings = report.insights(spark, small_dir).collect()
     assert [f["position"] for f in findings] == [1, 2, 3, 4, 5, 6]
     assert all(f["finding"] for f in findings)
+
+
+def test_report_documents_round_trip(spark, small_dir, scratch_dir):
+    per_state = report.state_reports(spark, small_dir).checkpoint()
+    write_documents(per_state, f"{scratch_dir}/states", key=["state"])
+    back = read_documents(spark, f"{scratch_dir}/states")
+    assert sorted(back.columns) == ["report", "state"]
+    assert sorted(map(tuple, back.select("state", "report").collect())) == \
+        sorted(map(tuple, per_state.select("state", "report").collect()))
+
+    whole = report.dashboard_report(spark, small_dir).checkpoint()
+    write_documents(whole, f"{scratch_dir}/dashboard")
+    again = read_documents(spark, f"{scratch_dir}/dashboard").collect()
+    assert [r["report"] for r in again] == [r["report"] for r in whole.collect()]
