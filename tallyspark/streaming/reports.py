@@ -18,11 +18,12 @@ Design:
   it touches, not to the table.
 * Sinks are written with ``foreachBatch`` into folders named by the batch
   id, overwriting on replay, so a micro-batch re-run after a failure never
-  double counts.  Offsets and operator state live in the checkpoint folder;
+  double counts.  Year totals are the previous batch's totals plus this
+  batch's deltas, so a batch's work does not grow with the stream's age.  Offsets and operator state live in the checkpoint folder;
   a restarted query resumes where it stopped.
 * The current-count table is a change log: the latest batch's row per key
-  wins.  The year-totals table is rewritten whole after each batch from the
-  summed deltas; it has one row per year, whatever the size of the feed.
+  wins.  The year-totals table is written whole after each batch; it has
+  one row per year, whatever the size of the feed.
 * Invalid rows stream to a quarantine table (append, exactly once through the
   file sink's log), one row per report_id.
 * Nothing waits for a watermark: restatements years late still replace their
@@ -34,6 +35,7 @@ Design:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,11 +104,28 @@ def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST
 
 
 class _ChangeSink:
-    """foreachBatch sink: the changed rows of a batch, then the complete year totals."""
+    """foreachBatch sink: the changed rows of a batch, then the complete year totals.
+
+    The year totals of batch n are those of batch n - 1 plus the deltas of
+    batch n, so a batch reads one small snapshot whatever the age of the
+    stream.  Every executed batch id reaches the sink in order, and batch
+    n - 1's snapshot is written before its commit, so the predecessor exists
+    for every n > 0; a replayed batch reads the same predecessor and the
+    same deltas and rewrites the same snapshot.  Only when no predecessor is
+    found (the first batch) are the totals summed from all delta folders.
+    """
 
     def __init__(self, out: str):
         self.out = out
 
+    def _previous_totals(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        try:
+            return spark.read.parquet(f"{self.out}/year_totals/batch={batch_id - 1}")
+        except AnalysisException:
+            return None
+
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
         changes = changes.persist()
@@ -115,7 +134,14 @@ class _ChangeSink:
         (changes.groupBy("year").agg(F.sum("delta_value").alias("delta_value"),
                                      F.sum("delta_districts").alias("delta_districts"))
          .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/year_deltas/batch={batch_id}"))
-        deltas = spark.read.parquet(f"{self.out}/year_deltas").where(F.col("batch") <= batch_id)
+        previous = self._previous_totals(spark, batch_id)
+        if previous is None:
+            deltas = (spark.read.parquet(f"{self.out}/year_deltas").where(F.col("batch") <= batch_id)
+                      .select("year", "delta_value", "delta_districts"))
+        else:
+            own = spark.read.parquet(f"{self.out}/year_deltas/batch={batch_id}")
+            deltas = previous.select("year", F.col("total").alias("delta_value"),
+                                     F.col("districts").alias("delta_districts")).unionByName(own)
         totals = deltas.groupBy("year").agg(F.sum("delta_value").cast("long").alias("total"),
                                             F.sum("delta_districts").cast("long").alias("districts"))
         totals.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/year_totals/batch={batch_id}")

@@ -132,6 +132,15 @@ def test_stream_survives_restart_and_matches_batch(spark, small_dir, odd_dir, sc
     assert ok, msg
     ok, msg = same_rows(streaming.read_year_totals(spark, out), STREAM_YEAR_TOTALS_SQL, data_dir)
     assert ok, msg
+    # Every batch's snapshot, built from its predecessor, equals all deltas summed up to it.
+    snaps = {(r["batch"], r["year"]): (r["total"], r["districts"])
+             for r in spark.read.parquet(os.path.join(out, "year_totals")).collect()}
+    deltas = spark.read.parquet(os.path.join(out, "year_deltas")).collect()
+    assert len({b for b, _ in snaps}) == 5
+    for (b, year), got in snaps.items():
+        want = (sum(d["delta_value"] for d in deltas if d["batch"] <= b and d["year"] == year),
+                sum(d["delta_districts"] for d in deltas if d["batch"] <= b and d["year"] == year))
+        assert got == want, (b, year)
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     expected = feed.quarantine(feed_jobs.reports(spark, data_dir), feed_jobs.registry(spark, data_dir))
     assert quarantined.count() == expected.count()
