@@ -278,3 +278,22 @@ def trend_breaks(series: DataFrame, by: Sequence[str], train_end: int, period: s
     return (scored.where((F.col(period) > train_end) & (F.col("_n") >= min_train)
                          & (size > F.col("threshold")) & (size > 0.5))
             .drop("_n", "_slope", "_intercept"))
+
+
+def linear_fit_in_place(split_series: DataFrame, by: Sequence[str], period: str = "year",
+                        value: str = "total") -> DataFrame:
+    """Each observed row with the prediction of its series' line, fitted on the 'train' rows.
+
+    The same least-squares line as ``fit_linear`` (null with fewer than two
+    training periods), computed as window aggregates over one partition per
+    series: for tables with very many short series (every district) the
+    split, the fit and the predictions share a single shuffle by the series
+    key, and a later aggregation by that key needs none.
+    """
+    w = Window.partitionBy(*by)
+    x = F.col(period).cast("double")
+    train = F.col("split") == "train"
+    tx, ty = F.when(train, x), F.when(train, F.col(value).cast("double"))
+    ok = F.var_pop(tx).over(w) > 0
+    prediction = F.regr_intercept(ty, tx).over(w) + F.regr_slope(ty, tx).over(w) * x
+    return split_series.withColumn("prediction", F.when(ok, prediction))

@@ -407,6 +407,27 @@ def state_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("figures").cast("double"), whole.cast("double")), F.lit(100.0)))
 
 
+def district_line_scores(spark: SparkSession, data_dir: str, test_size: int = trend.TEST_SIZE) -> DataFrame:
+    """Fit and holdout scores of a straight line for every registry district's own series.
+
+    Each district's series runs over the years it existed, 0 where the feed
+    has no figure; its last ``test_size`` years are the test set.  Columns:
+    district_id, state, district, r2_train, r2_test, r2, rmse, mae (as in
+    ``state_model_scores``, unrounded; null where a set is too small).
+    Split, fit, predictions and scores share one shuffle by district.
+    """
+    reg = registry(spark, data_dir)
+    figures = current(spark, data_dir).select(*feed.KEYS, "value")
+    series = (feed.existing_years(reg).join(figures, feed.KEYS, "left")
+              .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("long"))))
+    keys = ["district_id", "state", "district"]
+    split = trend.holdout_split(series, ["district_id"], "year", test_size)
+    fitted = trend.linear_fit_in_place(split, ["district_id"], "year", "value")
+    preds = fitted.select(*keys, F.lit("linear").alias("model"), "year",
+                          F.col("value").alias("actual"), "prediction", "split")
+    return evaluation.model_scores(preds, keys).select(*keys, "r2_train", "r2_test", "r2", "rmse", "mae")
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return (see plans.grid).
 
@@ -751,3 +772,48 @@ SELECT state, year, source, figures,
        figures / CAST(SUM(figures) OVER (PARTITION BY state, year) AS DOUBLE) * 100 AS pct
 FROM counted
 """
+DISTRICT_LINE_SCORES_SQL = FEED_CTE + "," + EXISTING_YEARS_CTE + """,
+dense AS (
+  SELECT e.*, COALESCE(c.value, 0) AS value,
+         CASE WHEN row_number() OVER (PARTITION BY e.district_id ORDER BY e.year DESC) <= 3
+              THEN 'test' ELSE 'train' END AS split
+  FROM existing e LEFT JOIN current_counts c ON c.district_id = e.district_id AND c.year = e.year
+),
+fits AS (
+  SELECT district_id,
+         CASE WHEN var_pop(year) FILTER (WHERE split = 'train') > 0
+              THEN regr_slope(value, year) FILTER (WHERE split = 'train') END AS slope,
+         regr_intercept(value, year) FILTER (WHERE split = 'train') AS intercept
+  FROM dense GROUP BY district_id
+),
+errs AS (
+  SELECT d.district_id, d.state, d.district, d.split, CAST(d.value AS DOUBLE) AS actual,
+         f.intercept + f.slope * d.year AS pred
+  FROM dense d JOIN fits f USING (district_id)
+),
+sets AS (
+  SELECT district_id, state, district, s.name AS set_name,
+         count(*) FILTER (WHERE s.name = 'all' OR split = s.name) AS n,
+         count(*) FILTER (WHERE (s.name = 'all' OR split = s.name) AND pred IS NULL) AS missing,
+         sum((actual - pred) * (actual - pred)) FILTER (WHERE s.name = 'all' OR split = s.name) AS sse,
+         var_pop(actual) FILTER (WHERE s.name = 'all' OR split = s.name)
+           * count(*) FILTER (WHERE s.name = 'all' OR split = s.name) AS sst,
+         sqrt(avg((actual - pred) * (actual - pred)) FILTER (WHERE split = 'test')) AS rmse,
+         avg(abs(actual - pred)) FILTER (WHERE split = 'test') AS mae
+  FROM errs, (VALUES ('train'), ('test'), ('all')) s(name)
+  GROUP BY district_id, state, district, s.name
+),
+r2 AS (
+  SELECT *, CASE WHEN n < 2 OR missing > 0 THEN NULL
+                 WHEN sst = 0 THEN CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END
+                 ELSE 1.0 - sse / sst END AS r2
+  FROM sets
+)
+SELECT district_id, state, district,
+       max(r2) FILTER (WHERE set_name = 'train') AS r2_train,
+       max(r2) FILTER (WHERE set_name = 'test') AS r2_test,
+       max(r2) FILTER (WHERE set_name = 'all') AS r2,
+       max(CASE WHEN set_name = 'test' AND n > 0 AND missing = 0 THEN rmse END) AS rmse,
+       max(CASE WHEN set_name = 'test' AND n > 0 AND missing = 0 THEN mae END) AS mae
+FROM r2 GROUP BY district_id, state, district
+"""

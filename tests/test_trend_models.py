@@ -166,3 +166,18 @@ def test_trend_breaks_match_brute_force(spark):
     # the two-point series are never judged broken.
     assert ("jump", 2014) in want and ("exact", 2015) in want
     assert not any(k in ("flat", "short") for k, _ in want)
+
+
+def test_line_fit_in_place_equals_grouped_fit(spark):
+    """The window form of the line gives the grouped fit's predictions, series by series."""
+    a = [v * 0.5 + 7000 * (i % 3) for i, v in enumerate(VALUES)]
+    rows = [("a", y, int(v)) for y, v in zip(YEARS, a)] + [("b", y, int(v)) for y, v in zip(YEARS, VALUES)]
+    rows += [("c", 2014, 5), ("c", 2015, 9)]  # two points, both held out: no fit
+    split = trend.holdout_split(spark.createDataFrame(rows, ["s", "year", "total"]), ["s"])
+    got = {(r["s"], r["year"]): r["prediction"] for r in trend.linear_fit_in_place(split, ["s"]).collect()}
+    fits = {r["s"]: r for r in trend.fit_linear(split.where(F.col("split") == "train"), ["s"]).collect()}
+    for (s, year), pred in got.items():
+        if s == "c":
+            assert pred is None
+        else:
+            assert pred == pytest.approx(fits[s]["intercept"] + fits[s]["slope"] * year, rel=1e-12)
