@@ -19,11 +19,33 @@ from pyspark.sql import DataFrame, SparkSession
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Target size of one task's input, for file splits and for the partitions
+# adaptive execution coalesces shuffles into.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffled_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Shuffle partitions for a job that shuffles about ``shuffled_bytes``.
+
+    One partition per ``partition_bytes``, at least 200.  Adaptive execution
+    then merges the small ones, so erring high costs little while erring low
+    makes tasks spill.  For example, a job shuffling 20 TB gets 163,840.
+    """
+    return max(200, -(-shuffled_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "tallyspark",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  partition_bytes: int = PARTITION_BYTES) -> SparkSession:
     """A session with adaptive execution and skew-join splitting on, the web UI off
-    and streaming state in RocksDB."""
+    and streaming state in RocksDB.
+
+    File splits and coalesced shuffle partitions aim at ``partition_bytes``
+    per task.  ``shuffle_partitions`` is the number a shuffle starts with
+    before adaptive execution merges small partitions; size it with
+    ``shuffle_partitions_for`` from the data a job shuffles.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +53,8 @@ def build_session(master: str | None = None, app_name: str = "tallyspark",
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,

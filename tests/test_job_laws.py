@@ -18,6 +18,7 @@ import pytest
 
 from oracle import duck
 from tallyspark.plans import feed, grid, national, report
+from tallyspark.session import PARTITION_BYTES, shuffle_partitions_for
 from tallyspark.sources.documents import read_documents, write_documents
 
 
@@ -221,3 +222,10 @@ def test_report_documents_round_trip(spark, small_dir, scratch_dir):
     write_documents(whole, f"{scratch_dir}/dashboard")
     again = read_documents(spark, f"{scratch_dir}/dashboard").collect()
     assert [r["report"] for r in again] == [r["report"] for r in whole.collect()]
+
+
+def test_shuffle_partitions_follow_the_shuffled_bytes():
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(PARTITION_BYTES * 1000) == 1000
+    assert shuffle_partitions_for(PARTITION_BYTES * 1000 + 1) == 1001
+    assert shuffle_partitions_for(20 * 2**40) == 163840
