@@ -248,8 +248,8 @@ def trend_breaks(series: DataFrame, by: Sequence[str], train_end: int, period: s
                  value: str = "value", k: float = BREAK_K, min_train: int = BREAK_MIN_TRAIN) -> DataFrame:
     """Later periods of each series that leave the series' own straight-line trend.
 
-    The line is fitted per series on its periods up to ``train_end``.  Its scatter is the residual standard error
-    s = sqrt(SSE / (n - 2)).  A period after ``train_end`` breaks the trend
+    The line is fitted per series on its periods up to ``train_end``.  Its
+    scatter is the residual standard error s = sqrt(SSE / (n - 2)).  A period after ``train_end`` breaks the trend
     when its residual exceeds k * s in size and exceeds one half (the values
     are whole counts, so a smaller departure is rounding noise, and a series
     that lies exactly on its line is judged by whole departures alone).  Series with fewer

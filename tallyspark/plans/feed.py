@@ -311,6 +311,16 @@ def state_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.select("rank", "state", "first_total", "last_total", "change", "pct_change")
 
 
+def existing_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry district over the years it existed, 0 where the feed has no figure.
+
+    (district_id, state, district, year, value).
+    """
+    figures = current(spark, data_dir).select(*feed.KEYS, "value")
+    return (feed.existing_years(registry(spark, data_dir)).join(figures, feed.KEYS, "left")
+            .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("long"))))
+
+
 def district_trend_breaks(spark: SparkSession, data_dir: str, k: float = trend.BREAK_K,
                           test_size: int = trend.TEST_SIZE) -> DataFrame:
     """District-years of the last years that leave the district's own earlier straight-line trend.
@@ -321,10 +331,7 @@ def district_trend_breaks(spark: SparkSession, data_dir: str, k: float = trend.B
     residual standard errors (and more than half an accident) off the line.
     Districts with fewer than three earlier years are not judged.
     """
-    reg = registry(spark, data_dir)
-    figures = current(spark, data_dir).select(*feed.KEYS, "value")
-    series = (feed.existing_years(reg).join(figures, feed.KEYS, "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("long"))))
+    series = existing_series(spark, data_dir)
     breaks = trend.trend_breaks(series, ["district_id"], feed.LAST_YEAR - test_size, k=k)
     return breaks.select("district_id", "state", "district", "year", "value", "predicted", "residual",
                          "threshold")
@@ -416,10 +423,7 @@ def district_line_scores(spark: SparkSession, data_dir: str, test_size: int = tr
     ``state_model_scores``, unrounded; null where a set is too small).
     Split, fit, predictions and scores share one shuffle by district.
     """
-    reg = registry(spark, data_dir)
-    figures = current(spark, data_dir).select(*feed.KEYS, "value")
-    series = (feed.existing_years(reg).join(figures, feed.KEYS, "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("long"))))
+    series = existing_series(spark, data_dir)
     keys = ["district_id", "state", "district"]
     split = trend.holdout_split(series, ["district_id"], "year", test_size)
     fitted = trend.linear_fit_in_place(split, ["district_id"], "year", "value")
@@ -428,6 +432,38 @@ def district_line_scores(spark: SparkSession, data_dir: str, test_size: int = tr
     return evaluation.model_scores(preds, keys).select(*keys, "r2_train", "r2_test", "r2", "rmse", "mae")
 
 
+def district_peak_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registry district's peak year and value over the years it existed (the earlier year on a tie).
+
+    Columns: district_id, state, district, peak_year, peak_value.  One
+    grouped aggregation by district.
+    """
+    peaks = summaries.peak_period(existing_series(spark, data_dir), ["district_id", "state", "district"],
+                                  "year", "value")
+    return peaks.select("district_id", "state", "district", "peak_year", F.col("peak").alias("peak_value"))
+
+
+def peak_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many registry districts have their peak in each year: year, districts."""
+    return (district_peak_years(spark, data_dir).groupBy(F.col("peak_year").alias("year"))
+            .agg(F.count(F.lit(1)).alias("districts")))
+
+
+def region_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line and cubic forecasts of every mapped region's yearly feed series, ten years ahead.
+
+    The same split and models as the national and per-state forecasts: fitted
+    on all years but the last three, never refitted.  Columns: region, year,
+    linear, polynomial.
+    """
+    series = (region_year_rollup(spark, data_dir).where(F.col("level") == "region")
+              .select(F.col("name").alias("region"), "year", "total"))
+    models = ("linear", "polynomial")
+    preds = trend.model_predictions(trend.holdout_split(series, ["region"]), ["region"], models=models)
+    table = trend.forecast_table(preds, ["region"], models=models)
+    return table.select("region", "year", F.col("linear").cast("long"), F.col("polynomial").cast("long"))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the jobs above return (see plans.grid).
 
@@ -817,3 +853,14 @@ SELECT district_id, state, district,
        max(CASE WHEN set_name = 'test' AND n > 0 AND missing = 0 THEN mae END) AS mae
 FROM r2 GROUP BY district_id, state, district
 """
+DISTRICT_PEAK_YEARS_SQL = FEED_CTE + "," + EXISTING_YEARS_CTE + """,
+dense AS (
+  SELECT e.*, COALESCE(c.value, 0) AS value FROM existing e
+  LEFT JOIN current_counts c ON c.district_id = e.district_id AND c.year = e.year
+),
+ranked_years AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id ORDER BY value DESC, year ASC) AS pk FROM dense
+)
+SELECT district_id, state, district, year AS peak_year, value AS peak_value FROM ranked_years WHERE pk = 1
+"""
+PEAK_YEAR_COUNTS_SQL = "SELECT peak_year AS year, count(*) AS districts FROM (" + DISTRICT_PEAK_YEARS_SQL + ") GROUP BY peak_year"

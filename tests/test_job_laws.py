@@ -229,3 +229,20 @@ def test_shuffle_partitions_follow_the_shuffled_bytes():
     assert shuffle_partitions_for(PARTITION_BYTES * 1000) == 1000
     assert shuffle_partitions_for(PARTITION_BYTES * 1000 + 1) == 1001
     assert shuffle_partitions_for(20 * 2**40) == 163840
+
+
+def test_region_forecasts_by_numpy(spark, small_dir):
+    frame = duck(feed.REGION_YEAR_ROLLUP_SQL, small_dir)
+    frame = frame[frame["level"] == "region"].sort_values(["name", "year"])
+    years = np.arange(2003, 2016, dtype=float)
+    tx = years[:10]
+    fc = {(r["region"], r["year"]): r for r in feed.region_forecasts(spark, small_dir).collect()}
+    regions = sorted(frame["name"].unique())
+    assert sorted({k[0] for k in fc}) == regions and len(fc) == 10 * len(regions)
+    for region, g in frame.groupby("name"):
+        y = g["total"].to_numpy(float)
+        line = np.polyfit(tx, y[:10], 1)
+        cubic = np.polyfit(tx - tx.mean(), y[:10], 3)
+        for yr in range(2016, 2026):
+            assert abs(fc[(region, yr)]["linear"] - forecast_count(np.polyval(line, yr))) <= 1
+            assert abs(fc[(region, yr)]["polynomial"] - forecast_count(np.polyval(cubic, yr - tx.mean()))) <= 1
