@@ -53,6 +53,24 @@ def valid_reports(reports: DataFrame, registry: DataFrame, first_year: int = FIR
             .join(ids, "district_id", "left_semi"))
 
 
+def in_span(reports: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """Rows with a district and a year in the span; the district is not yet checked.
+
+    For aggregations keyed by district: aggregate these rows first, then keep
+    the registered districts with ``keep_known``.  The result equals
+    aggregating ``valid_reports``, because validity depends only on the key,
+    but every row is combined map-side before any shuffle, and the registry
+    check meets one row per key.  A district holding a large share of the
+    feed then never sends its raw rows through a join to a single task.
+    """
+    return reports.where(F.col("district_id").isNotNull() & F.col("year").between(first_year, last_year))
+
+
+def keep_known(frame: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rows whose district_id is in the registry."""
+    return frame.join(registry.select("district_id"), "district_id", "left_semi")
+
+
 def quarantine(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
                last_year: int = LAST_YEAR) -> DataFrame:
     """Invalid reports, one row per report_id, with the reason."""
@@ -143,16 +161,20 @@ def restatement_lags(valid: DataFrame) -> DataFrame:
                     F.floor(micros / 86400000000.0).cast("long").alias("days")))
 
 
-def first_report_timeliness(valid: DataFrame) -> DataFrame:
+def first_report_timeliness(valid: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Per source and year: first figures, how many provisional and how many late.
 
     Provisional: arrived before 1 January of the following year.  Late:
     arrived on or after 1 January two years after the year.  Each report
     counts once: copies are folded by a grouping on report_id, pre-aggregated
-    in every task.
+    in every task.  With ``registry``, ``valid`` may be ``in_span`` rows: the
+    registry check then runs on the folded reports.
     """
     firsts = (valid.where(F.col("revision") == 1)
-              .groupBy("source", "year", "report_id").agg(F.min("reported_at").alias("reported_at")))
+              .groupBy("source", "year", "report_id", "district_id")
+              .agg(F.min("reported_at").alias("reported_at")))
+    if registry is not None:
+        firsts = keep_known(firsts, registry)
     year = F.col("year")
     next_jan = F.make_timestamp_ntz(year + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     late_jan = F.make_timestamp_ntz(year + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))

@@ -40,8 +40,13 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.valid_reports(reports(spark, data_dir), registry(spark, data_dir))
 
 
+def per_known_key(spark: SparkSession, data_dir: str, aggregate) -> DataFrame:
+    """``aggregate`` (keyed by district and year) of the valid reports, aggregated before the registry check."""
+    return feed.keep_known(aggregate(feed.in_span(reports(spark, data_dir))), registry(spark, data_dir))
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.current_counts(valid(spark, data_dir))
+    return per_known_key(spark, data_dir, feed.current_counts)
 
 
 # ------------------------------------------------------- feed maintenance
@@ -56,7 +61,7 @@ def report_current_counts(spark: SparkSession, data_dir: str, out: str | None =
     """
     out = out or fresh_location(spark, "current_counts")
     rep, reg = reports(spark, data_dir), registry(spark, data_dir)
-    counts = feed.current_counts(feed.valid_reports(rep, reg))
+    counts = feed.keep_known(feed.current_counts(feed.in_span(rep)), reg)
     (counts.sortWithinPartitions("year", "district_id")
      .write.mode("errorifexists").partitionBy("year").parquet(f"{out}/current"))
     feed.quarantine(rep, reg).write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -75,12 +80,13 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.first_report_timeliness(valid(spark, data_dir)).select(
+    rows = feed.in_span(reports(spark, data_dir))
+    return feed.first_report_timeliness(rows, registry(spark, data_dir)).select(
         "source", "year", "first_reports", "provisional", "late")
 
 
 def late_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.restatements(valid(spark, data_dir))
+    return per_known_key(spark, data_dir, feed.restatements)
 
 
 def revision_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MERGE_CUTOFF,
@@ -94,9 +100,9 @@ def revision_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MER
     rep, reg = reports(spark, data_dir), registry(spark, data_dir)
     early = rep.where(F.col("reported_at") < F.lit(cutoff))
     batch = rep.where(F.col("reported_at") >= F.lit(cutoff))
-    target = feed.current_counts(feed.valid_reports(early, reg)).drop("reports")
+    target = feed.keep_known(feed.current_counts(feed.in_span(early)), reg).drop("reports")
     target.write.mode("errorifexists").parquet(f"{out}/v0")
-    merged = feed.merge_current(spark.read.parquet(f"{out}/v0"), feed.valid_reports(batch, reg))
+    merged = feed.keep_known(feed.merge_current(spark.read.parquet(f"{out}/v0"), feed.in_span(batch)), reg)
     merged.write.mode("errorifexists").parquet(f"{out}/v1")
     feed.quarantine(batch, reg).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/v1").select(
@@ -256,7 +262,7 @@ def restatement_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     current one; per channel: how many, exact quartiles and median of the
     days (interpolated), and the longest.
     """
-    lags = feed.restatement_lags(valid(spark, data_dir))
+    lags = per_known_key(spark, data_dir, feed.restatement_lags)
     qs = F.percentile(F.col("days"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (lags.groupBy("source")
             .agg(F.count(F.lit(1)).alias("restated"), qs.alias("_q"), F.max("days").alias("max_days"))
@@ -350,7 +356,8 @@ def feed_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = match_to_registry(raw.frame, reg).where(F.col("status") == "matched")
     cells = panel.stack_years(panel.Grid(matched, raw.years), ["district_id"], "cell")
     grid_keys = cells.where(is_number(F.col("cell")))
-    feed_keys = valid(spark, data_dir).where(is_number(F.col("count_text")))
+    # The left join from the registry's district-years drops unknown districts.
+    feed_keys = feed.in_span(reports(spark, data_dir)).where(is_number(F.col("count_text")))
     return feed.source_coverage(feed.existing_years(reg), grid_keys, feed_keys).select(
         "state", "year", "districts", "grid_only", "feed_only", "both", "neither")
 
@@ -363,7 +370,7 @@ def state_restatement_share(spark: SparkSession, data_dir: str) -> DataFrame:
     when nothing was reported), mean_change and mean_abs_change of the
     restated figures (current minus first; null when none was restated).
     """
-    history = feed.figure_history(valid(spark, data_dir))
+    history = per_known_key(spark, data_dir, feed.figure_history)
     states = registry(spark, data_dir).select("district_id", "state")
     restated = F.col("revisions") >= 2
     return (history.join(states, "district_id").groupBy("state", "year")
@@ -385,7 +392,7 @@ def source_revision_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     mean_abs_change (mean of |current - first| over the restated ones, null
     when none was).
     """
-    history = feed.figure_history(valid(spark, data_dir))
+    history = per_known_key(spark, data_dir, feed.figure_history)
     restated = F.col("revisions") >= 2
     return (history.groupBy(F.col("first_source").alias("source"))
             .agg(F.count(F.lit(1)).alias("first_figures"), F.count_if(~restated).alias("unrestated"),
@@ -404,7 +411,7 @@ def state_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     figures).  The share's window sees the few channel rows of one
     state-year, after the aggregation.
     """
-    history = feed.figure_history(valid(spark, data_dir))
+    history = per_known_key(spark, data_dir, feed.figure_history)
     states = registry(spark, data_dir).select("district_id", "state")
     counts = (history.join(states, "district_id")
               .groupBy("state", "year", F.col("current_source").alias("source"))

@@ -178,3 +178,15 @@ def test_figure_history_first_and_current(spark):
     assert a["days"] < 0
     assert (got[(11, 2005)]["revisions"], got[(11, 2005)]["change"]) == (1, 0)
     assert got[(11, 2006)]["change"] == -1
+
+
+def test_aggregating_before_the_registry_check_changes_nothing(spark, odd_dir):
+    rep, reg = feed_jobs.reports(spark, odd_dir), feed_jobs.registry(spark, odd_dir)
+    valid, span = feed.valid_reports(rep, reg), feed.in_span(rep)
+
+    def rows(frame):
+        return sorted(map(tuple, frame.collect()), key=repr)
+
+    for aggregate in (feed.current_counts, feed.figure_history, feed.restatement_lags):
+        assert rows(aggregate(valid)) == rows(feed.keep_known(aggregate(span), reg)), aggregate.__name__
+    assert rows(feed.first_report_timeliness(valid)) == rows(feed.first_report_timeliness(span, reg))
