@@ -45,6 +45,12 @@ def per_known_key(spark: SparkSession, data_dir: str, aggregate) -> DataFrame:
     return feed.keep_known(aggregate(feed.in_span(reports(spark, data_dir))), registry(spark, data_dir))
 
 
+def per_known_key_with_state(spark: SparkSession, data_dir: str, aggregate) -> DataFrame:
+    """As ``per_known_key``, with each district's registry state: one inner join does both."""
+    states = registry(spark, data_dir).select("district_id", "state")
+    return aggregate(feed.in_span(reports(spark, data_dir))).join(states, "district_id")
+
+
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_known_key(spark, data_dir, feed.current_counts)
 
@@ -370,10 +376,9 @@ def state_restatement_share(spark: SparkSession, data_dir: str) -> DataFrame:
     when nothing was reported), mean_change and mean_abs_change of the
     restated figures (current minus first; null when none was restated).
     """
-    history = per_known_key(spark, data_dir, feed.figure_history)
-    states = registry(spark, data_dir).select("district_id", "state")
+    history = per_known_key_with_state(spark, data_dir, feed.figure_history)
     restated = F.col("revisions") >= 2
-    return (history.join(states, "district_id").groupBy("state", "year")
+    return (history.groupBy("state", "year")
             .agg(F.count(F.lit(1)).alias("reported"), F.count_if(restated).alias("restated"),
                  F.avg(F.when(restated, F.col("change"))).alias("mean_change"),
                  F.avg(F.when(restated, F.abs(F.col("change")))).alias("mean_abs_change"))
@@ -411,10 +416,8 @@ def state_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     figures).  The share's window sees the few channel rows of one
     state-year, after the aggregation.
     """
-    history = per_known_key(spark, data_dir, feed.figure_history)
-    states = registry(spark, data_dir).select("district_id", "state")
-    counts = (history.join(states, "district_id")
-              .groupBy("state", "year", F.col("current_source").alias("source"))
+    history = per_known_key_with_state(spark, data_dir, feed.figure_history)
+    counts = (history.groupBy("state", "year", F.col("current_source").alias("source"))
               .agg(F.count(F.lit(1)).alias("figures")))
     whole = F.sum("figures").over(Window.partitionBy("state", "year"))
     return counts.withColumn("pct", F.try_multiply(
