@@ -55,6 +55,15 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_known_key(spark, data_dir, feed.current_counts)
 
 
+def current_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current figures of the in-span reports, districts not checked against the registry.
+
+    For joins driven by the registry (left joins from its districts), which
+    drop unknown districts themselves: the check would cost a join for nothing.
+    """
+    return feed.current_counts(feed.in_span(reports(spark, data_dir)))
+
+
 # ------------------------------------------------------- feed maintenance
 
 def report_current_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -119,7 +128,7 @@ def revision_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MER
 
 def panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense district-by-year panel (computed, not written)."""
-    return feed.registry_panel(registry(spark, data_dir), current(spark, data_dir))
+    return feed.registry_panel(registry(spark, data_dir), current_unchecked(spark, data_dir))
 
 
 def report_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -140,7 +149,7 @@ def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-year total of every registry district, 0 for districts without reports."""
-    sums = current(spark, data_dir).groupBy("district_id").agg(F.sum("value").alias("total"))
+    sums = current_unchecked(spark, data_dir).groupBy("district_id").agg(F.sum("value").alias("total"))
     return (registry(spark, data_dir).select("district_id", "state", "district")
             .join(sums, "district_id", "left")
             .withColumn("total", F.coalesce(F.col("total"), F.lit(0)).cast("long")))
@@ -305,7 +314,9 @@ def grid_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                .where(F.col("status") == "matched"))
     cleaned = panel.clean_grid(panel.Grid(matched, raw.years), keep=("district_id",))
     cells = panel.stack_years(cleaned, ["district_id"], "grid_value")
-    figures = current(spark, data_dir).select("district_id", "year", F.col("value").alias("feed_value"))
+    # Matched grid rows carry registry ids only, so unknown districts never join.
+    figures = current_unchecked(spark, data_dir).select("district_id", "year",
+                                                        F.col("value").alias("feed_value"))
     joined = cells.join(figures, ["district_id", "year"], "left")
     return (joined.where(F.col("feed_value").isNull() | (F.col("feed_value") != F.col("grid_value")))
             .select("district_id", "year", "grid_value", "feed_value"))
@@ -328,7 +339,7 @@ def existing_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     (district_id, state, district, year, value).
     """
-    figures = current(spark, data_dir).select(*feed.KEYS, "value")
+    figures = current_unchecked(spark, data_dir).select(*feed.KEYS, "value")
     return (feed.existing_years(registry(spark, data_dir)).join(figures, feed.KEYS, "left")
             .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast("long"))))
 
