@@ -73,12 +73,18 @@ def keep_known(frame: DataFrame, registry: DataFrame) -> DataFrame:
 
 def quarantine(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
                last_year: int = LAST_YEAR) -> DataFrame:
-    """Invalid reports, one row per report_id, with the reason."""
-    return (classify_reports(reports, registry, first_year, last_year)
+    """Invalid reports, one row per report_id, with the reason.
+
+    Copies of a report are identical, so they are folded to one row per
+    report_id first (map-side, before any shuffle) and only the folded
+    reports meet the registry: a report copied many times never crosses
+    the join whole.
+    """
+    folded = reports.groupBy("report_id").agg(F.first("district_id").alias("district_id"),
+                                              F.first("year").alias("year"))
+    return (classify_reports(folded, registry, first_year, last_year)
             .where(F.col("reason").isNotNull())
-            .groupBy("report_id")
-            .agg(F.first("district_id").alias("district_id"), F.first("year").alias("year"),
-                 F.first("reason").alias("reason")))
+            .select("report_id", "district_id", "year", "reason"))
 
 
 def current_counts(valid: DataFrame) -> DataFrame:
