@@ -2,7 +2,7 @@
 
 Design:
 
-* Valid rows (registered district, year in span) are keyed by
+* Rows with a district and a year in the span are keyed by
   (district_id, year) and tagged with the time of their micro-batch
   (``current_timestamp()``, which a streaming query fixes per batch and
   restores from its offset log when a batch is replayed).
@@ -49,12 +49,15 @@ def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
 
 
-def valid_stream_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
-                      last_year: int = LAST_YEAR) -> DataFrame:
-    """Rows about a registered district and a year in the span, with the parsed value."""
-    ids = registry.select("district_id")
-    return (stream.where(F.col("year").between(first_year, last_year))
-            .join(ids, "district_id", "left_semi")
+def span_stream_rows(stream: DataFrame, first_year: int = FIRST_YEAR,
+                     last_year: int = LAST_YEAR) -> DataFrame:
+    """Rows with a district and a year in the span, with the parsed value.
+
+    The registry check runs later, in the sink, on the keys a batch touched:
+    raw rows are never joined, so a district holding a large share of a
+    batch is combined by the aggregation before it meets the registry.
+    """
+    return (stream.where(F.col("district_id").isNotNull() & F.col("year").between(first_year, last_year))
             .withColumn("value", parse_count(F.col("count_text"))))
 
 
@@ -64,15 +67,17 @@ def _rank(report: F.Column) -> F.Column:
                     report["report_id"].alias("report_id"), report["value"].alias("value"))
 
 
-def current_count_updates(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
+def current_count_updates(stream: DataFrame, first_year: int = FIRST_YEAR,
                           last_year: int = LAST_YEAR) -> DataFrame:
     """Streaming aggregation: every (district_id, year) a micro-batch touched, with its change.
 
     Columns: district_id, year, value, revision, reported_at, report_id,
     reports (distinct reports seen), delta_value (change of the current
-    value in this batch) and delta_districts (1 when the key is new).
+    value in this batch) and delta_districts (1 when the key is new).  Keys
+    of districts missing from the registry are kept here and dropped by the
+    sink.
     """
-    valid = (valid_stream_rows(stream, registry, first_year, last_year)
+    valid = (span_stream_rows(stream, first_year, last_year)
              .withColumn("seen_at", F.current_timestamp()))
     seen = F.struct("revision", "reported_at", "report_id", "value", "seen_at")
     agg = valid.groupBy(*KEYS).agg(F.collect_set(seen).alias("_seen"))
@@ -115,8 +120,9 @@ class _ChangeSink:
     found (the first batch) are the totals summed from all delta folders.
     """
 
-    def __init__(self, out: str):
+    def __init__(self, out: str, registry: DataFrame):
         self.out = out
+        self.registry_ids = registry.select("district_id")
 
     def _previous_totals(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
@@ -128,7 +134,7 @@ class _ChangeSink:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        changes = changes.persist()
+        changes = changes.join(self.registry_ids, "district_id", "left_semi").persist()
         (changes.drop("delta_value", "delta_districts").withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{self.out}/changes/batch={batch_id}"))
         (changes.groupBy("year").agg(F.sum("delta_value").alias("delta_value"),
@@ -157,8 +163,8 @@ def start_current_counts(spark: SparkSession, reports_path: str, registry_path:
     stream = stream_reports(spark, reports_path, max_files_per_trigger)
     registry = read_registry(spark, registry_path)
     trigger = _trigger(available_now)
-    counts = (current_count_updates(stream, registry).writeStream.outputMode("update")
-              .foreachBatch(_ChangeSink(out))
+    counts = (current_count_updates(stream).writeStream.outputMode("update")
+              .foreachBatch(_ChangeSink(out, registry))
               .option("checkpointLocation", f"{out}/_checkpoints/current")
               .trigger(**trigger).start())
     quarantine = (invalid_rows(stream, registry).writeStream.format("parquet")
