@@ -150,6 +150,25 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         token_offsets=offsets_of(np.array([len(t) for t in tokens])), added=added)
 
 
+def character_kinds(data: np.ndarray) -> np.ndarray:
+    """The class of the character that each byte of UTF-8 text belongs to."""
+    n = len(data)
+    kind = character_classes()[:256][data]
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        padded = np.concatenate([data[:], np.zeros(3, np.uint8)]).astype(np.int32)
+        first, low = padded[lead], [padded[lead + i] & 0x3F for i in (1, 2, 3)]
+        size = 2 + (first >= 0xE0) + (first >= 0xF0)
+        point = np.select([size == 2, size == 3],
+                          [(first & 0x1F) << 6 | low[0], (first & 0x0F) << 12 | low[0] << 6 | low[1]],
+                          (first & 0x07) << 18 | low[0] << 12 | low[1] << 6 | low[2])
+        own = character_classes()[np.minimum(point, 0x10FFFF)]
+        for i in range(4):
+            more = size > i
+            kind[np.minimum(lead[more] + i, n - 1)] = own[more]
+    return kind
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, added: dict[bytes, int]) -> np.ndarray:
     """Offsets that cut a chunk into the words of the byte-level split rule.
 
@@ -173,19 +192,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, added: dict[bytes, int])
         cut[[x for pair in fixed for x in pair]] = True
     edge = cut.copy()
 
-    kind = character_classes()[:256][data]
-    lead = np.flatnonzero(data >= 0xC0)
-    if len(lead):
-        padded = np.concatenate([data[:], np.zeros(3, np.uint8)]).astype(np.int32)
-        first, low = padded[lead], [padded[lead + i] & 0x3F for i in (1, 2, 3)]
-        size = 2 + (first >= 0xE0) + (first >= 0xF0)
-        point = np.select([size == 2, size == 3],
-                          [(first & 0x1F) << 6 | low[0], (first & 0x0F) << 12 | low[0] << 6 | low[1]],
-                          (first & 0x07) << 18 | low[0] << 12 | low[1] << 6 | low[2])
-        own = character_classes()[np.minimum(point, 0x10FFFF)]
-        for i in range(4):
-            more = size > i
-            kind[np.minimum(lead[more] + i, n - 1)] = own[more]
+    kind = character_kinds(data)
     cut[1:n] |= kind[1:] != kind[:-1]
     # The last white-space character before a word stands alone, or joins the word if it is a space.
     after = np.flatnonzero((kind[1:] != SPACE) & (kind[:-1] == SPACE) & ~edge[1:n]) + 1

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, packing, token_counts, token_files
+from tallyspark.llm import bpe, language, packing, simhash, token_counts, token_files
 from tallyspark.sources.feed import table_path
 
 
@@ -31,3 +32,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy longest-match token counts of every document."""
     tokens = bpe.load_vocabulary().tokens.to_pylist()
     return token_counts.token_counts(read_documents(spark, data_dir), tokens)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups they form."""
+    return simhash.near_duplicates(read_documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three of four labelled ones."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.fit_languages(documents.where(~held_out))
+    found = language.identify_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
