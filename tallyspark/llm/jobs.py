@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, language, packing, simhash, token_counts, token_files
+from tallyspark.llm import bpe, imatch, language, packing, quality, simhash, suffix_dedup, token_counts, token_files, url_templates
 from tallyspark.sources.feed import table_path
 
 
@@ -46,3 +46,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(documents.where(~held_out))
     found = language.identify_languages(documents, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return quality.quality_verdicts(read_documents(spark, data_dir), labels)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for the URL of every page."""
+    return url_templates.judge_urls(spark.read.parquet(table_path(data_dir, "pages")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how far they survive replacing half of a text."""
+    return imatch.edited_likeness(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes seen earlier."""
+    return suffix_dedup.repeat_digests(read_documents(spark, data_dir))
