@@ -46,8 +46,9 @@ def read_grid(spark: SparkSession, path: str, pattern: str = GRID_YEAR_PATTERN)
 
 def read_grid_csv(spark: SparkSession, path: str, pattern: str = CSV_YEAR_PATTERN) -> DataFrame:
     """Read a spreadsheet export (CSV with a header row), every column as text."""
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    header = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .csv(path).columns)
     if not year_columns(header, pattern):
         raise ValueError(f"no year column in {path}: {header}")
-    return (spark.read.option("header", True).option("escape", '"')
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .schema(_all_string_schema(header)).csv(path))

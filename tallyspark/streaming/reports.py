@@ -214,7 +214,7 @@ class _SnapshotSink:
         self.out = out
 
     def __call__(self, frame: DataFrame, batch_id: int) -> None:
-        frame.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
+        frame.repartition(1).write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
 
 
 def start_arrivals(spark: SparkSession, reports_path: str, out: str,

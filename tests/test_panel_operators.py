@@ -213,3 +213,11 @@ def test_rank_growth_ties_zero_start_and_missing_end(spark):
     assert (got["D"]["first_total"], got["D"]["change"]) == (0, 5)
     assert (got["E"]["last_total"], got["E"]["change"]) == (0, -8)
     assert got["C"]["pct_change"] == pytest.approx(-50.0)
+
+
+def test_csv_cells_may_hold_line_breaks(spark, scratch_dir):
+    path = f"{scratch_dir}/breaks.csv"
+    with open(path, "w") as file:
+        file.write('state,district,2003\n"A\nB",D1,5\nC,D2,6\n')
+    rows = read_grid_csv(spark, path).collect()
+    assert sorted((r.state, r["2003"]) for r in rows) == [("A\nB", "5"), ("C", "6")]
