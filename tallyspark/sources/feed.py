@@ -51,15 +51,20 @@ def read_state_regions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGION_SCHEMA).parquet(path)
 
 
-def stream_reports(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_reports(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: str = "1t") -> DataFrame:
     """The report feed as an unbounded stream, files taken in arrival order.
 
+    A micro-batch takes ``max_files_per_trigger`` files, or without that about
+    ``max_bytes_per_trigger``, so a first run over an old feed is cut into batches.
     ``path`` is a folder that receives Parquet files, or one Parquet file (then
     its folder is watched for files of that name only).
     """
     reader = spark.readStream.schema(REPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -2,28 +2,22 @@
 
 Design:
 
-* Rows with a district and a year in the span are keyed by
-  (district_id, year) and tagged with the time of their micro-batch
-  (``current_timestamp()``, which a streaming query fixes per batch and
-  restores from its offset log when a batch is replayed).
-* One built-in streaming aggregation keeps, per key, the set of distinct
-  (report, batch time) pairs seen: a handful per key (the revisions and the
-  copies of each).  It runs entirely in the JVM; its state is one small row
-  per key, spread over the shuffle partitions.
-* For every key a micro-batch touches, the current report is the best of
-  the set (highest revision, then latest arrival, then highest report_id),
-  and the previous current report is the best of the pairs seen in earlier
-  batches.  Their difference is the change of the key's value, so national
-  totals are kept from deltas: a batch costs work in proportion to the keys
-  it touches, not to the table.
+* Rows with a district and a year in the span are keyed by (district_id, year).
+  One built-in streaming aggregation keeps, per key, the best report seen
+  (highest revision, then latest arrival, then highest report_id) and the set
+  of distinct report ids.  Redelivered copies add nothing to it.
 * Sinks are written with ``foreachBatch`` into folders named by the batch
   id, overwriting on replay, so a micro-batch re-run after a failure never
-  double counts.  Year totals are the previous batch's totals plus this
-  batch's deltas, so a batch's work does not grow with the stream's age.  Offsets and operator state live in the checkpoint folder;
+  double counts.  Offsets and operator state live in the checkpoint folder;
   a restarted query resumes where it stopped.
-* The current-count table is a change log: the latest batch's row per key
-  wins.  The year-totals table is written whole after each batch; it has
-  one row per year, whatever the size of the feed.
+* The current-count table is a change log (one folder per batch, the latest
+  batch's row per key wins) on top of a base table.  Every ``MERGE_EVERY``
+  batches the log is merged into a new base, so a reader opens one base and
+  fewer than ``MERGE_EVERY`` + 1 log folders, however old the stream is.
+* Year totals are the previous batch's totals, plus the new values of the keys
+  a batch touched, minus what the current-count table held for them before
+  the batch.  Only batch ids order the batches; clocks play no part.  The
+  totals table is written whole after each batch; it has one row per year.
 * Invalid rows stream to a quarantine table (append, exactly once through the
   file sink's log), one row per report_id.
 * Nothing waits for a watermark: restatements years late still replace their
@@ -35,7 +29,6 @@ Design:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +37,9 @@ from tallyspark.operators.feed import FIRST_YEAR, LAST_YEAR, KEYS
 from tallyspark.session import fresh_location
 from tallyspark.sources.feed import read_registry, stream_reports
 
+# Batches between two merges of the change log into a new base table.
+MERGE_EVERY = 20
+
 
 def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
@@ -61,45 +57,34 @@ def span_stream_rows(stream: DataFrame, first_year: int = FIRST_YEAR,
             .withColumn("value", parse_count(F.col("count_text"))))
 
 
-def _rank(report: F.Column) -> F.Column:
-    """A report's place among the figures of its district-year, with its value last."""
-    return F.struct(report["revision"].alias("revision"), report["reported_at"].alias("reported_at"),
-                    report["report_id"].alias("report_id"), report["value"].alias("value"))
-
-
 def current_count_updates(stream: DataFrame, first_year: int = FIRST_YEAR,
                           last_year: int = LAST_YEAR) -> DataFrame:
-    """Streaming aggregation: every (district_id, year) a micro-batch touched, with its change.
+    """Streaming aggregation: the current figure of every (district_id, year) a micro-batch touched.
 
-    Columns: district_id, year, value, revision, reported_at, report_id,
-    reports (distinct reports seen), delta_value (change of the current
-    value in this batch) and delta_districts (1 when the key is new).  Keys
-    of districts missing from the registry are kept here and dropped by the
-    sink.
+    Columns: district_id, year, value, revision, reported_at, report_id and
+    reports (distinct reports seen).  Keys of districts missing from the
+    registry are kept here and dropped by the sink.
     """
-    valid = (span_stream_rows(stream, first_year, last_year)
-             .withColumn("seen_at", F.current_timestamp()))
-    seen = F.struct("revision", "reported_at", "report_id", "value", "seen_at")
-    agg = valid.groupBy(*KEYS).agg(F.collect_set(seen).alias("_seen"))
-    latest = F.array_max(F.transform("_seen", lambda r: r["seen_at"]))
-    current = F.array_max(F.transform("_seen", _rank))
-    before = F.array_max(F.transform(F.filter("_seen", lambda r: r["seen_at"] < latest), _rank))
-    return (agg.select(*KEYS, current.alias("_cur"), before.alias("_old"),
-                       F.size(F.array_distinct(F.transform("_seen", lambda r: r["report_id"])))
-                       .cast("long").alias("reports"))
-            .select(*KEYS, F.col("_cur.value").alias("value"), F.col("_cur.revision").alias("revision"),
-                    F.col("_cur.reported_at").alias("reported_at"),
-                    F.col("_cur.report_id").alias("report_id"), "reports",
-                    (F.col("_cur.value") - F.coalesce(F.col("_old.value"), F.lit(0))).alias("delta_value"),
-                    F.when(F.col("_old").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-                    .alias("delta_districts")))
+    best = F.max(F.struct("revision", "reported_at", "report_id", "value"))
+    return (span_stream_rows(stream, first_year, last_year).groupBy(*KEYS)
+            .agg(best.alias("_cur"), F.collect_set("report_id").alias("_ids"))
+            .select(*KEYS, "_cur.value", "_cur.revision", "_cur.reported_at", "_cur.report_id",
+                    F.size("_ids").cast("long").alias("reports")))
 
 
 def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
                  last_year: int = LAST_YEAR) -> DataFrame:
-    """Rows set aside, one per report_id, with the first reason that applies."""
-    ids = registry.select("district_id", F.lit(True).alias("_known"))
-    joined = stream.join(ids, "district_id", "left")
+    """Rows set aside, one per report_id, with the first reason that applies.
+
+    Rows without a district join on a key of their own report, so they spread
+    over all tasks.
+    """
+    ids = registry.select(F.struct(F.col("district_id").alias("id"), F.lit(0).cast("long").alias("report")).alias("_key"),
+                          F.lit(True).alias("_known"))
+    key = F.when(F.col("district_id").isNull(),
+                 F.struct(F.lit(0).cast("long").alias("id"), (F.abs("report_id") + 1).alias("report"))).otherwise(
+        F.struct(F.col("district_id").alias("id"), F.lit(0).cast("long").alias("report")))
+    joined = stream.withColumn("_key", key).join(ids, "_key", "left")
     reason = (F.when(F.col("district_id").isNull(), F.lit("null_district"))
               .when(F.col("_known").isNull(), F.lit("unknown_district"))
               .when(~F.col("year").between(first_year, last_year), F.lit("bad_year")))
@@ -108,50 +93,60 @@ def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST
             .select("report_id", "district_id", "year", "reason"))
 
 
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """The row of the latest batch of every key."""
+    figures = ["value", "revision", "reported_at", "report_id", "reports", "batch"]
+    return (rows.groupBy(*KEYS).agg(F.max_by(F.struct(*figures), "batch").alias("_c"))
+            .select(*KEYS, *[F.col(f"_c.{c}").alias(c) for c in figures]))
+
+
+def _stored_rows(spark: SparkSession, out: str, batches: int) -> DataFrame | None:
+    """Base and log rows of the first ``batches`` batches; null for none.
+
+    The base written before batch b holds batches 0 to b - 1.
+    """
+    if not batches:
+        return None
+    base = (batches - 1) // MERGE_EVERY * MERGE_EVERY
+    paths = [f"{out}/base/before={base}"] if base else []
+    return spark.read.parquet(*paths, *[f"{out}/changes/batch={b}" for b in range(base, batches)])
+
+
+def _last_batch(totals: DataFrame) -> int:
+    """The latest batch with a snapshot, from the names of the snapshot files."""
+    return max(int(path.rsplit("batch=", 1)[1].split("/", 1)[0]) for path in totals.inputFiles())
+
+
 class _ChangeSink:
     """foreachBatch sink: the changed rows of a batch, then the complete year totals.
 
-    The year totals of batch n are those of batch n - 1 plus the deltas of
-    batch n, so a batch reads one small snapshot whatever the age of the
-    stream.  Every executed batch id reaches the sink in order, and batch
-    n - 1's snapshot is written before its commit, so the predecessor exists
-    for every n > 0; a replayed batch reads the same predecessor and the
-    same deltas and rewrites the same snapshot.  Only when no predecessor is
-    found (the first batch) are the totals summed from all delta folders.
+    Every executed batch id reaches the sink in order, and a batch is committed
+    after its snapshot is written, so the tables of all earlier batches exist.
+    A replayed batch reads the same predecessors and rewrites the same files.
     """
 
     def __init__(self, out: str, registry: DataFrame):
         self.out = out
         self.registry_ids = registry.select("district_id")
 
-    def _previous_totals(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        if batch_id == 0:
-            return None
-        try:
-            return spark.read.parquet(f"{self.out}/year_totals/batch={batch_id - 1}")
-        except AnalysisException:
-            return None
-
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        changes = changes.join(self.registry_ids, "district_id", "left_semi").persist()
-        (changes.drop("delta_value", "delta_districts").withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{self.out}/changes/batch={batch_id}"))
-        (changes.groupBy("year").agg(F.sum("delta_value").alias("delta_value"),
-                                     F.sum("delta_districts").alias("delta_districts"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.out}/year_deltas/batch={batch_id}"))
-        previous = self._previous_totals(spark, batch_id)
-        if previous is None:
-            deltas = (spark.read.parquet(f"{self.out}/year_deltas").where(F.col("batch") <= batch_id)
-                      .select("year", "delta_value", "delta_districts"))
-        else:
-            own = spark.read.parquet(f"{self.out}/year_deltas/batch={batch_id}")
-            deltas = previous.select("year", F.col("total").alias("delta_value"),
-                                     F.col("districts").alias("delta_districts")).unionByName(own)
-        totals = deltas.groupBy("year").agg(F.sum("delta_value").cast("long").alias("total"),
-                                            F.sum("delta_districts").cast("long").alias("districts"))
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/year_totals/batch={batch_id}")
-        changes.unpersist()
+        spark, out = changes.sparkSession, self.out
+        (changes.join(self.registry_ids, "district_id", "left_semi").withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}"))
+        own = spark.read.parquet(f"{out}/changes/batch={batch_id}")
+        parts = own.select("year", F.col("value").alias("total"), F.lit(1).cast("long").alias("districts"))
+        stored = _stored_rows(spark, out, batch_id)
+        if stored is not None:
+            if batch_id % MERGE_EVERY == 0:
+                _latest_rows(stored).write.mode("overwrite").parquet(f"{out}/base/before={batch_id}")
+                stored = spark.read.parquet(f"{out}/base/before={batch_id}")
+            before = _latest_rows(stored.join(own.select(*KEYS), KEYS, "left_semi"))
+            parts = (parts.unionByName(before.select("year", (-F.col("value")).alias("total"),
+                                                     F.lit(-1).cast("long").alias("districts")))
+                     .unionByName(spark.read.parquet(f"{out}/year_totals/batch={batch_id - 1}")))
+        totals = parts.groupBy("year").agg(F.sum("total").cast("long").alias("total"),
+                                           F.sum("districts").cast("long").alias("districts"))
+        totals.repartition(1).write.mode("overwrite").parquet(f"{out}/year_totals/batch={batch_id}")
 
 
 def start_current_counts(spark: SparkSession, reports_path: str, registry_path: str, out: str,
@@ -176,20 +171,17 @@ def start_current_counts(spark: SparkSession, reports_path: str, registry_path:
 
 def read_current_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current-count table: the latest change of every key."""
-    changes = spark.read.parquet(f"{out}/changes")
-    latest = changes.groupBy(*KEYS).agg(F.max_by(F.struct(
-        "value", "revision", "reported_at", "report_id", "reports"), "batch").alias("_c"))
-    return latest.select(*KEYS, F.col("_c.value").alias("value"), F.col("_c.revision").alias("revision"),
-                         F.col("_c.reported_at").cast("timestamp_ntz").alias("reported_at"),
-                         F.col("_c.report_id").alias("report_id"), F.col("_c.reports").alias("reports"))
+    last = _last_batch(spark.read.parquet(f"{out}/year_totals"))
+    return _latest_rows(_stored_rows(spark, out, last + 1)).select(
+        *KEYS, "value", "revision", F.col("reported_at").cast("timestamp_ntz").alias("reported_at"),
+        "report_id", "reports")
 
 
 def read_year_totals(spark: SparkSession, out: str) -> DataFrame:
     """The latest complete year-totals table."""
-    snapshots = spark.read.parquet(f"{out}/year_totals")
-    last = snapshots.agg(F.max("batch")).scalar()
-    return (snapshots.where(F.col("batch") == last)
-            .select(F.col("year").cast("int"), "total", "districts"))
+    last = _last_batch(spark.read.parquet(f"{out}/year_totals"))
+    return spark.read.parquet(f"{out}/year_totals/batch={last}").select(
+        F.col("year").cast("int"), "total", "districts")
 
 
 def run_current_counts(spark: SparkSession, reports_path: str, registry_path: str,
@@ -203,10 +195,6 @@ def run_current_counts(spark: SparkSession, reports_path: str, registry_path: st
 
 # ------------------------------------------------------------ arrivals
 
-def _month(ts: str) -> F.Column:
-    return F.date_trunc("month", F.col(ts)).cast("timestamp_ntz")
-
-
 class _SnapshotSink:
     """foreachBatch sink that rewrites a small complete result under the batch id."""
 
@@ -237,9 +225,8 @@ def start_arrivals(spark: SparkSession, reports_path: str, out: str,
 
 def read_arrivals(spark: SparkSession, out: str) -> DataFrame:
     def latest(name: str) -> DataFrame:
-        snaps = spark.read.parquet(f"{out}/{name}")
-        last = snaps.agg(F.max("batch")).scalar()
-        return snaps.where(F.col("batch") == last).drop("batch")
+        last = _last_batch(spark.read.parquet(f"{out}/{name}"))
+        return spark.read.parquet(f"{out}/{name}/batch={last}")
 
     joined = latest("rows").join(latest("reports"), ["month", "source"], "full")
     return joined.select(F.col("month").cast("timestamp_ntz").alias("month"), "source",

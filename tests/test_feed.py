@@ -108,7 +108,8 @@ def _write_feed_in_files(data_dir: str, folder: str, pieces: int) -> list[str]:
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_stream_survives_restart_and_matches_batch(spark, small_dir, odd_dir, scratch_dir, which):
+def test_stream_survives_restart_and_matches_batch(spark, small_dir, odd_dir, scratch_dir, monkeypatch, which):
+    monkeypatch.setattr(streaming, "MERGE_EVERY", 2)
     data_dir = small_dir if which == "small" else odd_dir
     staged = os.path.join(scratch_dir, "staged")
     inbox = os.path.join(scratch_dir, "inbox")
@@ -132,20 +133,33 @@ def test_stream_survives_restart_and_matches_batch(spark, small_dir, odd_dir, sc
     assert ok, msg
     ok, msg = same_rows(streaming.read_year_totals(spark, out), STREAM_YEAR_TOTALS_SQL, data_dir)
     assert ok, msg
-    # Every batch's snapshot, built from its predecessor, equals all deltas summed up to it.
-    snaps = {(r["batch"], r["year"]): (r["total"], r["districts"])
-             for r in spark.read.parquet(os.path.join(out, "year_totals")).collect()}
-    deltas = spark.read.parquet(os.path.join(out, "year_deltas")).collect()
-    assert len({b for b, _ in snaps}) == 5
-    for (b, year), got in snaps.items():
-        want = (sum(d["delta_value"] for d in deltas if d["batch"] <= b and d["year"] == year),
-                sum(d["delta_districts"] for d in deltas if d["batch"] <= b and d["year"] == year))
-        assert got == want, (b, year)
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     expected = feed.quarantine(feed_jobs.reports(spark, data_dir), feed_jobs.registry(spark, data_dir))
     assert quarantined.count() == expected.count()
 
 
+def test_year_totals_follow_batch_order_and_replays(spark, scratch_dir, monkeypatch):
+    """Restatements replace, redeliveries and replayed batches change nothing, merges keep every key."""
+    monkeypatch.setattr(streaming, "MERGE_EVERY", 2)
+    first = (1, 10, "A", "d10", 2005, 1, "10", T(2006, 1, 1), "state_portal", None)
+    restated = (2, 10, "A", "d10", 2005, 2, "15", T(2005, 1, 1), "state_portal", None)
+    other = (3, 11, "A", "d11", 2005, 1, "4", T(2006, 1, 1), "state_portal", None)
+    ghost = (4, 99, "A", "ghost", 2005, 1, "9", T(2006, 1, 1), "state_portal", None)
+    sink = streaming._ChangeSink(scratch_dir, registry_rows(spark))
+    seen, totals = [], []
+    for batch, rows in enumerate([[first], [restated, ghost], [first], [other, first], [first], [restated]]):
+        seen += rows
+        touched = [r for r in seen if r[1] in {new[1] for new in rows}]
+        changes = streaming.current_count_updates(spark.createDataFrame(touched, REPORT_SCHEMA))
+        for _ in range(2):  # every batch runs twice, as after a failure before its commit
+            sink(changes, batch)
+        totals.append([tuple(r) for r in streaming.read_year_totals(spark, scratch_dir).collect()])
+    assert totals == [[(2005, 10, 1)], [(2005, 15, 1)], [(2005, 15, 1)]] + 3 * [[(2005, 19, 2)]]
+    counts = streaming.read_current_counts(spark, scratch_dir)
+    assert {(r["district_id"], r["value"], r["reports"]) for r in counts.collect()} == {(10, 15, 2), (11, 4, 1)}
+    assert not any(f"batch={b}/" in path for path in counts.inputFiles() for b in range(4))
+
+
 def test_source_coverage_counts_existing_years_only(spark):
     registry = spark.createDataFrame(
         [(10, "A", "d10", None, [], T(2002, 1, 1)), (11, "A", "d11", 2004, None, T(2004, 1, 1)),
