@@ -1,8 +1,9 @@
 """Quantiles, Tukey fences, outliers, box-plot figures and correlations.
 
-Exact quantiles use Spark's ``percentile``, which interpolates linearly
-between order statistics and keeps one count per distinct value: cheap for
-integer counts, whose distinct values are few.  For other data the
+Exact quantiles count the rows per distinct value first, so a hot group's rows
+are folded in their own tasks, and then use Spark's ``percentile`` with those
+counts as frequencies; it interpolates linearly between order statistics.  That
+is cheap for integer counts, whose distinct values are few.  For other data the
 approximate variant (``percentile_approx``) bounds the rank error instead.
 """
 
@@ -20,12 +21,18 @@ from tallyspark.operators.panel import Grid
 TUKEY_K = 1.5
 
 
+def value_counts(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per distinct value (of every ``by`` key), in column ``rows``."""
+    return frame.groupBy(*by, value).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def quantile_fences(frame: DataFrame, value: str = "total", by: Sequence[str] = (),
                     k: float = TUKEY_K, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """q1, q3, iqr and both Tukey fences of ``value`` (per ``by`` key)."""
     x = F.col(value)
     if exact:
-        qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
+        frame = value_counts(frame, value, by)
+        qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)), F.col("rows"))
     else:
         qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), accuracy).cast("array<double>")
     return (frame.groupBy(*by).agg(qs.alias("_q"))
@@ -55,22 +62,24 @@ def box_stats(totals: DataFrame, group: str = "state", value: str = "total",
     A whisker is the most extreme value within k IQR of the box, never inside
     the box.  A value lies beyond its whisker exactly when it lies beyond the
     group's fence, so whiskers and fliers (ascending) come from one grouped
-    pass over the rows joined to the per-group quartiles.
+    pass over the counts per distinct value joined to the per-group quartiles.
     """
-    stats = (totals.groupBy(group)
-             .agg(F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-                  F.count(F.lit(1)).alias("n"))
+    counts = value_counts(totals, value, [group])
+    quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    stats = (counts.groupBy(group)
+             .agg(F.percentile(F.col(value), quarters, F.col("rows")).alias("_q"), F.sum("rows").alias("n"))
              .select(group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                      F.col("_q")[2].alias("q3"))
              .withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1")))
              .withColumn("_hi", F.col("q3") + k * (F.col("q3") - F.col("q1"))))
     x = F.col(value)
     beyond = (x < F.col("_lo")) | (x > F.col("_hi"))
-    return (totals.join(stats, group)
+    copies = F.array_repeat(x.cast("long"), F.col("rows").cast("int"))
+    return (counts.join(stats, group)
             .groupBy(group, "n", "q1", "median", "q3")
             .agg(F.min(F.when(x >= F.col("_lo"), x)).alias("_lw"),
                  F.max(F.when(x <= F.col("_hi"), x)).alias("_uw"),
-                 F.sort_array(F.collect_list(F.when(beyond, x.cast("long")))).alias("fliers"))
+                 F.sort_array(F.flatten(F.collect_list(F.when(beyond, copies)))).alias("fliers"))
             .select(group, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
                     F.least(F.col("_lw").cast("double"), F.col("q1")).alias("lower_whisker"),
                     F.greatest(F.col("_uw").cast("double"), F.col("q3")).alias("upper_whisker"),
@@ -116,8 +125,8 @@ def period_fences(panel: DataFrame, period: str = "year", value: str = "value",
     """
     if fences is None:
         fences = quantile_fences(panel, value, [period], k)
-    counted = (panel.join(fences.select(period, "upper"), period)
-               .groupBy(period).agg(F.count_if(F.col(value) > F.col("upper")).alias("outliers")))
+    counted = (value_counts(panel, value, [period]).join(fences.select(period, "upper"), period)
+               .groupBy(period).agg(F.sum(F.when(F.col(value) > F.col("upper"), F.col("rows"))).alias("outliers")))
     return (fences.join(counted, period, "left")
             .select(period, "q1", "q3", "upper",
                     F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")))
