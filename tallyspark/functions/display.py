@@ -29,11 +29,6 @@ def short_name(entity: Column, chars: int = 14) -> Column:
     return F.substring(entity, 1, chars)
 
 
-def js_round(x: Column) -> Column:
-    """Round half up, as a browser's Math.round does."""
-    return F.floor(x + 0.5)
-
-
 def thousands(x: Column) -> Column:
     """1234567 -> '1234.6K' style: the value in thousands to one decimal."""
     return F.format_string("%.1fK", F.bround(x / 1000.0, 1))
@@ -44,9 +39,12 @@ def millions(x: Column) -> Column:
 
 
 def compact(x: Column) -> Column:
-    """Millions from one million up, thousands from one thousand up, else digits."""
+    """Millions from one million up, thousands from one thousand up, else digits.
+
+    What would round to 1000.0K is shown in millions.
+    """
     ax = F.abs(x)
-    return (F.when(ax >= 1000000, millions(x))
+    return (F.when(F.bround(ax / 1000.0, 1) >= 1000, millions(x))
             .when(ax >= 1000, thousands(x))
             .otherwise(F.format_string("%d", x.cast("long"))))
 

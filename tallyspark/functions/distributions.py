@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 _SERIES_TERMS = 120
 _FRACTION_TERMS = 300
 _SWITCH = 3.0
+_TAIL_TERMS = 60
 
 
 def normal_pdf(z: Column) -> Column:
@@ -69,7 +70,10 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
     """Two-sided tail probability of Student's t with ``df`` degrees of freedom.
 
     With theta = atan(|t| / sqrt(df)) the distribution function is a finite
-    sum of powers of cos(theta); it takes df / 2 terms.
+    sum of powers of cos(theta); it takes df / 2 terms.  Where t^2 > df, one
+    minus that sum would lose the tail's digits, so the tail is summed itself:
+    an incomplete beta function as a series of positive terms in
+    x = df / (df + t^2) < 1/2.
     """
     nu = df.cast("int")
     theta = F.atan(F.abs(t) / F.sqrt(nu.cast("double")))
@@ -88,6 +92,19 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
     sum_terms = F.when(last >= 0, total).otherwise(F.lit(0.0))
     p = (F.when(j0 == 0, 1.0 - sum_terms * s)
          .otherwise(1.0 - (2.0 / math.pi) * (theta + sum_terms * s)))
+    half = nu / 2.0
+    x = nu / (nu + t * t)
+    # Gamma((nu + 1) / 2) / (Gamma(nu / 2) sqrt(pi)), from its value at 1 or 2 in steps of two.
+    first = F.when(j0 == 0, F.lit(0.5)).otherwise(F.lit(1.0 / math.pi))
+    gammas = F.when(nu <= 2, first).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.floor((nu - 1) / 2).cast("int"), F.lit(1))), first,
+        lambda acc, k: acc * (2 * k + 1 - j0) / (2 * k - j0)))
+    series = F.aggregate(
+        F.sequence(F.lit(0), F.lit(_TAIL_TERMS)),
+        F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total")),
+        lambda acc, k: F.struct((acc["term"] * x * (half + 0.5 + k) / (half + 1.0 + k)).alias("term"),
+                                (acc["total"] + acc["term"]).alias("total")))["total"]
+    p = F.when(t * t > nu, F.pow(x, half) * F.sqrt(1.0 - x) * gammas / half * series).otherwise(p)
     return F.when(t.isNull() | (nu < 1), F.lit(None).cast("double")).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))
 

@@ -10,7 +10,8 @@ aggregation; nothing is collected to the driver.
   u = (period - mean) / half-range, the sums of u^k and u^k y are aggregated
   per series and the 4 x 4 system is solved by a Cholesky factorisation
   written as column expressions.  Mathematically this is the same least-
-  squares polynomial.
+  squares polynomial.  Values are fitted as differences from their mean, which
+  keeps rounding noise below the sixth decimal for totals in the millions.
 * Forest: trees grown to pure leaves on one feature.  Such a tree predicts
   the value of the nearest in-bag period (the earlier one on a tie, as a
   midpoint split sends it left), so the forest needs no tree learner: each
@@ -92,12 +93,13 @@ def fit_cubic(train: DataFrame, by: Sequence[str] = (), period: str = "year",
               .withColumn("_center", (lo + hi) / 2.0)
               .withColumn("_scale", F.when(hi > lo, (hi - lo) / 2.0).otherwise(F.lit(1.0)))
               .withColumn("_u", (x - F.col("_center")) / F.col("_scale"))
-              .withColumn("_y", F.col(value).cast("double")))
+              .withColumn("_mean", F.avg(F.col(value).cast("double")).over(w))
+              .withColumn("_y", F.col(value).cast("double") - F.col("_mean")))
     u, yv = F.col("_u"), F.col("_y")
     sums = [F.sum(F.pow(u, k)).alias(f"s{k}") for k in range(7)]
     sums += [F.sum(F.pow(u, k) * yv).alias(f"t{k}") for k in range(4)]
     acc = scaled.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.first("_center").alias("center"),
-                                  F.first("_scale").alias("scale"), *sums)
+                                  F.first("_scale").alias("scale"), F.first("_mean").alias("mean"), *sums)
 
     def a(i: int, j: int) -> Column:
         return F.col(f"s{i + j}")
@@ -127,6 +129,7 @@ def fit_cubic(train: DataFrame, by: Sequence[str] = (), period: str = "year",
         for k in range(i + 1, 4):
             b = b - F.col(f"l{k}{i}") * F.col(f"b{k}")
         acc = acc.withColumn(f"b{i}", F.try_divide(b, F.col(f"l{i}{i}")))
+    acc = acc.withColumn("b0", F.col("b0") + F.col("mean"))
     enough = F.col("n") >= 4
     return acc.select(*by, "n", "center", "scale",
                       *[F.when(enough, F.col(f"b{i}")).alias(f"b{i}") for i in range(4)])

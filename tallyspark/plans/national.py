@@ -7,6 +7,8 @@ refitted before forecasting the ten years after the last.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,20 +107,26 @@ def chi_square_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.chi_square_equal_shares(grid_jobs.region_totals(spark, data_dir))
 
 
-def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four tests in one table, rounded for display, each with a conclusion."""
-    series = _series(spark, data_dir)
-    sw = inference.shapiro_wilk(series).select(
-        F.lit("shapiro_wilk").alias("test"), F.col("w").alias("statistic"), "p", "reject")
-    tt = inference.t_test(series).select(F.lit("t_test").alias("test"), "statistic", "p", "reject")
-    zt = inference.z_test(series).select(F.lit("z_test").alias("test"), "statistic", "p", "reject")
-    cs = chi_square_regions(spark, data_dir).select(
-        F.lit("chi_square").alias("test"), "statistic", "p", "reject")
-    rows = sw.unionByName(tt).unionByName(zt).unionByName(cs)
-    p_round = (F.when(F.col("test") == "chi_square",
+def test_results(series: DataFrame, regions: DataFrame) -> DataFrame:
+    """The four tests of a yearly series and its region totals, one row each.
+
+    Columns: test, statistic (4 decimals), p (unrounded), p_value (rounded for
+    display) and reject.
+    """
+    sw = inference.shapiro_wilk(series).withColumnRenamed("w", "statistic")
+    results = {"shapiro_wilk": sw, "t_test": inference.t_test(series), "z_test": inference.z_test(series),
+               "chi_square": inference.chi_square_equal_shares(regions)}
+    rows = reduce(DataFrame.unionByName, [
+        frame.select(F.lit(name).alias("test"), "statistic", "p", "reject") for name, frame in results.items()])
+    p_value = (F.when(F.col("test") == "chi_square",
                       F.when(F.col("p") <= 0.000001, F.lit(0.0)).otherwise(F.bround("p", 6)))
                .otherwise(F.bround("p", 4)))
-    rows = rows.withColumn("p_value", p_round).withColumn("statistic", F.bround("statistic", 4))
+    return rows.select("test", F.bround("statistic", 4).alias("statistic"), "p", p_value.alias("p_value"), "reject")
+
+
+def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tests in one table, rounded for display, each with a conclusion."""
+    rows = test_results(_series(spark, data_dir), grid_jobs.region_totals(spark, data_dir))
     claim = (F.when(F.col("test") == "shapiro_wilk", F.lit("the yearly totals are normally distributed"))
              .when(F.col("test") == "t_test", F.lit("the mean yearly total equals the reference value"))
              .when(F.col("test") == "z_test", F.lit("the mean yearly total equals the reference value"))

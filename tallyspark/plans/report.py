@@ -57,18 +57,7 @@ def _metrics(v: GridViews) -> DataFrame:
 
 
 def _tests(v: GridViews) -> DataFrame:
-    sw = inference.shapiro_wilk(v.years).select(F.lit("shapiro_wilk").alias("test"),
-                                                F.col("w").alias("statistic"), "p", "reject")
-    tt = inference.t_test(v.years).select(F.lit("t_test").alias("test"), "statistic", "p", "reject")
-    zt = inference.z_test(v.years).select(F.lit("z_test").alias("test"), "statistic", "p", "reject")
-    regions = summaries.region_totals(v.states, v.regions)
-    cs = inference.chi_square_equal_shares(regions).select(F.lit("chi_square").alias("test"),
-                                                           "statistic", "p", "reject")
-    return sw.unionByName(tt).unionByName(zt).unionByName(cs).select(
-        "test", F.bround("statistic", 4).alias("statistic"),
-        F.when(F.col("test") == "chi_square",
-               F.when(F.col("p") <= 0.000001, F.lit(0.0)).otherwise(F.bround("p", 6)))
-        .otherwise(F.bround("p", 4)).alias("p_value"), "reject")
+    return national.test_results(v.years, summaries.region_totals(v.states, v.regions)).drop("p")
 
 
 def _insights(v: GridViews) -> DataFrame:
@@ -134,9 +123,9 @@ def formatted_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     grand = years.agg(F.sum("total").alias("t")).select(
         F.lit("grand_total").alias("measure"), F.lit("all").alias("key"),
         F.col("t").cast("double").alias("value"), compact(F.col("t")).alias("text"))
-    tests = national.hypothesis_report(spark, data_dir)
+    tests = national.test_results(years, grid_jobs.region_totals(spark, data_dir))
     pvals = tests.select(F.lit("p_value").alias("measure"), F.col("test").alias("key"),
-                         F.col("p_value").alias("value"), p_value_text(F.col("p_value")).alias("text"))
+                         F.col("p_value").alias("value"), p_value_text(F.col("p")).alias("text"))
     return totals.unionByName(change).unionByName(states).unionByName(grand).unionByName(pvals)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.functions.display import compact, p_value_text
 from tallyspark.functions.distributions import t_two_sided_p
 from tallyspark.operators import inference
 
@@ -119,3 +120,18 @@ def test_normal_quantile_matches_standard_library(spark):
             assert r["z"] is None
         else:
             assert r["z"] == pytest.approx(NormalDist().inv_cdf(r["p"]), rel=1e-14, abs=1e-15)
+
+
+def test_far_t_tail_keeps_its_digits(spark):
+    p = spark.range(1).select(t_two_sided_p(F.lit(-1000.0), F.lit(12)).alias("p")).first()["p"]
+    assert p == pytest.approx(6.73551e-31, rel=1e-5)
+    # One degree of freedom is the Cauchy distribution, two has a closed form.
+    one, two = spark.range(1).select(t_two_sided_p(F.lit(1e6), F.lit(1)), t_two_sided_p(F.lit(1e6), F.lit(2))).first()
+    assert one == pytest.approx(2 / np.pi * 1e-6, rel=1e-9)
+    assert two == pytest.approx(1e-12, rel=1e-6)
+
+
+def test_display_strings_round_before_choosing_a_unit(spark):
+    frame = spark.createDataFrame([(999_960, 0.00004), (999_940, 0.0000004), (999, 0.5)], "n long, p double")
+    got = [tuple(r) for r in frame.select(compact(F.col("n")), p_value_text(F.col("p"))).collect()]
+    assert got == [("1.00M", "0.000040"), ("999.9K", "< 0.000001"), ("999", "0.500000")]

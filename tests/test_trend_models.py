@@ -112,11 +112,19 @@ def test_short_series_gives_null_cubic_not_zero(spark):
     assert all(v is None for v in fc.values())
 
 
-def test_constant_series_scores(spark):
-    preds = predictions(spark, [5000] * 13)
+def test_exact_line_in_the_millions_is_forecast_exactly(spark):
+    values = [70_000_000 + 123_457 * i for i in range(13)]
+    got = by_model(trend.forecasts(predictions(spark, values)), "forecast")
+    want = {2016 + i: 70_000_000 + 123_457 * (13 + i) for i in range(10)}
+    assert got["polynomial"] == want
+
+
+@pytest.mark.parametrize("level", [7, 5000, 123457])
+def test_constant_series_scores(spark, level):
+    preds = predictions(spark, [level] * 13)
     scores = {r["model"]: r for r in evaluation.model_scores(preds).collect()}
-    assert scores["linear"]["r2_train"] == 1.0
-    assert scores["random_forest"]["r2_test"] == 1.0
+    for model in scores.values():
+        assert (model["r2_train"], model["r2_test"], model["r2"]) == (1.0, 1.0, 1.0)
     assert scores["linear"]["rmse"] == pytest.approx(0.0, abs=1e-6)
 
 
