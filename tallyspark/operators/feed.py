@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numbers import parse_count
+from tallyspark.session import fresh_location
 
 FIRST_YEAR = 2003
 LAST_YEAR = 2015
@@ -28,23 +29,6 @@ def rank_struct(value: Column | None = None) -> Column:
     return F.struct(*fields)
 
 
-def classify_reports(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
-                     last_year: int = LAST_YEAR) -> DataFrame:
-    """Add ``reason``: null for a valid row, else why it is set aside.
-
-    The first that applies: 'null_district', 'unknown_district', 'bad_year'.
-    Rows without a district are split off before the join, so missing keys
-    never pile up in one join partition.
-    """
-    ids = registry.select("district_id", F.lit(True).alias("_known"))
-    keyed = reports.where(F.col("district_id").isNotNull()).join(ids, "district_id", "left")
-    bad_year = ~F.col("year").between(first_year, last_year)
-    keyed = keyed.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("unknown_district"))
-                             .when(bad_year, F.lit("bad_year"))).drop("_known")
-    missing = reports.where(F.col("district_id").isNull()).withColumn("reason", F.lit("null_district"))
-    return keyed.unionByName(missing)
-
-
 def valid_reports(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
                   last_year: int = LAST_YEAR) -> DataFrame:
     """Rows about a registered district and a year in the span (copies kept)."""
@@ -75,16 +59,22 @@ def quarantine(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_
                last_year: int = LAST_YEAR) -> DataFrame:
     """Invalid reports, one row per report_id, with the reason.
 
-    Copies of a report are identical, so they are folded to one row per
-    report_id first (map-side, before any shuffle) and only the folded
-    reports meet the registry: a report copied many times never crosses
-    the join whole.
+    The distinct districts of the feed are checked against the registry first.
+    The few unknown ones are written and read back, so Spark sees their true
+    size and sends them to the feed's tasks.  Only invalid reports are then
+    shuffled, to fold their copies.
     """
-    folded = reports.groupBy("report_id").agg(F.first("district_id").alias("district_id"),
-                                              F.first("year").alias("year"))
-    return (classify_reports(folded, registry, first_year, last_year)
-            .where(F.col("reason").isNotNull())
-            .select("report_id", "district_id", "year", "reason"))
+    spark = reports.sparkSession
+    path = fresh_location(spark, "unknown_districts")
+    (reports.select("district_id").where("district_id is not null").distinct()
+     .join(registry.select("district_id"), "district_id", "left_anti").write.parquet(path))
+    unknown = spark.read.schema("district_id long").parquet(path).withColumn("_unknown", F.lit(True))
+    reason = (F.when(F.col("district_id").isNull(), F.lit("null_district"))
+              .when(F.col("_unknown"), F.lit("unknown_district"))
+              .when(~F.col("year").between(first_year, last_year), F.lit("bad_year")))
+    return (reports.join(unknown, "district_id", "left").withColumn("reason", reason)
+            .where(F.col("reason").isNotNull()).groupBy("report_id")
+            .agg(F.min(F.struct("district_id", "year", "reason")).alias("_r")).select("report_id", "_r.*"))
 
 
 def current_counts(valid: DataFrame) -> DataFrame:

@@ -94,16 +94,3 @@ def wide_year_sums(grid: Grid, frame: DataFrame | None = None) -> DataFrame:
     sums = frame.agg(*[F.sum(c).alias(c) for c, _ in grid.years])
     return stack_years(Grid(sums, grid.years), [], "total").select(
         "year", F.coalesce("total", F.lit(0)).cast("long").alias("total"))
-
-
-def fill_missing_periods(panel: DataFrame, entities: DataFrame, periods: list[int],
-                         keys: list[str], period: str = "year", value: str = "value") -> DataFrame:
-    """Make a long panel dense: every entity has every period, 0 where absent.
-
-    ``entities`` holds the entity keys (and any attributes to carry).  Each
-    entity row is expanded to the listed periods by a generator, then the
-    recorded values are attached with one equi-join on (keys, period).
-    """
-    dense = entities.select("*", F.explode(F.array(*[F.lit(p) for p in periods])).alias(period))
-    return (dense.join(panel.select(*keys, period, value), keys + [period], "left")
-            .withColumn(value, F.coalesce(F.col(value), F.lit(0).cast("long"))))

@@ -71,13 +71,13 @@ def report_current_counts(spark: SparkSession, data_dir: str, out: str | None =
 
     Redelivered copies collapse in the grouping; the table is written
     partitioned by year and sorted by district within each file, with the
-    quarantine next to it.  Every task of the aggregation writes its own
-    files, so no single task receives a whole year.
+    quarantine next to it.  Rows are rebalanced by year before the write, so
+    files follow the size of the data and a large year spans several tasks.
     """
     out = out or fresh_location(spark, "current_counts")
     rep, reg = reports(spark, data_dir), registry(spark, data_dir)
     counts = feed.keep_known(feed.current_counts(feed.in_span(rep)), reg)
-    (counts.sortWithinPartitions("year", "district_id")
+    (counts.hint("rebalance", "year").sortWithinPartitions("year", "district_id")
      .write.mode("errorifexists").partitionBy("year").parquet(f"{out}/current"))
     feed.quarantine(rep, reg).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/current").select(
@@ -109,7 +109,7 @@ def revision_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MER
     """Build a current-count table from the early feed, then merge the rest into it.
 
     The merged table is written as a new version next to the target; the
-    invalid rows of the batch go to a quarantine table.
+    invalid rows of the whole feed go to a quarantine table.
     """
     out = out or fresh_location(spark, "revision_merge")
     rep, reg = reports(spark, data_dir), registry(spark, data_dir)
@@ -119,7 +119,7 @@ def revision_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = MER
     target.write.mode("errorifexists").parquet(f"{out}/v0")
     merged = feed.keep_known(feed.merge_current(spark.read.parquet(f"{out}/v0"), feed.in_span(batch)), reg)
     merged.write.mode("errorifexists").parquet(f"{out}/v1")
-    feed.quarantine(batch, reg).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    feed.quarantine(rep, reg).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/v1").select(
         "district_id", "year", "value", "revision", "reported_at", "report_id")
 
@@ -134,7 +134,8 @@ def panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_panel(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The dense panel written as a table partitioned by year."""
     out = out or fresh_location(spark, "report_panel")
-    panel_frame(spark, data_dir).write.mode("errorifexists").partitionBy("year").parquet(out)
+    (panel_frame(spark, data_dir).hint("rebalance", "year")
+     .write.mode("errorifexists").partitionBy("year").parquet(out))
     return spark.read.parquet(out).select("district_id", "state", "district",
                                           F.col("year").cast("int"), "value")
 
@@ -142,9 +143,16 @@ def report_panel(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def state_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry state's 13 yearly sums, zeros included: (state, year, total).
 
-    Computed once per job: the models, scores and tests read it several times.
+    Current figures take their district's state and are summed; a zero per state
+    and year stands in where nothing was reported.  Computed once per job: the
+    models, scores and tests read it several times.
     """
-    return materialize(summaries.period_totals(panel_frame(spark, data_dir), ["state"]))
+    reg = registry(spark, data_dir)
+    figures = (current_unchecked(spark, data_dir).join(reg.select("district_id", "state"), "district_id")
+               .select("state", "year", "value"))
+    years = F.explode(F.sequence(F.lit(feed.FIRST_YEAR), F.lit(feed.LAST_YEAR)))
+    zeros = reg.select("state").distinct().select("state", years.alias("year"), F.lit(0).cast("long").alias("value"))
+    return materialize(summaries.period_totals(figures.unionByName(zeros), ["state"]))
 
 
 def district_totals(spark: SparkSession, data_dir: str) -> DataFrame:

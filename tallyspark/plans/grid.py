@@ -60,7 +60,7 @@ def grid_panel_table(spark: SparkSession, data_dir: str, out: str | None = None)
     out = out or fresh_location(spark, "grid_panel")
     raw = raw_grid(spark, data_dir)
     long = panel.grid_panel(panel.clean_grid(raw))
-    long.write.mode("errorifexists").partitionBy("year").parquet(f"{out}/panel")
+    long.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(f"{out}/panel")
     quarantined_cells(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return (spark.read.parquet(f"{out}/panel")
             .select("entity_id", "state", "district", F.col("year").cast("int"), "value"))

@@ -148,7 +148,7 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = ranking.top_k(v.rows, grid_jobs.TOP_DISTRICTS, grid_jobs._district_order()).select(
         "rank", "district", "state", "total",
         short_label(F.col("district"), F.col("state")).alias("label"))
-    share = ranking.share_with_others(v.snapshot, grid_jobs.SHARE_STATES).select("label", "value", "pct")
+    share = ranking.share_with_others(v.snapshot, grid_jobs.SHARE_STATES).select("rank", "label", "value", "pct")
     corr = distribution.year_correlations(v.grid)
     fences = distribution.quantile_fences(v.rows)
     flagged = distribution.flag_upper_outliers(v.rows, fences).where(F.col("outlier"))
@@ -172,7 +172,7 @@ def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "stat_tests": report.as_list(_tests(v), ["test"]),
         "top_state_trends": report.as_list(trends, ["state", "year"]),
         "top_districts": report.as_list(districts, ["rank"]),
-        "share": report.as_list(share, ["value"]),
+        "share": report.as_list(share, ["rank"]),
         "year_correlation": report.as_list(corr, ["year_a", "year_b"]),
         "fences": report.as_row(fences),
         "outlier_count": flagged.agg(F.count(F.lit(1))).scalar(),

@@ -71,13 +71,16 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
     When the session names none, the SQL warehouse folder is used and made the
-    checkpoint folder as well, so ``DataFrame.checkpoint`` works too.
+    checkpoint folder as well, so ``DataFrame.checkpoint`` works too.  On a
+    cluster that folder must not be one machine's own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tallyspark"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
