@@ -10,9 +10,8 @@ approximate variant (``percentile_approx``) bounds the rank error instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.panel import Grid
@@ -89,23 +88,20 @@ def box_stats(totals: DataFrame, group: str = "state", value: str = "total",
 def year_correlations(grid: Grid) -> DataFrame:
     """Pearson r between every ordered pair of year columns, rows as observations.
 
-    Each wide row emits its (a, b) cell pairs for a <= b through a generator,
-    and one grouped aggregation computes covariance and standard deviations
-    per pair, pre-aggregated in every task; there is no self-join on a row
-    key, and the table is scanned once.  Each of the resulting pair rows then
-    yields itself and its mirror image.  A year whose values are all equal
-    has a null r.
+    Each wide row is emitted once per year, with that year's value beside all
+    year columns, and one grouped aggregation takes the covariances of a year
+    with every other, pre-aggregated in every task.  The standard deviations
+    are the roots of a year's covariance with itself.  Each pair with
+    year_a <= year_b yields itself and its mirror image.  A year whose values
+    are all equal has a null r.
     """
-    pairs = [F.struct(F.lit(ya).alias("year_a"), F.lit(yb).alias("year_b"),
-                      F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"))
-             for (a, ya), (b, yb) in combinations(grid.years, 2)]
-    pairs += [F.struct(F.lit(y).alias("year_a"), F.lit(y).alias("year_b"),
-                       F.col(c).cast("double").alias("va"), F.col(c).cast("double").alias("vb"))
-              for c, y in grid.years]
-    stats = (grid.frame.select(F.inline(F.array(*pairs)))
-             .groupBy("year_a", "year_b")
-             .agg(F.covar_samp("va", "vb").alias("cv"), F.stddev_samp("va").alias("sa"),
-                  F.stddev_samp("vb").alias("sb")))
+    cells = [F.struct(F.lit(y).alias("year_a"), F.col(c).cast("double").alias("va")) for c, y in grid.years]
+    rows = grid.frame.select(*(F.col(c).cast("double").alias(c) for c, _ in grid.years), F.inline(F.array(*cells)))
+    shared = rows.groupBy("year_a").agg(*(F.covar_samp("va", c).alias(c) for c, _ in grid.years))
+    pairs = F.array(*(F.struct(F.lit(y).alias("year_b"), F.col(c).alias("cv")) for c, y in grid.years))
+    stats = shared.select("year_a", F.inline(pairs)).where("year_a <= year_b")
+    own = F.max(F.when(F.col("year_a") == F.col("year_b"), F.sqrt("cv")))
+    stats = stats.withColumns({"sa": own.over(Window.partitionBy("year_a")), "sb": own.over(Window.partitionBy("year_b"))})
     defined = (F.col("sa") > 0) & (F.col("sb") > 0)
     r = F.when(F.col("year_a") == F.col("year_b"), F.lit(1.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0),

@@ -55,14 +55,13 @@ def keep_known(frame: DataFrame, registry: DataFrame) -> DataFrame:
     return frame.join(registry.select("district_id"), "district_id", "left_semi")
 
 
-def quarantine(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
-               last_year: int = LAST_YEAR) -> DataFrame:
-    """Invalid reports, one row per report_id, with the reason.
+def rejected_reports(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
+                     last_year: int = LAST_YEAR) -> DataFrame:
+    """Rows of invalid reports, copies included, with the reason.
 
     The distinct districts of the feed are checked against the registry first.
     The few unknown ones are written and read back, so Spark sees their true
-    size and sends them to the feed's tasks.  Only invalid reports are then
-    shuffled, to fold their copies.
+    size and sends them to the feed's tasks.
     """
     spark = reports.sparkSession
     path = fresh_location(spark, "unknown_districts")
@@ -73,7 +72,13 @@ def quarantine(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_
               .when(F.col("_unknown"), F.lit("unknown_district"))
               .when(~F.col("year").between(first_year, last_year), F.lit("bad_year")))
     return (reports.join(unknown, "district_id", "left").withColumn("reason", reason)
-            .where(F.col("reason").isNotNull()).groupBy("report_id")
+            .where(F.col("reason").isNotNull()).drop("_unknown"))
+
+
+def quarantine(reports: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
+               last_year: int = LAST_YEAR) -> DataFrame:
+    """Invalid reports, one row per report_id, with the reason; only they are shuffled."""
+    return (rejected_reports(reports, registry, first_year, last_year).groupBy("report_id")
             .agg(F.min(F.struct("district_id", "year", "reason")).alias("_r")).select("report_id", "_r.*"))
 
 

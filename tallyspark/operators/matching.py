@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.names import normalise_name
 
 
+def registry_names(registry: DataFrame) -> DataFrame:
+    """(district_id, state_key, name_key) for the canonical name and every alias of a district."""
+    names = registry.select(
+        "district_id", normalise_name(F.col("state")).alias("state_key"),
+        F.explode(F.array_union(F.array(F.col("district")),
+                                F.coalesce(F.col("aliases"), F.array().cast("array<string>"))))
+        .alias("_name"))
+    return names.select("district_id", "state_key", normalise_name(F.col("_name")).alias("name_key"))
+
+
 def registry_name_index(registry: DataFrame) -> DataFrame:
     """(state_key, name_key) -> how many districts are known by that name, and the smallest id.
 
@@ -16,13 +26,7 @@ def registry_name_index(registry: DataFrame) -> DataFrame:
     ambiguity), so no id list is gathered and a name shared by many districts
     costs no more than any other; the aggregation combines map-side.
     """
-    names = registry.select(
-        "district_id", normalise_name(F.col("state")).alias("state_key"),
-        F.explode(F.array_union(F.array(F.col("district")),
-                                F.coalesce(F.col("aliases"), F.array().cast("array<string>"))))
-        .alias("_name"))
-    return (names.select("district_id", "state_key", normalise_name(F.col("_name")).alias("name_key"))
-            .groupBy("state_key", "name_key")
+    return (registry_names(registry).groupBy("state_key", "name_key")
             .agg(F.count_distinct("district_id").alias("known"), F.min("district_id").alias("first_id")))
 
 
@@ -49,3 +53,26 @@ def match_to_registry(rows: DataFrame, registry: DataFrame, state: str = "state"
     stateless = (keyed.where(no_state).withColumn("status", F.lit("no_state"))
                  .withColumn("district_id", F.lit(None).cast("long")))
     return stated.drop("known", "first_id").unionByName(stateless).drop("state_key", "name_key")
+
+
+def one_letter_less(name: Column) -> Column:
+    """The name itself and every form of it with one character removed."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    return F.array_union(F.array(name), F.when(F.length(name) > 0, shorter).otherwise(F.array().cast("array<string>")))
+
+
+def misspelt_matches(keys: DataFrame, registry: DataFrame) -> DataFrame:
+    """For distinct (state_key, name_key): how many districts have a name one letter off.
+
+    Two names at most one letter apart share a form with one character removed, so they
+    meet in an equality join and no state's names are compared pair by pair.  Returns the
+    keys with ``candidates`` and, when there is exactly one, its district_id.
+    """
+    forms = keys.select("*", F.explode(one_letter_less(F.col("name_key"))).alias("_form"))
+    known = registry_names(registry).withColumnRenamed("name_key", "_known")
+    known = known.select("*", F.explode(one_letter_less(F.col("_known"))).alias("_form"))
+    close = forms.join(known, ["state_key", "_form"]).where(F.levenshtein("name_key", "_known") == 1)
+    count = F.count_distinct("district_id")
+    return close.groupBy("state_key", "name_key").agg(
+        count.alias("candidates"), F.when(count == 1, F.min("district_id")).alias("district_id"))

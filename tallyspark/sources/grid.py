@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Column names of year cells in the published grid: "y" and four digits.
@@ -52,3 +53,16 @@ def read_grid_csv(spark: SparkSession, path: str, pattern: str = CSV_YEAR_PATTER
         raise ValueError(f"no year column in {path}: {header}")
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .schema(_all_string_schema(header)).csv(path))
+
+
+def write_grid_csv(grid: DataFrame, path: str) -> None:
+    """Write a table as CSV with a header; nulls are empty fields, names keep their spaces."""
+    (grid.write.option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def convert_grid_csv(spark: SparkSession, csv_path: str, path: str) -> None:
+    """Write a spreadsheet export as the Parquet grid that every grid job reads."""
+    frame = read_grid_csv(spark, csv_path)
+    years = {name: f"y{year:04d}" for name, year in year_columns(frame.columns, CSV_YEAR_PATTERN)}
+    frame.select(*(F.col(f"`{c}`").alias(years.get(c, c.lower())) for c in frame.columns)).write.parquet(path)
