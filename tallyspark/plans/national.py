@@ -110,34 +110,38 @@ def chi_square_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_results(series: DataFrame, regions: DataFrame) -> DataFrame:
     """The four tests of a yearly series and its region totals, one row each.
 
-    Columns: test, statistic (4 decimals), p (unrounded), p_value (rounded for
-    display) and reject.
+    Columns: test, hypothesis, statistic (4 decimals), p (unrounded), p_value
+    (rounded for display), reject, conclusion, and what a test rests on: n, mean
+    and sd of the series, or the regions' observed and expected totals.
     """
     sw = inference.shapiro_wilk(series).withColumnRenamed("w", "statistic")
     results = {"shapiro_wilk": sw, "t_test": inference.t_test(series), "z_test": inference.z_test(series),
                "chi_square": inference.chi_square_equal_shares(regions)}
-    rows = reduce(DataFrame.unionByName, [
-        frame.select(F.lit(name).alias("test"), "statistic", "p", "reject") for name, frame in results.items()])
+    details = ("n", "mean", "sd", "observed", "expected")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        frame.select(F.lit(name).alias("test"), "statistic", "p", "reject", *(c for c in details if c in frame.columns))
+        for name, frame in results.items()])
     p_value = (F.when(F.col("test") == "chi_square",
                       F.when(F.col("p") <= 0.000001, F.lit(0.0)).otherwise(F.bround("p", 6)))
                .otherwise(F.bround("p", 4)))
-    return rows.select("test", F.bround("statistic", 4).alias("statistic"), "p", p_value.alias("p_value"), "reject")
-
-
-def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four tests in one table, rounded for display, each with a conclusion."""
-    rows = test_results(_series(spark, data_dir), grid_jobs.region_totals(spark, data_dir))
+    rounded = rows.withColumns({"statistic": F.bround("statistic", 4), "p_value": p_value})
     claim = (F.when(F.col("test") == "shapiro_wilk", F.lit("the yearly totals are normally distributed"))
-             .when(F.col("test") == "t_test", F.lit("the mean yearly total equals the reference value"))
-             .when(F.col("test") == "z_test", F.lit("the mean yearly total equals the reference value"))
-             .otherwise(F.lit("accidents are spread equally over the regions")))
-    verdict = (F.when(F.col("reject").isNull(), F.lit("the test is undefined for this data"))
+             .when(F.col("test") == "chi_square", F.lit("accidents are spread equally over the regions"))
+             .otherwise(F.lit("the mean yearly total equals the reference value")))
+    verdict = (F.when(F.col("reject").isNull(), F.lit("undefined for this data"))
                .when(F.col("reject"), F.lit("rejected")).otherwise(F.lit("not rejected")))
     conclusion = F.format_string("Statistic %s, p-value %s: the hypothesis that %s is %s.",
                                  F.coalesce(F.col("statistic").cast("string"), F.lit("n/a")),
                                  F.coalesce(F.col("p_value").cast("string"), F.lit("n/a")),
                                  claim, verdict)
-    return rows.select("test", "statistic", "p_value", "reject", conclusion.alias("conclusion"))
+    return rounded.select("test", claim.alias("hypothesis"), "statistic", "p", "p_value", "reject",
+                          conclusion.alias("conclusion"), *details)
+
+
+def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four tests in one table, rounded for display, each with a conclusion."""
+    rows = test_results(_series(spark, data_dir), grid_jobs.region_totals(spark, data_dir))
+    return rows.select("test", "statistic", "p_value", "reject", "conclusion")
 
 
 # ------------------------------------------------------------ reference SQL

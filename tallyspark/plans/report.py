@@ -57,7 +57,10 @@ def _metrics(v: GridViews) -> DataFrame:
 
 
 def _tests(v: GridViews) -> DataFrame:
-    return national.test_results(v.years, summaries.region_totals(v.states, v.regions)).drop("p")
+    """The four tests with what they rest on; the observed totals as a list, which can be sorted."""
+    observed = F.transform(F.map_entries("observed"), lambda e: F.struct(e["key"].alias("region"), e["value"].alias("total")))
+    tests = national.test_results(v.years, summaries.region_totals(v.states, v.regions))
+    return tests.drop("p").withColumn("observed", observed)
 
 
 def _insights(v: GridViews) -> DataFrame:

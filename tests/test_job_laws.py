@@ -246,3 +246,12 @@ def test_region_forecasts_by_numpy(spark, small_dir):
         for yr in range(2016, 2026):
             assert abs(fc[(region, yr)]["linear"] - forecast_count(np.polyval(line, yr))) <= 1
             assert abs(fc[(region, yr)]["polynomial"] - forecast_count(np.polyval(cubic, yr - tx.mean()))) <= 1
+
+
+def test_dashboard_states_what_each_test_rests_on(spark, small_dir):
+    tests = {t["test"]: t for t in json.loads(report.dashboard_report(spark, small_dir).first()["report"])["stat_tests"]}
+    moments = grid.series_moments(spark, small_dir).first()
+    assert (tests["t_test"]["n"], round(tests["t_test"]["mean"], 6)) == (moments["n"], round(moments["mean"], 6))
+    assert tests["chi_square"]["observed"] and tests["chi_square"]["expected"] > 0
+    told = {r["test"]: r["conclusion"] for r in national.hypothesis_report(spark, small_dir).collect()}
+    assert {name: t["conclusion"] for name, t in tests.items()} == told

@@ -14,7 +14,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyspark.plans import feed, grid, national, report
+from tallyspark.plans import exchange, feed, grid, national, report, review
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas", "MapInArrow")
@@ -27,7 +27,7 @@ RAW = re.compile(r"FileScan")
 
 def batch_jobs():
     jobs = []
-    for module in (grid, national, feed, report):
+    for module in (grid, national, feed, report, review, exchange):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
