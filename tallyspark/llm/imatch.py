@@ -4,26 +4,35 @@ A term is the 20-bit hash of a lower-cased word, so the corpus-wide lexicon is a
 of 128 kB whatever the corpus holds.  Terms inside the chosen band of inverse
 document frequency are dealt to randomised lexicon subsets; the sorted distinct terms
 of each subset are hashed.  Two texts are alike by the share of subset hashes they share.
+
+An edit leaves a subset alone only if the text has few terms in it.  The subsets
+therefore come in levels: the first takes every term and suits short texts, each
+further one takes a quarter as many and suits texts four times as long.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.session import fresh_location
 
 TERM_BITS = 20
-SUBSETS = 16
-# Each subset holds one in so many terms of the lexicon; few terms a subset survive edits.
-DEAL = 64
+# Each level has so many subsets, and each of them holds one in LEVELS[i] terms of the lexicon.
+LEVEL_SUBSETS = 32
+LEVELS = (32, 128, 512, 2048, 8192)
+SUBSETS = LEVEL_SUBSETS * len(LEVELS)
+# Places for the hash of a whole text, which follow those of the subsets.
+WHOLE = 4
 SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
 def terms(text: Column) -> Column:
     """Distinct hashed terms of a text, sorted."""
     words = F.filter(F.split(F.lower(text), SEPARATORS), lambda w: w != "")
-    return F.array_sort(F.array_distinct(F.transform(
+    return F.sort_array(F.array_distinct(F.transform(
         words, lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << TERM_BITS) - 1)))))
 
 
@@ -41,35 +50,57 @@ def lexicon(documents: DataFrame, rarest: float, commonest: float) -> DataFrame:
     return rows.agg(F.transform(F.array_sort(F.collect_list("w")), lambda w: w["bits"]).alias("bitmap"))
 
 
-def fingerprint(text: Column, bitmap: Column) -> Column:
-    """Four hex digits for each subset of the lexicon, dots where the text has no term of it."""
-    # Wrapping a value in a one-element array binds it to a name, so it is computed once.
+def bound(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with the value computed once: a one-element array binds it to a name."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def subset_hashes(text: Column, bitmap: Column) -> Column:
+    """Place and 16-bit hash (place << 16 | hash) of every lexicon subset in which the text has a term."""
     def in_lexicon(known: Column) -> Column:
         return F.filter(terms(text), lambda t: F.getbit(F.get(known, F.shiftright(t, 6).cast("int")),
                                                         t.bitwiseAND(F.lit(63)).cast("int")) == 1)
 
-    def dealt(known: Column) -> Column:
-        return F.filter(known, lambda t: F.pmod(F.xxhash64(t, F.lit(17)), F.lit(DEAL)) < SUBSETS)
+    def dealt(found: Column) -> Column:
+        def level(i: int, one_in: int) -> Column:
+            def subset(t: Column) -> Column:
+                return F.xxhash64(t, F.lit(17 + i)).bitwiseAND(F.lit(one_in - 1))
+            own = F.filter(found, lambda t: subset(t) < LEVEL_SUBSETS) if one_in > LEVEL_SUBSETS else found
+            return F.transform(own, lambda t: F.shiftleft(subset(t) + i * LEVEL_SUBSETS, TERM_BITS) + t)
+        return F.sort_array(F.concat(*(level(i, one_in) for i, one_in in enumerate(LEVELS))))
+
+    def hashes(placed: Column) -> Column:
+        def place(i: Column) -> Column:
+            return F.shiftright(F.get(placed, i), TERM_BITS)
+
+        def one(start: Column, end: Column) -> Column:
+            own = F.xxhash64(F.slice(placed, start + 1, end - start)).bitwiseAND(F.lit(0xFFFF))
+            return (F.shiftleft(place(start), 16) + own).cast("int")
+        edges = F.filter(F.sequence(F.lit(0), F.size(placed)), lambda i: ~place(i).eqNullSafe(place(i - 1)))
+        return bound(edges, lambda e: F.transform(
+            F.slice(e, F.lit(1), F.greatest(F.size(e) - 1, F.lit(0))), lambda start, i: one(start, F.get(e, i + 1))))
 
-    def hashes(known: Column) -> Column:
-        def one(k: Column) -> Column:
-            own = F.filter(known, lambda t: F.pmod(F.xxhash64(t, F.lit(17)), F.lit(DEAL)) == k)
-            return F.when(F.size(own) == 0, "....").otherwise(
-                F.lower(F.right(F.lpad(F.hex(F.xxhash64(own)), 16, "0"), F.lit(4))))
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one), "")
-
-    found = F.get(F.transform(F.transform(F.array(bitmap), lambda b: dealt(in_lexicon(b))), hashes), F.lit(0))
     # A text without any such term is known by its whole hash, so only equal texts look equal.
-    whole = F.repeat(F.lower(F.lpad(F.hex(F.xxhash64(text)), 16, "0")), F.lit(SUBSETS // 4))
-    return F.get(F.transform(F.array(found), lambda f: F.when(f == "." * (4 * SUBSETS), whole).otherwise(f)), F.lit(0))
+    whole = F.array(*(((F.shiftrightunsigned(F.xxhash64(text), 16 * i).bitwiseAND(F.lit(0xFFFF))) + ((SUBSETS + i) << 16)).cast("int")
+                      for i in range(WHOLE)))
+    found = bound(bound(bound(bitmap, in_lexicon), dealt), hashes)
+    return bound(found, lambda f: F.when(F.size(f) == 0, whole).otherwise(f))
+
+
+def fingerprint(hashes: Column) -> Column:
+    """Four hex digits for each place, dots where the text has no hash."""
+    def digits(h: Column, i: Column) -> Column:
+        before = F.coalesce(F.shiftright(F.get(hashes, i - 1), 16), F.lit(-1))
+        return F.concat(F.repeat(F.lit("...."), F.shiftright(h, 16) - before - 1),
+                        F.lower(F.lpad(F.hex(h.bitwiseAND(F.lit(0xFFFF))), 4, "0")))
+    return F.rpad(F.array_join(F.transform(hashes, digits), ""), 4 * (SUBSETS + WHOLE), ".")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Equal subset hashes over the subsets in which either text has a term; 1 for equal fingerprints."""
-    places = F.sequence(F.lit(1), F.lit(4 * SUBSETS - 3), F.lit(4))
-    used = F.filter(places, lambda i: (F.substring(a, i, F.lit(4)) != "....") | (F.substring(b, i, F.lit(4)) != "...."))
-    same = F.filter(used, lambda i: F.substring(a, i, F.lit(4)) == F.substring(b, i, F.lit(4)))
-    return F.when(a == b, 1.0).otherwise(F.size(same) / F.size(used))
+    """Equal subset hashes over the subsets in which either text has a term; 1 for equal texts."""
+    def places(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h: F.shiftright(h, 16))
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(places(a), places(b)))
 
 
 def block_of(doc_id: Column, bounds: list[int]) -> Column:
@@ -116,15 +147,16 @@ def edited_likeness(documents: DataFrame, rarest: float = 0.001, commonest: floa
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lexicon(texts, rarest, commonest).write.parquet(path := fresh_location(spark, "lexicon"))
     bitmap = F.broadcast(spark.read.parquet(path))
-    marked = texts.crossJoin(bitmap).select("doc_id", "text", fingerprint(F.col("text"), F.col("bitmap")).alias("fingerprint"))
+    marked = texts.crossJoin(bitmap).select("doc_id", "text", subset_hashes(F.col("text"), F.col("bitmap")).alias("hashes"))
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = with_next(marked, ["text", "fingerprint"]).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
+    edited = with_next(marked, ["text", "hashes"]).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), "hashes", "next_hashes",
         F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                  F.substring("next_text", F.lit(1), half)).alias("edited"))
     return edited.crossJoin(bitmap).select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "next_fingerprint",
-        fingerprint(F.col("edited"), F.col("bitmap")).alias("edited_fingerprint"),
-    ).select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-             likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-             likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "hashes", "next_hashes",
+        subset_hashes(F.col("edited"), F.col("bitmap")).alias("edited_hashes"),
+    ).select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("hashes")).alias("fingerprint"),
+             fingerprint(F.col("edited_hashes")).alias("edited_fingerprint"),
+             likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+             likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
