@@ -3,8 +3,10 @@
 A template is a host with the first segments of its paths, where variable segments
 (numbers, long or mixed names, and segments seen rarely below their parent) become
 ``*``.  Templates whose labelled shares do not differ measurably from their parent's
-are merged with it.  A URL is blocked when the smoothed share of blocked labels of
-its template is above a half.
+are merged with it.  A template without labels says nothing about its host's other
+paths and learns nothing from them: it is judged by the same path on other hosts if
+those agree, else by a neutral prior.  A URL is blocked when the smoothed share of
+blocked labels of its template is above a half.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The expected share of blocked URLs where nothing is known.
+PRIOR = 0.25
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
          ("allow", "com/fr/"), ("block", "com/de/"))
 
@@ -56,9 +60,20 @@ def judge_urls(pages: DataFrame, rules=RULES, depth: int = 2, smoothing: float =
     leaves = judged.groupBy("host", "first", "second").agg(
         F.count("*").alias("n"), F.count("decided").alias("labelled"),
         F.count(F.when(F.col("decided") == "block", 1)).alias("blocked"))
-    totals = leaves.groupBy("host").agg(*(F.sum(c).alias(f"host_{c}") for c in ("n", "labelled", "blocked")))
     branches = leaves.groupBy("host", "first").agg(*(F.sum(c).alias(f"branch_{c}") for c in ("n", "labelled", "blocked")))
-    tree = leaves.join(branches, ["host", "first"]).join(totals, "host")
+    totals = branches.groupBy("host").agg(F.sum("branch_n").alias("host_n"))
+
+    def elsewhere(rows: DataFrame, blocked: str, labelled: str, keys: list[str], name: str) -> DataFrame:
+        # Every host counts once, however many pages it has.  Hosts agree when their mean
+        # share is two standard errors away from a half, which takes five hosts at least.
+        seen = rows.where(F.col(labelled) > 0).groupBy(*keys).agg(
+            F.count("*").alias("hosts"), F.avg(F.col(blocked) / F.col(labelled)).alias("mean"))
+        return seen.where(F.abs(F.col("mean") - 0.5) > 1 / F.sqrt("hosts")).select(
+            *keys, ((F.col("mean") * F.col("hosts") + smoothing * PRIOR) / (F.col("hosts") + smoothing)).alias(name))
+
+    tree = (leaves.join(branches, ["host", "first"]).join(totals, "host")
+            .join(elsewhere(branches, "branch_blocked", "branch_labelled", ["first"], "other_branches"), "first", "left")
+            .join(elsewhere(leaves, "blocked", "labelled", ["first", "second"], "other_leaves"), ["first", "second"], "left"))
 
     def smooth(blocked: str, labelled: str, prior: Column) -> Column:
         return (F.col(blocked) + smoothing * prior) / (F.col(labelled) + smoothing)
@@ -68,18 +83,28 @@ def judge_urls(pages: DataFrame, rules=RULES, depth: int = 2, smoothing: float =
         error = F.sqrt(F.greatest(prior * (1 - prior), F.lit(0.01)) / F.greatest(F.col(labelled), F.lit(1)))
         return (F.col(labelled) > 0) & (F.abs(F.col(blocked) / F.greatest(F.col(labelled), F.lit(1)) - prior) > 2 * error)
 
-    tree = tree.withColumn("host_share", smooth("host_blocked", "host_labelled", F.lit(0.25)))
+    tree = tree.withColumn("outside", F.coalesce("other_branches", F.lit(PRIOR)))
     own = F.col("branch_n") >= rare * F.col("host_n")
-    tree = tree.withColumn("branch", own & differs("branch_blocked", "branch_labelled", F.col("host_share")))
+    tree = tree.withColumn("branch", own & differs("branch_blocked", "branch_labelled", F.col("outside")))
     tree = tree.withColumn("branch_share", F.when(
-        F.col("branch"), smooth("branch_blocked", "branch_labelled", F.col("host_share"))).otherwise(F.col("host_share")))
-    tree = tree.withColumn("leaf", F.col("branch") & differs("blocked", "labelled", F.col("branch_share")))
+        F.col("branch"), smooth("branch_blocked", "branch_labelled", F.col("outside"))).otherwise(F.col("outside")))
+    named = F.col("n") >= rare * F.col("branch_n")
+    tree = tree.withColumns({"leaf": F.col("branch") & named & differs("blocked", "labelled", F.col("branch_share")),
+                             "unknown": (F.col("labelled") == 0) & (named | ~F.col("branch"))})
+
+    def template(host: str, first: str, second: str) -> Column:
+        return F.concat_ws("/", *(F.lit("*") if c == "*" else F.col(c) for c in (host, first, second)))
+
     tree = tree.select(
         "host", "first", "second",
-        F.concat("host", F.lit("/"), F.when(F.col("branch"), F.col("first")).otherwise("*"), F.lit("/"),
-                 F.when(F.col("leaf"), F.col("second")).otherwise("*")).alias("template"),
-        F.when(F.col("leaf"), smooth("blocked", "labelled", F.col("branch_share"))).otherwise(F.col("branch_share"))
-        .alias("block_share"))
+        F.when(F.col("leaf"), template("host", "first", "second"))
+        .when(F.col("unknown") & F.col("other_leaves").isNotNull(), template("*", "first", "second"))
+        .when(F.col("branch") & ~F.col("unknown"), template("host", "first", "*"))
+        .when(F.col("other_branches").isNotNull(), template("*", "first", "*"))
+        .otherwise(template("*", "*", "*")).alias("template"),
+        F.when(F.col("leaf"), smooth("blocked", "labelled", F.col("branch_share")))
+        .when(F.col("unknown"), F.coalesce("other_leaves", "outside"))
+        .otherwise(F.col("branch_share")).alias("block_share"))
     return judged.join(tree, ["host", "first", "second"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("decided", F.when(F.col("block_share") > 0.5, "block").otherwise("allow")).alias("verdict"),
