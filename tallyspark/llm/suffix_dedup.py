@@ -1,6 +1,7 @@
 """Removal of repeated passages: every byte under a string of ``length`` bytes seen earlier.
 
 Earlier means in a document with a smaller doc_id, or further left in the same one.
+Rows that share a doc_id are told apart by a number and come in its order.
 Each string of that length is owned by an anchor, the smallest hash among its 40-byte
 parts, so equal strings have equal anchors.  Only stretches whose anchor occurs twice
 are compared: they meet by anchor, their suffixes are put in suffix order by the name
@@ -85,13 +86,30 @@ def repeated_anchors(documents: DataFrame, length: int) -> np.ndarray:
     return marks
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """The documents with ``_copy``, which tells rows of one doc_id apart; 0 where the doc_id is the only one.
+
+    Only rows that share their doc_id are written, so that every later read sees the same numbers.
+    """
+    spark = documents.sparkSession
+    (documents.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+     .write.parquet(path := fresh_location(spark, "shared-ids")))
+    shared = spark.read.parquet(path)
+    single = documents.withColumn("_copy", F.lit(0).cast("long"))
+    if shared.isEmpty():
+        return single
+    (documents.join(shared, "doc_id", "left_semi").withColumn("_copy", F.monotonically_increasing_id())
+     .write.parquet(path := fresh_location(spark, "shared-id-rows")))
+    return single.join(shared, "doc_id", "left_anti").unionByName(spark.read.parquet(path))
+
+
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
-    """doc_id, start and end of stretches (in UTF-8 bytes) that occur earlier; they may overlap.
+    """doc_id, _copy, start and end of stretches (in UTF-8 bytes) that occur earlier; they may overlap.
 
-    ``documents`` needs doc_id, which must tell rows apart, and text.  Rows without a
-    doc_id have no place in the order and are left out.
+    ``documents`` needs doc_id and _copy, which together tell rows apart, and text.  Rows
+    without a doc_id have no place in the order and are left out.
     """
-    documents = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
+    documents = documents.select("doc_id", "_copy", "text").where("doc_id is not null and text is not null")
     shared = documents.sparkSession.sparkContext.broadcast(repeated_anchors(documents, length))
 
     def stretches(batches):
@@ -105,21 +123,21 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
                 sizes = counts + length - 1
                 bounds = offsets_of(sizes)
                 bytes_ = binary_rows(data[np.repeat(first - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds)
-                docs = rows.column("doc_id").to_numpy()[texts]
+                docs, copies = (rows.column(c).to_numpy()[texts] for c in ("doc_id", "_copy"))
                 within = first - offsets[texts]
                 # Of equal stretches in this chunk only the first travels; the others have their match.
                 codes = bytes_.dictionary_encode().indices.to_numpy()
-                order = np.lexsort((within, docs, codes))
+                order = np.lexsort((within, copies, docs, codes))
                 known = np.zeros(len(order), bool)
                 known[order[1:]] = codes[order[1:]] == codes[order[:-1]]
                 keys = np.where(known, docs * 1_000_003 + within, anchors)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(docs), pa.array(within), pa.array(counts),
+                    [pa.array(keys), pa.array(docs), pa.array(copies), pa.array(within), pa.array(counts),
                      pa.array(known), pc.if_else(pa.array(known), pa.scalar(b"", pa.large_binary()), bytes_).cast(pa.binary())],
-                    ["key", "doc_id", "start", "n", "known", "bytes"])
+                    ["key", "doc_id", "_copy", "start", "n", "known", "bytes"])
 
     def matched(rows: pa.Table) -> pa.RecordBatch:
-        docs, start, counts, known = (rows.column(c).to_numpy() for c in ("doc_id", "start", "n", "known"))
+        docs, copies, start, counts, known = (rows.column(c).to_numpy() for c in ("doc_id", "_copy", "start", "n", "known"))
         content = rows.column("bytes").combine_chunks().cast(pa.large_binary())
         if isinstance(content, pa.ChunkedArray):
             content = pa.concat_arrays(content.chunks)
@@ -139,9 +157,10 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         whole = np.flatnonzero(known)
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([docs[row[begins]], docs[whole]])),
+             pa.array(np.concatenate([copies[row[begins]], copies[whole]])),
              pa.array(np.concatenate([start[row[begins]] + offset[begins], start[whole]])),
              pa.array(np.concatenate([start[row[ends]] + offset[ends] + length, start[whole] + counts[whole] + length - 1]))],
-            ["doc_id", "start", "end"])
+            ["doc_id", "_copy", "start", "end"])
 
     def match(batches):
         held: pa.Table | None = None
@@ -157,14 +176,15 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
         if held is not None and held.num_rows:
             yield matched(held)
 
-    met = (documents.mapInArrow(stretches, "key long, doc_id long, start long, n long, known boolean, bytes binary")
-           .repartition("key").sortWithinPartitions("key", "doc_id", "start"))
-    return met.mapInArrow(match, "doc_id long, start long, end long")
+    met = (documents.mapInArrow(stretches, "key long, doc_id long, _copy long, start long, n long, known boolean, bytes binary")
+           .repartition("key").sortWithinPartitions("key", "doc_id", "_copy", "start"))
+    return met.mapInArrow(match, "doc_id long, _copy long, start long, end long")
 
 
-def cut_spans(documents: DataFrame, spans: DataFrame, result: Callable, schema: str) -> DataFrame:
+def cut_spans(documents: DataFrame, length: int, result: Callable, schema: str) -> DataFrame:
     """Apply ``result(row columns, removed bytes, spans, kept bytes)`` to every document."""
-    listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    documents = numbered(documents)
+    listed = written_spans(documents, length).groupBy("doc_id", "_copy").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
 
     def cut(batches):
         for batch in batches:
@@ -184,7 +204,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame, result: Callable, schema:
                 rows.append((len(data), removed, runs, b"".join(kept)))
             yield result(batch, rows)
 
-    return documents.join(listed, "doc_id", "left").mapInArrow(cut, schema)
+    return documents.join(listed, ["doc_id", "_copy"], "left").mapInArrow(cut, schema)
 
 
 def repeat_digests(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -197,7 +217,7 @@ def repeat_digests(documents: DataFrame, length: int = 100) -> DataFrame:
              pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return cut_spans(documents.select("doc_id", "text"), written_spans(documents, length), digest,
+    return cut_spans(documents.select("doc_id", "text"), length, digest,
                      "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -221,4 +241,4 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
         gone = pa.array([r[1] > 0 and not r[3].strip() for r in rows], pa.bool_())
         return table.filter(pc.invert(gone))
 
-    return cut_spans(documents, written_spans(documents, length), replace, schema).select(*columns)
+    return cut_spans(documents, length, replace, schema).select(*columns)
