@@ -14,11 +14,12 @@ def normalise_name(name: Column) -> Column:
     """Trim, collapse inner white space to one space and fold case.
 
     Case folding is upper- then lower-casing, which also folds letters whose
-    capital is two letters (German sharp s).  Accents are kept.
+    capital is two letters (German sharp s, small or capital).  Accents are kept.
     """
     collapsed = F.regexp_replace(F.regexp_replace(name, EDGE_SPACE_PATTERN, ""),
                                  INNER_SPACE_PATTERN, " ")
-    return F.lower(F.upper(collapsed))
+    # The empty string keeps the optimizer from merging the two steps into a plain lower().
+    return F.lower(F.concat(F.upper(F.replace(collapsed, F.lit("ẞ"), F.lit("ß"))), F.lit("")))
 
 
 def blank_to_null(name: Column) -> Column:

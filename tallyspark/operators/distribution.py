@@ -1,10 +1,10 @@
 """Quantiles, Tukey fences, outliers, box-plot figures and correlations.
 
 Exact quantiles count the rows per distinct value first, so a hot group's rows
-are folded in their own tasks, and then use Spark's ``percentile`` with those
-counts as frequencies; it interpolates linearly between order statistics.  That
-is cheap for integer counts, whose distinct values are few.  For other data the
-approximate variant (``percentile_approx``) bounds the rank error instead.
+are folded in their own tasks, and then look up the places they need in those
+counts, dealt out by range (``operators.ordered``).  No task holds all distinct
+values of a group.  The approximate variant (``percentile_approx``) takes one
+pass and bounds the rank error instead.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.ordered import exact_quantiles
 from tallyspark.operators.panel import Grid
 
 # Tukey's fence multiplier.
@@ -28,15 +29,12 @@ def value_counts(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 def quantile_fences(frame: DataFrame, value: str = "total", by: Sequence[str] = (),
                     k: float = TUKEY_K, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """q1, q3, iqr and both Tukey fences of ``value`` (per ``by`` key)."""
-    x = F.col(value)
     if exact:
-        frame = value_counts(frame, value, by)
-        qs = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)), F.col("rows"))
+        found = exact_quantiles(value_counts(frame, value, by), value, (0.25, 0.75), by)
     else:
-        qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.75)), accuracy).cast("array<double>")
-    return (frame.groupBy(*by).agg(qs.alias("_q"))
-            .select(*by, F.col("_q")[0].cast("double").alias("q1"),
-                    F.col("_q")[1].cast("double").alias("q3"))
+        found = frame.groupBy(*by).agg(F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
+                                       .cast("array<double>").alias("quantiles"))
+    return (found.select(*by, F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
             .withColumn("iqr", F.col("q3") - F.col("q1"))
             .withColumn("lower", F.col("q1") - k * F.col("iqr"))
             .withColumn("upper", F.col("q3") + k * F.col("iqr")))
@@ -56,7 +54,7 @@ def flag_upper_outliers(totals: DataFrame, fences: DataFrame, value: str = "tota
 
 def box_stats(totals: DataFrame, group: str = "state", value: str = "total",
               k: float = TUKEY_K) -> DataFrame:
-    """Quartiles, whiskers and fliers of ``value`` within every group, in two passes.
+    """Quartiles, whiskers and fliers of ``value`` within every group.
 
     A whisker is the most extreme value within k IQR of the box, never inside
     the box.  A value lies beyond its whisker exactly when it lies beyond the
@@ -64,11 +62,9 @@ def box_stats(totals: DataFrame, group: str = "state", value: str = "total",
     pass over the counts per distinct value joined to the per-group quartiles.
     """
     counts = value_counts(totals, value, [group])
-    quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    stats = (counts.groupBy(group)
-             .agg(F.percentile(F.col(value), quarters, F.col("rows")).alias("_q"), F.sum("rows").alias("n"))
-             .select(group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3"))
+    q = F.col("quantiles")
+    stats = (exact_quantiles(counts, value, (0.25, 0.5, 0.75), [group])
+             .select(group, "n", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
              .withColumn("_lo", F.col("q1") - k * (F.col("q3") - F.col("q1")))
              .withColumn("_hi", F.col("q3") + k * (F.col("q3") - F.col("q1"))))
     x = F.col(value)

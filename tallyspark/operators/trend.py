@@ -15,8 +15,8 @@ aggregation; nothing is collected to the driver.
 * Forest: trees grown to pure leaves on one feature.  Such a tree predicts
   the value of the nearest in-bag period (the earlier one on a tie, as a
   midpoint split sends it left), so the forest needs no tree learner: each
-  tree's bootstrap is drawn by hashing (seed, tree, draw), and its
-  prediction is a nearest-neighbour lookup among its in-bag points.  A
+  tree's bootstrap is drawn by hashing (seed, tree, draw), and one ordered
+  pass over its in-bag points gives the periods that each of them covers.  A
   series' points are bounded by its number of periods, so they are carried
   as one small array per series.
 """
@@ -167,21 +167,18 @@ def forest_predictions(split_series: DataFrame, by: Sequence[str] = (), period:
     draws = F.transform(F.sequence(F.lit(0), n - 1),
                         lambda d: _drawn_index(seed, F.col("tree"), d, n))
     inbag = F.transform(F.array_sort(F.array_distinct(draws)), lambda i: F.col("pts")[i])
-    queries = F.sequence(F.col("_first"), F.col("_last") + horizon)
-
-    def nearest(q: Column) -> Column:
-        start = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast("double").alias("y"))
-        best = F.aggregate(
-            F.col("_inbag"), start,
-            lambda acc, p: F.when(F.abs(q.cast("double") - p["x"]) < acc["d"],
-                                  F.struct(F.abs(q.cast("double") - p["x"]).alias("d"),
-                                           p["y"].alias("y"))).otherwise(acc))
-        return F.struct(q.alias("q"), best["y"].alias("y"))
-
-    per_tree = (trees_df.withColumn("_inbag", inbag)
-                .select(*keys, F.explode(F.transform(queries, nearest)).alias("_p")))
-    result = (per_tree.groupBy(*keys, F.col("_p.q").alias(period))
-              .agg(F.avg("_p.y").alias("prediction")))
+    # A period belongs to the nearest in-bag point, the earlier one on a tie: each point
+    # covers the periods from just after the midpoint on its left to the one on its right.
+    middles = F.zip_with(F.slice("_inbag", 1, F.size("_inbag") - 1), F.slice("_inbag", 2, F.size("_inbag")),
+                         lambda a, b: F.floor((a["x"] + b["x"]) / 2))
+    bounds = F.concat(F.array(F.col("_first").cast("long") - 1), middles, F.array(F.col("_last").cast("long") + horizon))
+    covered = F.arrays_zip(F.slice("_bounds", 1, F.size("_inbag")).alias("after"),
+                           F.slice("_bounds", 2, F.size("_inbag")).alias("until"), F.col("_inbag.y").alias("y"))
+    per_tree = (trees_df.withColumn("_inbag", inbag).withColumn("_bounds", bounds)
+                .select(*keys, F.inline(covered)).where("after < until")
+                .select(*keys, F.explode(F.sequence(F.col("after") + 1, F.col("until"))).alias("_q"), "y"))
+    result = (per_tree.groupBy(*keys, F.col("_q").cast(split_series.schema[period].dataType).alias(period))
+              .agg(F.avg("y").alias("prediction")))
     return _drop_series_key(result, by)
 
 

@@ -11,6 +11,7 @@ from tallyspark.functions.names import normalise_name
 from tallyspark.functions.numbers import parse_count
 from tallyspark.operators import feed, panel, trend
 from tallyspark.operators.matching import match_to_registry, misspelt_matches
+from tallyspark.operators.ordered import earlier_sums
 from tallyspark.plans import feed as feed_jobs
 from tallyspark.plans import grid as grid_jobs
 from tallyspark.session import fresh_location, materialize
@@ -23,16 +24,14 @@ BACKTEST_YEARS = (2008, 2014)
 def priority_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest districts that together hold half of all accidents, with running totals.
 
-    Districts are counted per distinct total first, and the running sum goes over those
-    few values, so the districts themselves are never sorted in one task.
+    Districts are counted per distinct total first, and the running sums over those
+    totals are taken range by range, so no task sorts them all.
     """
     totals = materialize(feed_jobs.district_totals(spark, data_dir))
     national = totals.agg(F.sum("total")).scalar()
-    earlier = Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    steps = (totals.where("total > 0").groupBy("total").agg(F.count(F.lit(1)).alias("n"))
-             .select("total", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_rank"),
-                     F.coalesce(F.sum(F.col("n") * F.col("total")).over(earlier), F.lit(0)).alias("_sum"))
-             .where(2 * F.col("_sum") < national))
+    counts = totals.where("total > 0").groupBy("total").agg(F.count(F.lit(1)).alias("n"))
+    steps = (earlier_sums(counts, {"_rank": F.col("n"), "_sum": F.col("n") * F.col("total")}, [F.col("total").desc()])
+             .where(2 * F.col("_sum") < national).drop("n"))
     place = F.row_number().over(Window.partitionBy("total").orderBy("district_id"))
     ranked = totals.join(steps, "total").withColumn("_place", place).select(
         (F.col("_rank") + F.col("_place")).cast("long").alias("rank"), "district_id", "state", "district", "total",

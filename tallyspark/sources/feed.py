@@ -52,7 +52,7 @@ def read_state_regions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_reports(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   max_bytes_per_trigger: str = "1t") -> DataFrame:
+                   max_bytes_per_trigger: int = 2 ** 40) -> DataFrame:
     """The report feed as an unbounded stream, files taken in arrival order.
 
     A micro-batch takes ``max_files_per_trigger`` files, or without that about
