@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, imatch, language, packing, quality, simhash, suffix_dedup, token_counts, token_files, url_templates
+from tallyspark.llm import (bpe, hard_negatives, imatch, language, nearest, packing, quality, simhash, suffix_dedup, token_counts,
+                            token_files, url_templates, whitening)
 from tallyspark.sources.feed import table_path
 
 
@@ -67,3 +68,23 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes seen earlier."""
     return suffix_dedup.repeat_digests(read_documents(spark, data_dir))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight components of greatest variance."""
+    return whitening.whitened_vectors(read_embeddings(spark, data_dir))
+
+
+def mined_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; each seventh label is moved on, so labels err as they do in practice."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_embeddings(spark, data_dir).withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest.nearest_neighbours(read_embeddings(spark, data_dir), F.col("vec_id") % 50 == 0)
