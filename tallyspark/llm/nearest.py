@@ -28,12 +28,20 @@ CLOSE = 1e-5
 
 
 class Lists(NamedTuple):
-    """Centres of the lists, blocks that each list is split into, and how many lists a question visits."""
+    """Centres of the lists, rows that each is thought to hold, blocks it is split into, and how many lists a question visits."""
 
     centres: np.ndarray
+    held: np.ndarray
     parts: np.ndarray
     probes: int
 
+    def visited(self, rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Question numbers and their lists: the nearest ones, and more where these hold fewer than ``least`` rows."""
+        order = np.argsort(-(rows @ self.centres.T), axis=1)
+        needed = (np.cumsum(self.held[order], axis=1) < least).sum(axis=1) + 1
+        asks, place = np.nonzero(np.arange(len(self.centres)) < np.maximum(needed, self.probes)[:, None])
+        return asks, order[asks, place]
+
 
 def unit(matrix: np.ndarray) -> np.ndarray:
     """Rows divided by their length; the greatest component comes to 1 first, so no length over- or underflows."""
@@ -76,7 +84,7 @@ def fit_lists(vectors: DataFrame, column: str, size: int, n: int, k: int, recall
     best = np.argsort(-likeness, axis=1)[:, :k]
     place = np.argsort(np.argsort(-near[asked], axis=1), axis=1)
     visits = np.take_along_axis(place, own[best], axis=1) if len(sample) > k else np.zeros(1)
-    return Lists(centres, np.maximum(1, np.ceil(held / block_rows)).astype(np.int64), int(np.quantile(visits, recall, method="higher")) + 1)
+    return Lists(centres, held, np.maximum(1, np.ceil(held / block_rows)).astype(np.int64), int(np.quantile(visits, recall, method="higher")) + 1)
 
 
 class _Columns:
@@ -118,8 +126,8 @@ def nearest_neighbours(vectors: DataFrame, questions: Column, column: str = "emb
 
     ``recall`` is the share of neighbours that the visited lists are to hold.  Returns
     query_id, rank, vec_id and score (the cosine of the original vectors); ties go to the
-    smaller vec_id.  Fewer than k rows come back only if there are no more candidates in
-    the visited lists.
+    smaller vec_id.  Small tables are searched whole, so all candidates come back where
+    there are fewer than k.
 
     Rows without a vec_id, and vectors that are null, zero, of another length than most or
     hold a null or non-finite number, take no part.  Rows with the question's own vec_id are
@@ -146,11 +154,11 @@ def nearest_neighbours(vectors: DataFrame, questions: Column, column: str = "emb
         """Every question to all blocks of the lists it visits."""
         for batch in batches:
             batch, rows = directions(batch, column, size)
-            near = np.argsort(-(rows @ lists.value.centres.T), axis=1)[:, :lists.value.probes]
-            counts = lists.value.parts[near].sum(axis=1)
-            blocks = [first_block[i] + j for row in near.tolist() for i in row for j in range(lists.value.parts[i])]
-            batch = batch.take(pa.array(np.repeat(np.arange(len(rows)), counts)))
-            yield batch.append_column("block", pa.array(blocks, pa.int64()))
+            asks, near = lists.value.visited(rows, 20 * k)
+            counts = lists.value.parts[near]
+            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            batch = batch.take(pa.array(np.repeat(asks, counts)))
+            yield batch.append_column("block", pa.array(np.repeat(first_block[near], counts) + within))
 
     def answer(block, batch):
         batch, asked = directions(batch, column, size)
