@@ -40,6 +40,8 @@ BASE = 0x9E3779B97F4A7C15
 # Keys that matter are marked in a bitmap of 8 to 16 bits a key, of 64 MB at most.  A false
 # mark costs a comparison and never changes the result.
 MOST_MARK_BITS = 29
+# Bytes of text that are hashed at a time; a dozen arrays of that many numbers go with them.
+CHUNK_BYTES = 512 * 1024
 # Different stretches of one anchor that one task compares.
 GROUP_STRETCHES = 20_000
 # A text that repeats itself at once, every so many bytes, is matched without anchors.
@@ -109,7 +111,7 @@ def anchored_runs(data: np.ndarray, texts: np.ndarray, length: int, skip: np.nda
 
 def chunk_runs(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
     """Per chunk of a batch: rows, bytes, offsets, text of every byte, its anchored runs and its own repeats."""
-    for rows, data, offsets in text_chunks(batch):
+    for rows, data, offsets in text_chunks(batch, limit=CHUNK_BYTES):
         texts = row_numbers(offsets)
         skip = own_repeats(data, texts, length)
         yield rows, data, offsets, texts, anchored_runs(data, texts, length, skip), skip
