@@ -3,9 +3,10 @@
 Design:
 
 * Rows with a district and a year in the span are keyed by (district_id, year).
-  One built-in streaming aggregation keeps, per key, the best report seen
-  (highest revision, then latest arrival, then highest report_id) and the set
-  of distinct report ids.  Redelivered copies add nothing to it.
+  Redelivered copies are dropped first, by one small state row per report, spread
+  over all tasks.  One streaming aggregation then keeps, per key, the best report
+  seen (highest revision, then latest arrival, then highest report_id) and how many
+  there were, so its state stays the same size however often a figure is restated.
 * Sinks are written with ``foreachBatch`` into folders named by the batch
   id, overwriting on replay, so a micro-batch re-run after a failure never
   double counts.  Offsets and operator state live in the checkpoint folder;
@@ -66,10 +67,9 @@ def current_count_updates(stream: DataFrame, first_year: int = FIRST_YEAR,
     registry are kept here and dropped by the sink.
     """
     best = F.max(F.struct("revision", "reported_at", "report_id", "value"))
-    return (span_stream_rows(stream, first_year, last_year).groupBy(*KEYS)
-            .agg(best.alias("_cur"), F.collect_set("report_id").alias("_ids"))
-            .select(*KEYS, "_cur.value", "_cur.revision", "_cur.reported_at", "_cur.report_id",
-                    F.size("_ids").cast("long").alias("reports")))
+    return (span_stream_rows(stream, first_year, last_year).dropDuplicates([*KEYS, "report_id"]).groupBy(*KEYS)
+            .agg(best.alias("_cur"), F.count("*").alias("reports"))
+            .select(*KEYS, "_cur.value", "_cur.revision", "_cur.reported_at", "_cur.report_id", "reports"))
 
 
 def invalid_rows(stream: DataFrame, registry: DataFrame, first_year: int = FIRST_YEAR,
