@@ -137,14 +137,16 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
 def edited_likeness(documents: DataFrame, rarest: float = 0.001, commonest: float = 0.2) -> DataFrame:
     """Fingerprints of every whole text and of the text with its second half replaced.
 
-    ``documents`` needs doc_id and text; null counts as empty.  The last half of a text's
+    ``documents`` needs doc_id and text; null text counts as empty, and rows without a
+    doc_id come before all others.  The last half of a text's
     characters gives way to the first as many of the next document.  Returns doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next.
     ``rarest`` and ``commonest`` bound the share of documents that hold a term; their
     logarithms are the band of inverse document frequency.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    first = F.lit(-2 ** 63)
+    texts = documents.select(F.coalesce("doc_id", first).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     lexicon(texts, rarest, commonest).write.parquet(path := fresh_location(spark, "lexicon"))
     bitmap = F.broadcast(spark.read.parquet(path))
     marked = texts.crossJoin(bitmap).select("doc_id", "text", subset_hashes(F.col("text"), F.col("bitmap")).alias("hashes"))
@@ -156,7 +158,7 @@ def edited_likeness(documents: DataFrame, rarest: float = 0.001, commonest: floa
     return edited.crossJoin(bitmap).select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "hashes", "next_hashes",
         subset_hashes(F.col("edited"), F.col("bitmap")).alias("edited_hashes"),
-    ).select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("hashes")).alias("fingerprint"),
+    ).select(F.nullif("doc_id", first).alias("doc_id"), "n_chars", "edited_sha256", fingerprint(F.col("hashes")).alias("fingerprint"),
              fingerprint(F.col("edited_hashes")).alias("edited_fingerprint"),
              likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
              likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))

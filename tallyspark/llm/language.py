@@ -66,8 +66,12 @@ def fit_languages(documents: DataFrame, per_language: int = 1000) -> LanguageMod
     ``documents`` needs doc_id, text and lang; rows without text or language are left out.
     """
     labelled = documents.select("doc_id", "text", "lang").where("lang is not null and text is not null")
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(draw))
+    # Each task first drops all but about four times the wanted rows, so a frequent language stays small.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    least = labelled.groupBy("lang").agg((4 * per_language / F.count("*") * (1 << 40)).alias("least"))
+    draw = Window.partitionBy("lang").orderBy(place, "doc_id")
+    drawn = (labelled.select("doc_id", "lang").join(least, "lang").where(place < F.col("least"))
+             .withColumn("n", F.row_number().over(draw))
              .where(F.col("n") <= per_language).select("doc_id").distinct())
 
     def features(batches):

@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from tallyspark.session import fresh_location
 SCALE_BITS = 20
 LANES = 1024
 BLOCK = 256 * LANES
+# Stands for a missing doc_id in the files.
+NO_ID = -2 ** 63
 SEGMENT = 16 * BLOCK
 FLOOR = np.uint64(1 << 31)
 
@@ -112,7 +115,7 @@ def write_token_files(documents: DataFrame, vocabulary: Vocabulary, path: str, e
     """Write the ids of every text and an end id to ``path`` in ascending doc_id order.
 
     Null text is empty and has only its end id.  Repeated rows are written as often as
-    they occur.
+    they occur.  Rows without a doc_id come first.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -131,7 +134,7 @@ def write_token_files(documents: DataFrame, vocabulary: Vocabulary, path: str, e
                 ["part", "segment", "before", "n_tokens", "payload"])
 
         for rows, own, offsets in encode_batches(batches, shared.value):
-            docs.append(rows.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64))
+            docs.append(pc.fill_null(rows.column("doc_id"), NO_ID).to_numpy())
             lengths.append(np.diff(offsets) + 1)
             ids.append(np.insert(own, offsets[1:], end_id))
             if sum(map(len, ids)) >= SEGMENT:
@@ -155,7 +158,7 @@ def read_token_files(documents_path: str, spark) -> DataFrame:
                 raw = ids.astype("<u4")
                 checks = [zlib.crc32(raw[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(docs), part.as_py(), np.int32)), pa.array(docs),
+                    [pa.array(np.full(len(docs), part.as_py(), np.int32)), pa.array(docs, mask=docs == NO_ID),
                      pa.array(offsets[:-1] + before.as_py()), pa.array(lengths), pa.array(checks, pa.int64())],
                     ["part", "doc_id", "within", "n_tokens", "ids_crc32"])
 
