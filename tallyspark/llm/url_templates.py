@@ -1,12 +1,13 @@
-"""URL filters: fixed host and path rules, then path templates learnt per host.
-
-A template is a host with the first segments of its paths, where variable segments
-(numbers, long or mixed names, and segments seen rarely below their parent) become
-``*``.  Templates whose labelled shares do not differ measurably from their parent's
-are merged with it.  A template without labels says nothing about its host's other
-paths and learns nothing from them: it is judged by the same path on other hosts if
-those agree, else by a neutral prior.  A URL is blocked when the smoothed share of
-blocked labels of its template is above a half.
+"""URL filters: fixed host and path rules, then path templates learnt in a tree.
+
+A template is a path whose variable segments (numbers, long or mixed names) are ``*``.
+The tree holds every template and all its beginnings, for its own host, for each parent
+domain and for all hosts.  A URL is judged by its template or, if that has no labels
+anywhere, by its longest labelled beginning.  The share of blocked labels starts from a
+prior, and each narrower domain whose own share differs measurably moves it; the others
+are merged with what is above them.  A beginning speaks for an unknown branch only through
+several other branches: each counts once, however many pages it has.  So does every host
+above a single one.  A URL is blocked when its smoothed share is above a half.
 """
 
 from __future__ import annotations
@@ -39,73 +40,77 @@ def matching_rule(host: Column, path: Column, rules) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def judge_urls(pages: DataFrame, rules=RULES, depth: int = 2, smoothing: float = 4.0, rare: float = 0.02) -> DataFrame:
+def template_steps(path: Column) -> Column:
+    """Segments of a path, variable ones as ``*``; one ``*`` for an empty path."""
+    varied = r"^(.*[0-9].*|.{25,}|)$"
+    steps = F.transform(F.slice(F.split(path, "/"), 2, F.length(path) + 1), lambda s: F.when(s.rlike(varied), "*").otherwise(s))
+    return F.when(F.size(steps) == 0, F.array(F.lit("*"))).otherwise(steps)
+
+
+def beginnings(steps: Column) -> Column:
+    """A hash for each beginning of a template, the shortest first."""
+    last = F.lit(0).cast("long")
+    return F.aggregate(steps, F.array(last), lambda done, step: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), step))),
+                       lambda done: F.slice(done, 2, F.size(done)))
+
+
+def domains(host: Column) -> Column:
+    """All hosts (an empty name), then each parent domain of a host, then the host itself."""
+    parts = F.split(host, r"\.")
+    return F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.size(parts) - n + 1, n), "."))
+
+
+def judge_urls(pages: DataFrame, rules=RULES, smoothing: float = 4.0) -> DataFrame:
     """page_id, host, path, rule and verdict of every URL, with its template and block_share.
 
     ``pages`` needs page_id and url.  URLs that a rule decides are the labelled rows from
     which templates learn.  Null URLs have an empty host and path and are judged like
-    any other.  Counts are aggregated before every join, so a host with a third of all
-    pages costs a few rows.
+    any other; repeated rows and other columns change nothing, and an empty table gives no
+    rows.  Pages are counted per host and template before anything else, so a host with a
+    third of all pages costs a few rows.
     """
     host, path = url_parts(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = judged.withColumns({"rule": rule, "decided": verdict})
-    varied = r"^(.*[0-9].*|.{25,}|)$"
-    parts = F.slice(F.split(F.col("path"), "/"), 2, depth)
-    judged = judged.withColumn("steps", F.transform(parts, lambda s: F.when(s.rlike(varied), "*").otherwise(s)))
-    judged = judged.withColumns({"first": F.coalesce(F.get("steps", F.lit(0)), F.lit("")),
-                                 "second": F.coalesce(F.get("steps", F.lit(1)), F.lit(""))}).drop("steps")
-
-    leaves = judged.groupBy("host", "first", "second").agg(
-        F.count("*").alias("n"), F.count("decided").alias("labelled"),
-        F.count(F.when(F.col("decided") == "block", 1)).alias("blocked"))
-    branches = leaves.groupBy("host", "first").agg(*(F.sum(c).alias(f"branch_{c}") for c in ("n", "labelled", "blocked")))
-    totals = branches.groupBy("host").agg(F.sum("branch_n").alias("host_n"))
-
-    def elsewhere(rows: DataFrame, blocked: str, labelled: str, keys: list[str], name: str) -> DataFrame:
-        # Every host counts once, however many pages it has.  Hosts agree when their mean
-        # share is two standard errors away from a half, which takes five hosts at least.
-        seen = rows.where(F.col(labelled) > 0).groupBy(*keys).agg(
-            F.count("*").alias("hosts"), F.avg(F.col(blocked) / F.col(labelled)).alias("mean"))
-        return seen.where(F.abs(F.col("mean") - 0.5) > 1 / F.sqrt("hosts")).select(
-            *keys, ((F.col("mean") * F.col("hosts") + smoothing * PRIOR) / (F.col("hosts") + smoothing)).alias(name))
-
-    tree = (leaves.join(branches, ["host", "first"]).join(totals, "host")
-            .join(elsewhere(branches, "branch_blocked", "branch_labelled", ["first"], "other_branches"), "first", "left")
-            .join(elsewhere(leaves, "blocked", "labelled", ["first", "second"], "other_leaves"), ["first", "second"], "left"))
-
-    def smooth(blocked: str, labelled: str, prior: Column) -> Column:
-        return (F.col(blocked) + smoothing * prior) / (F.col(labelled) + smoothing)
-
-    def differs(blocked: str, labelled: str, prior: Column) -> Column:
-        # Two standard errors of a share, with the parent's share as the expected one.
-        error = F.sqrt(F.greatest(prior * (1 - prior), F.lit(0.01)) / F.greatest(F.col(labelled), F.lit(1)))
-        return (F.col(labelled) > 0) & (F.abs(F.col(blocked) / F.greatest(F.col(labelled), F.lit(1)) - prior) > 2 * error)
-
-    tree = tree.withColumn("outside", F.coalesce("other_branches", F.lit(PRIOR)))
-    own = F.col("branch_n") >= rare * F.col("host_n")
-    tree = tree.withColumn("branch", own & differs("branch_blocked", "branch_labelled", F.col("outside")))
-    tree = tree.withColumn("branch_share", F.when(
-        F.col("branch"), smooth("branch_blocked", "branch_labelled", F.col("outside"))).otherwise(F.col("outside")))
-    named = F.col("n") >= rare * F.col("branch_n")
-    tree = tree.withColumns({"leaf": F.col("branch") & named & differs("blocked", "labelled", F.col("branch_share")),
-                             "unknown": (F.col("labelled") == 0) & (named | ~F.col("branch"))})
-
-    def template(host: str, first: str, second: str) -> Column:
-        return F.concat_ws("/", *(F.lit("*") if c == "*" else F.col(c) for c in (host, first, second)))
-
-    tree = tree.select(
-        "host", "first", "second",
-        F.when(F.col("leaf"), template("host", "first", "second"))
-        .when(F.col("unknown") & F.col("other_leaves").isNotNull(), template("*", "first", "second"))
-        .when(F.col("branch") & ~F.col("unknown"), template("host", "first", "*"))
-        .when(F.col("other_branches").isNotNull(), template("*", "first", "*"))
-        .otherwise(template("*", "*", "*")).alias("template"),
-        F.when(F.col("leaf"), smooth("blocked", "labelled", F.col("branch_share")))
-        .when(F.col("unknown"), F.coalesce("other_leaves", "outside"))
-        .otherwise(F.col("branch_share")).alias("block_share"))
-    return judged.join(tree, ["host", "first", "second"]).select(
+    judged = judged.withColumns({"rule": rule, "decided": verdict, "steps": template_steps(F.col("path"))})
+    leaves = judged.groupBy("host", "steps").agg(F.count("decided").alias("labelled"), F.count_if(F.col("decided") == "block").alias("blocked"))
+
+    # A whole template counts its own labels, a beginning counts the branches that go on from it.
+    goes_on = F.get("steps", F.col("length") + 1).alias("branch")
+    starts = leaves.select("*", F.posexplode(beginnings(F.col("steps"))).alias("length", "start")).select("*", goes_on)
+    own = (starts.where("labelled > 0").groupBy("host", "start", "branch")
+           .agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
+    raw = (F.col("domain") == F.col("host")) & F.col("branch").isNull()
+    branches = (own.select("*", F.explode(F.array_distinct(domains(F.col("host")))).alias("domain"))
+                .groupBy("domain", "start", "branch").agg(
+                    F.sum(F.when(raw, F.col("labelled")).otherwise(1)).cast("double").alias("labels"),
+                    F.sum(F.when(raw, F.col("blocked")).otherwise(F.col("blocked") / F.col("labelled"))).cast("double").alias("blocks")))
+    whole = F.col("branch").isNull().alias("whole")
+    nodes = branches.groupBy("domain", "start", whole).agg(
+        F.sum(F.when(F.col("branch").isNull(), F.col("labels")).otherwise(1)).alias("labels"),
+        F.sum(F.when(F.col("branch").isNull(), F.col("blocks")).otherwise(F.col("blocks") / F.col("labels"))).alias("blocks"))
+
+    asked = starts.select("host", "steps", "length", "start", whole, F.posexplode(F.array_distinct(domains(F.col("host")))).alias("level", "domain"))
+    evidence = F.array_sort(F.collect_list(F.struct("level", "domain", "labels", "blocks")))
+    found = (asked.join(nodes, ["domain", "start", "whole"]).groupBy("host", "steps", "length").agg(evidence.alias("seen"))
+             .groupBy("host", "steps").agg(F.max_by("seen", "length").alias("seen"), F.max("length").alias("length")))
+
+    def narrowed(known: Column, node: Column) -> Column:
+        """The share moved by a narrower domain, if that differs by two standard errors from the share above."""
+        above, labels = known["share"], node["labels"]
+        error = F.sqrt(F.greatest(above * (1 - above), F.lit(0.01)) / labels)
+        moved = F.struct(((node["blocks"] + smoothing * above) / (labels + smoothing)).alias("share"), node["domain"].alias("domain"))
+        return F.when(F.abs(node["blocks"] / labels - above) > 2 * error, moved).otherwise(known)
+
+    start = F.struct(F.lit(PRIOR).cast("double").alias("share"), F.lit("").alias("domain"))
+    scored = found.withColumn("known", F.aggregate("seen", start, narrowed))
+    written = F.concat_ws("/", F.when(F.col("known.domain") == "", "*").when(F.col("known.domain") == F.col("host"), F.col("host"))
+                          .otherwise(F.concat(F.lit("*."), F.col("known.domain"))),
+                          F.slice("steps", F.lit(1), F.col("length") + 1),
+                          F.when(F.col("length") + 1 < F.size("steps"), F.lit("*")))
+    scored = scored.select("host", "steps", written.alias("template"), F.col("known.share").alias("share"))
+    share = F.coalesce("share", F.lit(PRIOR))
+    return judged.join(scored, ["host", "steps"], "left").select(
         "page_id", "host", "path", "rule",
-        F.coalesce("decided", F.when(F.col("block_share") > 0.5, "block").otherwise("allow")).alias("verdict"),
-        "template", "block_share")
+        F.coalesce("decided", F.when(share > 0.5, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("template", F.lit("*/*")).alias("template"), share.alias("block_share"))
