@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 # Bytes of text that one kernel call works on.  A longer text forms a chunk alone.
 CHUNK_BYTES = 4 * 1024 * 1024
+# For kernels that keep a dozen numbers for every byte.
+SMALL_CHUNK_BYTES = 512 * 1024
 
 
 def text_chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES,

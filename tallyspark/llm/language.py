@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrays import count_in_rows, row_numbers, text_chunks
+from tallyspark.llm.arrays import SMALL_CHUNK_BYTES, count_in_rows, row_numbers, text_chunks
 from tallyspark.llm.bpe import LETTER, character_kinds
 
 FEATURES = 2048
@@ -76,7 +76,7 @@ def fit_languages(documents: DataFrame, per_language: int = 1000) -> LanguageMod
 
     def features(batches):
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 for low, matrix in gram_features(data, offsets):
                     yield pa.RecordBatch.from_arrays(
                         [rows.column("lang").slice(low, len(matrix)),
@@ -114,7 +114,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, gap: f
     def identify(batches):
         model = shared.value
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 letters = count_in_rows(character_kinds(data) == LETTER, offsets) > 0
                 for low, matrix in gram_features(data, offsets):
                     known = letters[low:low + len(matrix)] & (model is not None)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrays import offsets_of, text_chunks, word_bounds
+from tallyspark.llm.arrays import SMALL_CHUNK_BYTES, offsets_of, text_chunks, word_bounds
 from tallyspark.session import fresh_location
 
 PRIMES = [np.uint64(p) for p in (11400714785074694791, 14029467366897019727, 1609587929392839161,
@@ -95,7 +95,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
 
     def compute(batches):
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch):
+            for rows, data, offsets in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
                 found = fingerprint_chunk(data, offsets, shingle)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found.view(np.int64))],
                                                  ["doc_id", "code"])

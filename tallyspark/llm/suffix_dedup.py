@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.arrays import binary_rows, offsets_of, row_numbers, text_chunks
+from tallyspark.llm.arrays import SMALL_CHUNK_BYTES, binary_rows, offsets_of, row_numbers, text_chunks
 from tallyspark.session import fresh_location
 
 PART = 40
@@ -40,10 +40,10 @@ BASE = 0x9E3779B97F4A7C15
 # Keys that matter are marked in a bitmap of 8 to 16 bits a key, of 64 MB at most.  A false
 # mark costs a comparison and never changes the result.
 MOST_MARK_BITS = 29
-# Bytes of text that are hashed at a time; a dozen arrays of that many numbers go with them.
-CHUNK_BYTES = 512 * 1024
 # Different stretches of one anchor that one task compares.
 GROUP_STRETCHES = 20_000
+# Texts that are copied and cut at a time.
+CUT_ROWS = 1000
 # A text that repeats itself at once, every so many bytes, is matched without anchors.
 PERIODS = (1, 2, 3, 4)
 
@@ -111,7 +111,7 @@ def anchored_runs(data: np.ndarray, texts: np.ndarray, length: int, skip: np.nda
 
 def chunk_runs(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
     """Per chunk of a batch: rows, bytes, offsets, text of every byte, its anchored runs and its own repeats."""
-    for rows, data, offsets in text_chunks(batch, limit=CHUNK_BYTES):
+    for rows, data, offsets in text_chunks(batch, limit=SMALL_CHUNK_BYTES):
         texts = row_numbers(offsets)
         skip = own_repeats(data, texts, length)
         yield rows, data, offsets, texts, anchored_runs(data, texts, length, skip), skip
@@ -359,7 +359,7 @@ def cut_spans(documents: DataFrame, length: int, result: Callable, schema: str)
     listed = written_spans(documents, length).groupBy("doc_id", "_copy").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in (whole.slice(low, CUT_ROWS) for whole in batches for low in range(0, len(whole), CUT_ROWS)):
             rows = []
             for text, found in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
                 data = (text or "").encode()
