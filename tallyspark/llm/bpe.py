@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from tallyspark.llm.arrays import binary_rows, offsets_of, take_rows, text_chunks
+from tallyspark.llm.arrays import CHUNK_BYTES, binary_rows, offsets_of, take_rows, text_chunks
 
 SHORT_WORD = 32
 NO_RANK = np.iinfo(np.int32).max
@@ -321,10 +321,10 @@ def encode_chunk(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary)
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, column: str = "text",
-                   ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+                   limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Every slice of the batches with the token ids of its texts and their offsets."""
     for batch in batches:
-        for rows, data, offsets in text_chunks(batch, column):
+        for rows, data, offsets in text_chunks(batch, column, limit):
             yield rows, *encode_chunk(data, offsets, vocabulary)
 
 

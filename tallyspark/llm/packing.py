@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.bpe import Vocabulary, encode_batches
 from tallyspark.session import fresh_location
 
+# Bytes of text encoded at a time.
+TEXT_BYTES = 2 * 1024 * 1024
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
                 "part int, nth long")
 
@@ -39,7 +41,9 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, en
     def cut(batches):
         seen = np.zeros(capacity + 1, np.int64)
         part = TaskContext.get().partitionId()
-        for rows, ids, offsets in encode_batches(batches, shared.value):
+        for rows, ids, offsets in encode_batches(batches, shared.value, limit=TEXT_BYTES):
+            # Python workers live on from task to task, so memory that Arrow keeps spare adds up.
+            pa.default_memory_pool().release_unused()
             out = []
             for doc, a, b in zip(rows.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 own = np.append(ids[a:b], end_id).astype("<u4")

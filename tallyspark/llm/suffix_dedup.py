@@ -375,6 +375,8 @@ def cut_spans(documents: DataFrame, length: int, result: Callable, schema: str)
                 kept.append(data[at:])
                 rows.append((len(data), removed, runs, b"".join(kept)))
             yield result(batch, rows)
+        # Python workers live on from task to task, so memory that Arrow keeps spare adds up.
+        pa.default_memory_pool().release_unused()
 
     return documents.join(listed, ["doc_id", "_copy"], "left").mapInArrow(cut, schema)
 
