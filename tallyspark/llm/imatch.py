@@ -1,10 +1,13 @@
 """I-Match fingerprints from terms of middling document frequency, in DataFrame functions only.
 
-A term is the 20-bit hash of a lower-cased word, so the corpus-wide lexicon is a bitmap
-of 128 kB whatever the corpus holds.  Terms inside the chosen band of inverse
+A term is the 64-bit hash of a lower-cased word.  Terms inside the chosen band of inverse
 document frequency are dealt to randomised lexicon subsets; the sorted distinct terms
 of each subset are hashed.  Two texts are alike by the share of subset hashes they share.
 
+The lexicon does not grow with the corpus: if each of its terms is in a thousandth of all
+documents at least, it has at most a thousand times as many terms as a document has on
+average.  So it is sent to every task, as a table of short lists.
+
 An edit leaves a subset alone only if the text has few terms in it.  The subsets
 therefore come in levels: the first takes every term and suits short texts, each
 further one takes a quarter as many and suits texts four times as long.
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import fresh_location
 
-TERM_BITS = 20
+# Terms are listed by their last SLOT_BITS bits, and hashed by their last TERM_BITS.
+SLOT_BITS = 16
+TERM_BITS = 52
 # Each level has so many subsets, and each of them holds one in LEVELS[i] terms of the lexicon.
 LEVEL_SUBSETS = 32
 LEVELS = (32, 128, 512, 2048, 8192)
@@ -32,22 +37,25 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 def terms(text: Column) -> Column:
     """Distinct hashed terms of a text, sorted."""
     words = F.filter(F.split(F.lower(text), SEPARATORS), lambda w: w != "")
-    return F.sort_array(F.array_distinct(F.transform(
-        words, lambda w: F.xxhash64(w).bitwiseAND(F.lit((1 << TERM_BITS) - 1)))))
+    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
+
+
+def slot(term: Column) -> Column:
+    return term.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")
 
 
 def lexicon(documents: DataFrame, rarest: float, commonest: float) -> DataFrame:
-    """One row: a bitmap (array of longs) of the terms whose share of documents is in the band."""
+    """One row: for each slot, the array of its terms whose share of documents is in the band."""
     spark = documents.sparkSession
     counts = documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     total = documents.select(F.count("*").alias("total"))
     inside = counts.crossJoin(F.broadcast(total)).where(
         (F.col("n") >= F.greatest(F.lit(2), rarest * F.col("total"))) & (F.col("n") <= commonest * F.col("total")))
-    words = inside.groupBy(F.shiftright("term", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(term & 63 as int))")).alias("bits"))
-    every = spark.range(1 << (TERM_BITS - 6)).withColumnRenamed("id", "at")
-    rows = every.join(words, "at", "left").select(F.struct("at", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("w"))
-    return rows.agg(F.transform(F.array_sort(F.collect_list("w")), lambda w: w["bits"]).alias("bitmap"))
+    words = inside.groupBy(slot(F.col("term")).alias("at")).agg(F.collect_list("term").alias("own"))
+    every = spark.range(1 << SLOT_BITS).select(F.col("id").cast("int").alias("at"))
+    rows = every.join(words, "at", "left").select(
+        F.struct("at", F.coalesce("own", F.array().cast("array<bigint>")).alias("own")).alias("w"))
+    return rows.agg(F.transform(F.array_sort(F.collect_list("w")), lambda w: w["own"]).alias("lexicon"))
 
 
 def bound(value: Column, result: Callable[[Column], Column]) -> Column:
@@ -55,18 +63,18 @@ def bound(value: Column, result: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), result), F.lit(0))
 
 
-def subset_hashes(text: Column, bitmap: Column) -> Column:
+def subset_hashes(text: Column, known_terms: Column) -> Column:
     """Place and 16-bit hash (place << 16 | hash) of every lexicon subset in which the text has a term."""
     def in_lexicon(known: Column) -> Column:
-        return F.filter(terms(text), lambda t: F.getbit(F.get(known, F.shiftright(t, 6).cast("int")),
-                                                        t.bitwiseAND(F.lit(63)).cast("int")) == 1)
+        return F.filter(terms(text), lambda t: F.array_contains(F.get(known, slot(t)), t))
 
     def dealt(found: Column) -> Column:
         def level(i: int, one_in: int) -> Column:
             def subset(t: Column) -> Column:
                 return F.xxhash64(t, F.lit(17 + i)).bitwiseAND(F.lit(one_in - 1))
             own = F.filter(found, lambda t: subset(t) < LEVEL_SUBSETS) if one_in > LEVEL_SUBSETS else found
-            return F.transform(own, lambda t: F.shiftleft(subset(t) + i * LEVEL_SUBSETS, TERM_BITS) + t)
+            return F.transform(own, lambda t: F.shiftleft(subset(t) + i * LEVEL_SUBSETS, TERM_BITS)
+                               + t.bitwiseAND(F.lit((1 << TERM_BITS) - 1)))
         return F.sort_array(F.concat(*(level(i, one_in) for i, one_in in enumerate(LEVELS))))
 
     def hashes(placed: Column) -> Column:
@@ -83,7 +91,7 @@ def subset_hashes(text: Column, bitmap: Column) -> Column:
     # A text without any such term is known by its whole hash, so only equal texts look equal.
     whole = F.array(*(((F.shiftrightunsigned(F.xxhash64(text), 16 * i).bitwiseAND(F.lit(0xFFFF))) + ((SUBSETS + i) << 16)).cast("int")
                       for i in range(WHOLE)))
-    found = bound(bound(bound(bitmap, in_lexicon), dealt), hashes)
+    found = bound(bound(bound(known_terms, in_lexicon), dealt), hashes)
     return bound(found, lambda f: F.when(F.size(f) == 0, whole).otherwise(f))
 
 
@@ -148,16 +156,16 @@ def edited_likeness(documents: DataFrame, rarest: float = 0.001, commonest: floa
     first = F.lit(-2 ** 63)
     texts = documents.select(F.coalesce("doc_id", first).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     lexicon(texts, rarest, commonest).write.parquet(path := fresh_location(spark, "lexicon"))
-    bitmap = F.broadcast(spark.read.parquet(path))
-    marked = texts.crossJoin(bitmap).select("doc_id", "text", subset_hashes(F.col("text"), F.col("bitmap")).alias("hashes"))
+    known_terms = F.broadcast(spark.read.parquet(path))
+    marked = texts.crossJoin(known_terms).select("doc_id", "text", subset_hashes(F.col("text"), F.col("lexicon")).alias("hashes"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = with_next(marked, ["text", "hashes"]).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), "hashes", "next_hashes",
         F.concat(F.substring("text", F.lit(1), F.length("text") - half),
                  F.substring("next_text", F.lit(1), half)).alias("edited"))
-    return edited.crossJoin(bitmap).select(
+    return edited.crossJoin(known_terms).select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "hashes", "next_hashes",
-        subset_hashes(F.col("edited"), F.col("bitmap")).alias("edited_hashes"),
+        subset_hashes(F.col("edited"), F.col("lexicon")).alias("edited_hashes"),
     ).select(F.nullif("doc_id", first).alias("doc_id"), "n_chars", "edited_sha256", fingerprint(F.col("hashes")).alias("fingerprint"),
              fingerprint(F.col("edited_hashes")).alias("edited_fingerprint"),
              likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),

@@ -3,7 +3,8 @@
 Fingerprints are cut into six blocks.  Two that differ in at most three bits agree on
 three whole blocks at least, so they meet under one of twenty block triples.  Equal
 fingerprints are folded first, so a group of copies enters the join as one row, and
-each bucket passes on a spanning set of links, never all its pairs.
+each bucket passes on a spanning set of links, never all its pairs.  A large bucket is
+first split over tasks by further bits.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.arrays import SMALL_CHUNK_BYTES, offsets_of, text_chunks, word_bounds
@@ -22,6 +23,8 @@ from tallyspark.session import fresh_location
 PRIMES = [np.uint64(p) for p in (11400714785074694791, 14029467366897019727, 1609587929392839161,
                                  9650029242287828579, 2870177450012600261)]
 BLOCKS = (0x7FF, 0x7FF << 11, 0x7FF << 22, 0x7FF << 33, 0x3FF << 44, 0x3FF << 54)
+# A bucket with more codes is split before its codes are compared.
+BUCKET_CODES = 2000
 
 
 def _turn(x: np.ndarray, bits: int) -> np.ndarray:
@@ -120,28 +123,63 @@ def spanning_links(groups: np.ndarray, codes: np.ndarray, distance: int) -> tupl
     return codes[own], codes[root[own]]
 
 
-def close_links(codes: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all distinct codes within ``distance`` (3 at most) bits."""
-    masks = [sum(t) for t in combinations(BLOCKS, 3)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*(F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)))
+def bucket_links(buckets: DataFrame, distance: int, largest: float) -> DataFrame:
+    """Links (a, b) within each bucket (columns key and code); a bucket of more codes than ``largest`` is handed back.
+
+    Its codes return as rows with their key and no b.
+    """
+
+    def result(a, b=None, key=None):
+        empty = pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), empty if b is None else pa.array(b.view(np.int64)),
+                                           empty if key is None else pa.array(key)], ["a", "b", "key"])
 
     def link(batches):
-        keys_left, codes_left = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        keys, codes, large = np.zeros(0, np.int64), np.zeros(0, np.uint64), None
         for batch in batches:
-            keys_left = np.concatenate([keys_left, batch.column("key").to_numpy()])
-            codes_left = np.concatenate([codes_left, batch.column("code").to_numpy().view(np.uint64)])
-            whole = int(np.searchsorted(keys_left, keys_left[-1])) if len(keys_left) else 0
-            yield links(keys_left[:whole], codes_left[:whole])
-            keys_left, codes_left = keys_left[whole:], codes_left[whole:]
-        yield links(keys_left, codes_left)
-
-    def links(groups, own):
-        a, b = spanning_links(groups, own, distance) if len(own) else (own, own)
-        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-    buckets = codes.select(F.explode(keys).alias("key"), "code").repartition("key").sortWithinPartitions("key", "code")
-    return buckets.mapInArrow(link, "a long, b long").distinct()
+            keys = np.concatenate([keys, batch.column("key").to_numpy()])
+            codes = np.concatenate([codes, batch.column("code").to_numpy().view(np.uint64)])
+            if not len(keys):
+                continue
+            # The last bucket may go on in the next batch, unless it is known to be large.
+            whole = int(np.searchsorted(keys, keys[-1]))
+            if len(keys) - whole > largest or keys[-1] == large:
+                whole = len(keys)
+            yield from split(keys[:whole], codes[:whole], large)
+            large = keys[-1] if whole == len(keys) else None
+            keys, codes = keys[whole:], codes[whole:]
+        yield from split(keys, codes, large)
+
+    def split(keys, codes, large):
+        if len(keys):
+            _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+            back = (sizes[group] > largest) | (keys == large if large is not None else False)
+            yield result(codes[back], key=keys[back])
+            if not back.all():
+                yield result(*spanning_links(keys[~back], codes[~back], distance))
+
+    return buckets.repartition("key").sortWithinPartitions("key", "code").mapInArrow(link, "a long, b long, key long")
+
+
+def close_links(codes: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect all distinct codes within ``distance`` (3 at most) bits.
+
+    Codes of a large bucket are dealt out again: of four sets of every fourth bit, two
+    close codes agree on one set at least.
+    """
+    spark = codes.sparkSession
+
+    def agreeing(masks: list[int], *within: Column) -> Column:
+        signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+        return F.explode(F.array(*(F.xxhash64(F.lit(i), *within, F.col("code").bitwiseAND(F.lit(m))) for i, m in enumerate(signed))))
+
+    buckets = codes.select(agreeing([sum(t) for t in combinations(BLOCKS, 3)]).alias("key"), "code")
+    bucket_links(buckets, distance, BUCKET_CODES).write.parquet(path := fresh_location(spark, "bucket-links"))
+    found = spark.read.parquet(path)
+    large = found.where("b is null").select("key", F.col("a").alias("code"))
+    finer = large.select(agreeing([0x1111111111111111 << i for i in range(4)], F.col("key")).alias("key"), "code")
+    return found.where("b is not null").select("a", "b").union(
+        bucket_links(finer, distance, float("inf")).select("a", "b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

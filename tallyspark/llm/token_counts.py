@@ -3,13 +3,15 @@
 Each trie node has a failure link: the node of what is left after the longest tokens
 at the front of its string are taken off, with the number of tokens popped on the
 way.  Reading a word never steps back and never builds pieces; counts add up along
-the links.  All distinct words of a chunk walk the automaton side by side.
+the links.  All distinct words of a chunk walk the automaton side by side; the few that
+are much longer than the others finish one by one.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,10 @@ from pyspark.sql import DataFrame
 from tallyspark.llm.arrays import binary_rows, offsets_of, sum_rows, text_chunks, word_bounds
 
 
+# Below so many words, a step for all at once costs more than one for each.
+FEW_WORDS = 16
+
+
 @dataclass(frozen=True)
 class Automaton:
     edges: np.ndarray    # sorted node * 256 + byte
@@ -30,6 +36,22 @@ class Automaton:
         at = np.minimum(np.searchsorted(self.edges, wanted), len(self.edges) - 1)
         return np.where(self.edges[at] == wanted, self.targets[at], -1)
 
+    @cached_property
+    def lists(self) -> tuple[dict[int, int], list[int], list[int]]:
+        return dict(zip(self.edges.tolist(), self.targets.tolist())), self.fail.tolist(), self.popped.tolist()
+
+    def walk(self, node: int, count: int, letters: bytes) -> tuple[int, int]:
+        """Node and count after more letters of one word; count -1 if it can't be spelt."""
+        edges, fail, popped = self.lists
+        for letter in letters:
+            while (to := edges.get(node << 8 | letter, -1)) < 0:
+                count += popped[node]
+                node = fail[node]
+                if node < 0:
+                    return 0, -1
+            node = to
+        return node, count
+
 
 def build_automaton(tokens: list[bytes]) -> Automaton:
     """The trie of the tokens with failure links and popped-token counts."""
@@ -71,7 +93,7 @@ def count_pieces(data: np.ndarray, offsets: np.ndarray, automaton: Automaton) ->
     order = np.argsort(-lengths, kind="stable")
     live = order[lengths[order] > 0]
     position = 0
-    while len(live):
+    while len(live) > FEW_WORDS:
         letters = data[offsets[live] + position]
         walking = np.arange(len(live))
         while len(walking):
@@ -87,6 +109,9 @@ def count_pieces(data: np.ndarray, offsets: np.ndarray, automaton: Automaton) ->
             walking = walking[~lost]
         position += 1
         live = live[(counts[live] >= 0) & (lengths[live] > position)]
+    for word in live.tolist():
+        left = data[offsets[word] + position:offsets[word + 1]].tobytes()
+        node[word], counts[word] = automaton.walk(int(node[word]), int(counts[word]), left)
     rest = np.flatnonzero((counts >= 0) & (node > 0))
     while len(rest):
         counts[rest] += automaton.popped[node[rest]]
@@ -100,7 +125,7 @@ def token_counts(documents: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Words and greedy longest-match tokens of every whole text.
 
     A word is matched with one space before it, as byte-level vocabularies spell it.
-    Null and empty texts count 0.  Returns doc_id, n_words and n_tokens.
+    Null and empty texts count 0, repeated rows repeat, and extra columns are ignored.  Returns doc_id, n_words and n_tokens.
     """
     shared = documents.sparkSession.sparkContext.broadcast(build_automaton(tokens))
 
