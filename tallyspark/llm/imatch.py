@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyspark.session import fresh_location
 
 # Terms are listed by their last SLOT_BITS bits, and hashed by their last TERM_BITS.
-SLOT_BITS = 16
+SLOT_BITS = 12
 TERM_BITS = 52
 # Each level has so many subsets, and each of them holds one in LEVELS[i] terms of the lexicon.
 LEVEL_SUBSETS = 32
