Drop registry names that share no half with a misspelt one

Symptom: misspelt_district_match shuffled 131 MB for 12 MB of grid and registry.
Evidence: 96 of the 131 MB were registry names spelt out with each letter left out in turn, 3.9 million rows for 200,000 districts, though few of them are near any unmatched name.
Fix: A name one letter off still has its first or its second half in common. A semi-join on halves, two rows a name, now drops the other names before they are spelt out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 416 s, shuffle 1.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB; at 6 GB of input CPU 1949 -> 1136 s, shuffle 9.72 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.70 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 616 -> 422 s, shuffle 1.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB.

@@ -62,16 +62,32 @@ def one_letter_less(name: Column) -> Column:
     return F.array_union(F.array(name), F.when(F.length(name) > 0, shorter).otherwise(F.array().cast("array<string>")))
 
 
+def halves(name: Column, length: Column) -> Column:
+    """The first half and the second half of a name of ``length`` characters, the other half blanked out."""
+    first = F.floor(length / 2).cast("int")
+    blank = F.lit("*")
+    return F.array(F.rpad(F.left(name, first), length, blank), F.lpad(F.right(name, length - first), length, blank))
+
+
 def misspelt_matches(keys: DataFrame, registry: DataFrame) -> DataFrame:
     """For distinct (state_key, name_key): how many districts have a name one letter off.
 
     Two names at most one letter apart share a form with one character removed, so they
-    meet in an equality join and no state's names are compared pair by pair.  Returns the
-    keys with ``candidates`` and, when there is exactly one, its district_id.
+    meet in an equality join and no state's names are compared pair by pair.  They also
+    share a half, since one letter changes only one of them.  Registry names that share
+    no half with a key are dropped first: two halves per name are far fewer than its
+    forms.  Returns the keys with ``candidates`` and, when there is exactly one, its
+    district_id.
     """
     forms = keys.select("*", F.explode(one_letter_less(F.col("name_key"))).alias("_form"))
+    # A key's counterpart may be a letter shorter or longer, which moves its middle.
+    lengths = F.explode(F.array(*(F.length("name_key") + more for more in (-1, 0, 1))))
+    wanted = keys.select("*", lengths.alias("_length")).select(
+        "state_key", F.explode(halves(F.col("name_key"), F.col("_length"))).alias("_half"))
     known = registry_names(registry).withColumnRenamed("name_key", "_known")
-    known = known.select("*", F.explode(one_letter_less(F.col("_known"))).alias("_form"))
+    known = (known.select("*", F.explode(halves(F.col("_known"), F.length("_known"))).alias("_half"))
+             .join(wanted, ["state_key", "_half"], "left_semi"))
+    known = known.select("district_id", "state_key", "_known", F.explode(one_letter_less(F.col("_known"))).alias("_form"))
     close = forms.join(known, ["state_key", "_form"]).where(F.levenshtein("name_key", "_known") == 1)
     count = F.count_distinct("district_id")
     return close.groupBy("state_key", "name_key").agg(
