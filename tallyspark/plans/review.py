Match grid rows to the registry once when seeking misspelt names

Symptom: misspelt_district_match joined the whole grid with the registry names several times in one run.
Evidence: The search for candidates and the join of what it found each planned the match anew, so 203,001 grid rows were normalised and shuffled twice and their join ran three times.
Fix: The unmatched rows are computed once and kept for both uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 416 s, shuffle 1.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB; at 6 GB of input CPU 1949 -> 1136 s, shuffle 9.72 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.70 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 616 -> 422 s, shuffle 1.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB.

@@ -137,9 +137,10 @@ def misspelt_district_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid rows without a registry match, and the one district whose name is a letter off."""
     registry = feed_jobs.registry(spark, data_dir)
     rows = grid_jobs.raw_grid(spark, data_dir).frame.select("state", "district")
-    unmatched = match_to_registry(rows, registry).where("status = 'unmatched'").select(
+    # Computed once: the candidates are sought from these rows and joined back to them.
+    unmatched = materialize(match_to_registry(rows, registry).where("status = 'unmatched'").select(
         "state", "district", normalise_name(F.col("state")).alias("state_key"),
-        normalise_name(F.col("district")).alias("name_key"))
+        normalise_name(F.col("district")).alias("name_key")))
     found = misspelt_matches(unmatched.select("state_key", "name_key").distinct(), registry)
     names = registry.select("district_id", F.col("district").alias("registry_district"))
     return (unmatched.join(found.join(names, "district_id", "left"), ["state_key", "name_key"], "left")
