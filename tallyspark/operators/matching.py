Index registry names in one shuffle

Symptom: Matching names to the registry, as in misspelt_district_match, shuffled the registry names twice before the join.
Evidence: Counting the distinct districts of a name takes a shuffle by name and district and a second one by name. Aliases that differ from a name only in case were carried along as rows of their own.
Fix: The index keeps the smallest and the largest district id of a name, which tell one district from several in a single aggregation. A district's names are made distinct after they are normalised.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 416 s, shuffle 1.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB; at 6 GB of input CPU 1949 -> 1136 s, shuffle 9.72 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.70 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 616 -> 422 s, shuffle 1.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB.

@@ -10,24 +10,21 @@ from tallyspark.functions.names import normalise_name
 
 def registry_names(registry: DataFrame) -> DataFrame:
     """(district_id, state_key, name_key) for the canonical name and every alias of a district."""
-    names = registry.select(
-        "district_id", normalise_name(F.col("state")).alias("state_key"),
-        F.explode(F.array_union(F.array(F.col("district")),
-                                F.coalesce(F.col("aliases"), F.array().cast("array<string>"))))
-        .alias("_name"))
-    return names.select("district_id", "state_key", normalise_name(F.col("_name")).alias("name_key"))
+    names = F.array_union(F.array(F.col("district")), F.coalesce(F.col("aliases"), F.array().cast("array<string>")))
+    return registry.select("district_id", normalise_name(F.col("state")).alias("state_key"),
+                           F.explode(F.array_distinct(F.transform(names, normalise_name))).alias("name_key"))
 
 
 def registry_name_index(registry: DataFrame) -> DataFrame:
-    """(state_key, name_key) -> how many districts are known by that name, and the smallest id.
+    """(state_key, name_key) -> the smallest and the largest id of the districts known by that name.
 
-    A district is known by its canonical name and every alias.  Two counters
-    per name are all the matching needs (one id means a match, more mean
-    ambiguity), so no id list is gathered and a name shared by many districts
-    costs no more than any other; the aggregation combines map-side.
+    A district is known by its canonical name and every alias.  The two ids
+    are all the matching needs (equal ids mean a match, different ones
+    ambiguity), so no id list is gathered or counted and a name shared by many
+    districts costs no more than any other; the aggregation combines map-side.
     """
     return (registry_names(registry).groupBy("state_key", "name_key")
-            .agg(F.count_distinct("district_id").alias("known"), F.min("district_id").alias("first_id")))
+            .agg(F.min("district_id").alias("first_id"), F.max("district_id").alias("last_id")))
 
 
 def match_to_registry(rows: DataFrame, registry: DataFrame, state: str = "state",
@@ -45,14 +42,14 @@ def match_to_registry(rows: DataFrame, registry: DataFrame, state: str = "state"
     # Rows without a state cannot match; keeping them out of the join keeps
     # null keys from piling up in one join partition.
     stated = keyed.where(~no_state).join(index, ["state_key", "name_key"], "left")
-    size = F.coalesce(F.col("known"), F.lit(0))
+    one = F.col("first_id") == F.col("last_id")
     stated = stated.withColumn(
-        "status", F.when(size == 1, F.lit("matched")).when(size > 1, F.lit("ambiguous"))
+        "status", F.when(one, F.lit("matched")).when(~one, F.lit("ambiguous"))
         .otherwise(F.lit("unmatched"))).withColumn(
-        "district_id", F.when(size == 1, F.col("first_id")))
+        "district_id", F.when(one, F.col("first_id")))
     stateless = (keyed.where(no_state).withColumn("status", F.lit("no_state"))
                  .withColumn("district_id", F.lit(None).cast("long")))
-    return stated.drop("known", "first_id").unionByName(stateless).drop("state_key", "name_key")
+    return stated.drop("first_id", "last_id").unionByName(stateless).drop("state_key", "name_key")
 
 
 def one_letter_less(name: Column) -> Column:
