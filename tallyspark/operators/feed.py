Shuffle reports once for the history of a figure

Symptom: late_restatements shuffled 275 MB for 79 MB of reports and registry.
Evidence: Counting distinct revisions made Spark shuffle every report twice with its first and current figure, 130 MB by district, year and revision and 130 MB by district and year.
Fix: The revisions of a figure are collected as a set in the same aggregation as its first and current report, so one shuffle by district and year is enough. A set holds one number per revision, not per report.
Effect: at 1 GB of input CPU 442 -> 407 s, shuffle 2.62 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 417 -> 115 MB; at 6 GB of input CPU 1532 -> 1578 s, shuffle 16.64 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 350 -> 394 s, shuffle 2.18 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 417 -> 115 MB.

@@ -123,12 +123,14 @@ def figure_history(valid: DataFrame) -> DataFrame:
     The first report is the lowest by (revision, reported_at, report_id), the
     current one the highest; ``first_source`` and ``current_source`` are
     their channels.  One grouped aggregation, combined map-side; copies of a
-    report cannot change it.
+    report cannot change it.  Revisions are counted as a set, so the reports
+    are shuffled once: a set is as long as its figure was restated often,
+    however many reports arrive.
     """
     ranked = F.struct(F.col("revision"), F.col("reported_at"), F.col("report_id"), F.col("count_text"),
                       F.col("source"))
     agg = valid.groupBy(*KEYS).agg(F.min(ranked).alias("_first"), F.max(ranked).alias("_cur"),
-                                   F.count_distinct("revision").alias("revisions"))
+                                   F.size(F.collect_set("revision")).cast("long").alias("revisions"))
     micros = F.expr("timestampdiff(MICROSECOND, _first.reported_at, _cur.reported_at)")
     first_v = parse_count(F.col("_first.count_text"))
     cur_v = parse_count(F.col("_cur.count_text"))

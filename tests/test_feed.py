@@ -194,6 +194,16 @@ def test_figure_history_first_and_current(spark):
     assert got[(11, 2006)]["change"] == -1
 
 
+def test_figure_history_shuffles_reports_once(spark):
+    rows = [(i, 10, "A", "d10", 2005, revision, count, T(2006, 1, 1), "state_portal", None)
+            for i, (revision, count) in enumerate([(7, "1"), (2, None), (7, "3"), (2, "x"), (40, "5")])]
+    history = feed.figure_history(spark.createDataFrame(rows * 3, REPORT_SCHEMA).repartition(4))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert [(r["first_value"], r["current_value"], r["revisions"]) for r in history.collect()] == [(0, 5, 3)]
+    assert feed.figure_history(spark.createDataFrame([], REPORT_SCHEMA)).count() == 0
+
+
 def test_aggregating_before_the_registry_check_changes_nothing(spark, odd_dir):
     rep, reg = feed_jobs.reports(spark, odd_dir), feed_jobs.registry(spark, odd_dir)
     valid, span = feed.valid_reports(rep, reg), feed.in_span(rep)
